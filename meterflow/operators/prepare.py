@@ -233,8 +233,14 @@ def dedupe_usage(usage: DataFrame, order: DataFrame, payload: list[str] | None =
 
 
 def type_readings(readings: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Pad accounts, parse period dates and default the LDC code of raw readings."""
+    """Pad accounts, parse period dates and default the LDC code of raw readings.
+
+    Columns beyond the reading key and ``ldc`` (pass-through report columns)
+    are kept after ``meter_no``.
+    """
     prof = profile_columns(profiles, "width", "ldc_code")
+    fixed = {UTILITY, "file_id", "row_no", "account_raw", "from_raw", "to_raw", "qty", "ldc", "meter_no", "copies"}
+    extra = [c for c in readings.columns if c not in fixed]
     return readings.join(prof, UTILITY, "left").select(
         UTILITY,
         "file_id",
@@ -245,6 +251,7 @@ def type_readings(readings: DataFrame, profiles: DataFrame) -> DataFrame:
         "qty",
         F.coalesce(F.col("ldc"), F.col("ldc_code").cast("string")).alias("ldc"),
         "meter_no",
+        *extra,
     )
 
 

@@ -24,7 +24,7 @@ from meterflow.operators import status as st
 from meterflow.operators import summaries as sm
 from meterflow.operators.proration import daily_rate, valid_periods
 from meterflow.sources import discovery as disc
-from meterflow.sources.tables import Inputs
+from meterflow.sources.tables import USAGE_PASS_THROUGH, Inputs
 
 DEFAULT_LOOKBACK_DAYS = 10
 
@@ -133,9 +133,14 @@ class RunContext:
     @cached_property
     def readings(self) -> DataFrame:
         """Distinct typed readings (prepare_usage)."""
-        first = prep.dedupe_usage(self.usage_rows, self.usage_order, payload=["ldc", "meter_no"])
+        first = prep.dedupe_usage(self.usage_rows, self.usage_order, payload=self.reading_payload)
         return prep.type_readings(first, self.profiles)
 
+    @property
+    def reading_payload(self) -> list[str]:
+        """Columns kept from the first copy of a reading: all report columns in a pull run."""
+        return USAGE_PASS_THROUGH if self.windowed else ["ldc", "meter_no"]
+
     @cached_property
     def valid(self) -> DataFrame:
         return valid_periods(self.readings, self.profiles)
