@@ -78,7 +78,7 @@ def merge_usage_batch(batch: DataFrame, inputs: Inputs, curated_path: str) -> Da
     order = prep.feed_file_order(inputs.files, inputs.routes, "867")
     first = prep.dedupe_usage(batch, order, payload=["ldc", "meter_no"])
     typed = prep.type_readings(first, inputs.profiles)
-    rows = first.select(*ROW_KEY, *prep.READING_KEY).join(typed, ROW_KEY)
+    rows = first.select(*ROW_KEY, *prep.READING_KEY).join(typed.drop("qty"), ROW_KEY)
     return store.append_new(rows, curated_path, CURATED_KEY)
 
 
