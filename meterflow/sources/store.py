@@ -34,8 +34,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> DataFrame:
     """Append the rows of ``df`` whose ``key`` is not stored at ``path`` yet; returns them.
 
-    The new rows are written first and read back, so the returned frame is
-    exactly what was appended.
+    The returned frame is planned against the table as listed before the
+    write, so evaluating it later still yields exactly the appended rows.
     """
     spark = df.sparkSession
     stored = read_or_empty(spark, path, df.schema).select(*key)
