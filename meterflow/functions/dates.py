@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 # typical-year profile, where February always has 28 days.
 NOMINAL_MONTH_DAYS = (31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31)
 
-_ISO = r"^(\d{4})-(\d{2})-(\d{2})( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?$"
-_US = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
-_COMPACT = r"^(\d{4})(\d{2})(\d{2})$"
+_ISO = r"^(\d{4})-(\d{2})-(\d{2})( ([01]\d|2[0-3]):[0-5]\d:[0-5]\d)?\z"
+_US = r"^(\d{1,2})/(\d{1,2})/(\d{4})\z"
+_COMPACT = r"^(\d{4})(\d{2})(\d{2})\z"
 
 
 def _iso_text(text: Column) -> Column:

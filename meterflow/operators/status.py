@@ -170,8 +170,8 @@ def read_latest_snapshot(snapshots: DataFrame) -> DataFrame:
 
     The chosen-file table has one row per utility, so it is broadcast.
     """
-    chosen = F.broadcast(latest_file(snapshots).select(UTILITY, "file_name"))
-    return snapshots.join(chosen, [UTILITY, "file_name"]).select(
+    chosen = F.broadcast(latest_file(snapshots))
+    return snapshots.join(chosen, [UTILITY, "file_name", "modification_time"]).select(
         UTILITY,
         "file_name",
         "row_idx",

@@ -133,7 +133,7 @@ def write_rfp_reports(
 ) -> DataFrame:
     """Write the reports of deals marked write; returns the manifest with sheet row counts."""
     run = _run(spark, root, state_dir, "write_rfp_reports", lookback_days, as_of)
-    run.run(("quarantine", "plan", "reports"))
+    run.quarantine()
     manifest = run.reports()
     return manifest.select(
         U, "rfp_name", "folder", "file_name", "acct_rows", "usage_rows", "cal_rows", "tab_rows", "ts_rows"

@@ -134,6 +134,27 @@ class PullRun:
         scope = "all" if utilities is None else "+".join(sorted(utilities))
         self.run_id = run_id or f"{self.ctx.as_of.isoformat()}_L{lookback_days}_{scope}"
         self.workbooks = workbooks
+        self._frozen = False
+
+    def freeze_inputs(self) -> None:
+        """Write the run's shared intermediate tables once and read them back.
+
+        Readings, prepared submissions, status, first answers and monthly sums
+        feed the plan and all five report tables; materialising them cuts the
+        lineage, so each later stage starts from stored tables instead of
+        recomputing the de-duplication and joins, and a resumed run sees the
+        same intermediates.
+        """
+        if self._frozen:
+            return
+        ctx = self.ctx
+        base = self.path("runs", quote(self.run_id, safe=""))
+        ctx.readings = store.write_once(ctx.readings, f"{base}/readings")
+        ctx.prepared_subs = store.write_once(ctx.prepared_subs, f"{base}/submissions")
+        ctx.status = store.write_once(ctx.status, f"{base}/status")
+        ctx.first_responses = store.write_once(ctx.first_responses, f"{base}/first_responses")
+        ctx.monthly = store.write_once(ctx.monthly, f"{base}/monthly")
+        self._frozen = True
 
     # --- paths -----------------------------------------------------------------------------
 
@@ -167,6 +188,9 @@ class PullRun:
 
     def plan(self) -> DataFrame:
         """Frozen decisions of the run (computed once per run id)."""
+        if store.exists(self.spark, self.plan_path):
+            return self.spark.read.parquet(self.plan_path)
+        self.freeze_inputs()
         decisions = self.ctx.named_decisions(self.issued()).select(*PLAN_COLUMNS)
         return store.write_once(decisions, self.plan_path)
 
@@ -175,6 +199,7 @@ class PullRun:
 
     def report_tables(self, deals: DataFrame) -> dict[str, DataFrame]:
         """The five sheets of the given deals as long tables keyed by deal and report id."""
+        self.freeze_inputs()
         ctx = self.ctx
         keys = deals.select(*DEAL, "quarter", "missing", report_id().alias("report_id"))
         sheet_row = ctx.prepared_subs.groupBy(UTILITY, "account").agg(F.min("row_no").alias("sheet_row"))
