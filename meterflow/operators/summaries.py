@@ -15,23 +15,27 @@ from pyspark.sql import functions as F
 from meterflow.functions.dates import days_in_month, nominal_month_days, parse_date
 from meterflow.operators.prepare import UTILITY
 from meterflow.operators.proration import prorate_usage, valid_periods
+from meterflow.operators.skew import HOT_KEY_ROWS, split_hot_join
 
 KEY = [UTILITY, "account"]
 MONTH_COLUMNS = [f"m{i:02d}" for i in range(1, 13)]
 
 
-def usage_for_submissions(readings: DataFrame, prepared_subs: DataFrame) -> DataFrame:
+def usage_for_submissions(
+    readings: DataFrame, prepared_subs: DataFrame, hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Every reading of a submitted account, once per submission row carrying a deal.
 
     An equi-join on (utility, account). Null accounts never match; readings
-    with bad dates are kept. A hot account on the reading side is split by
-    adaptive skew-join handling, since the submission side holds few rows per
-    account.
+    with bad dates are kept. Accounts with at least ``hot_key_rows`` readings
+    join by broadcast of their few submission rows, so one huge account is
+    not funnelled through one task.
     """
     subs = prepared_subs.where(F.col("rfp_name").isNotNull() & F.col("account").isNotNull()).select(
         UTILITY, "account", F.col("row_no").alias("sub_row_no"), "rfp_name", "broker"
     )
-    return readings.where(F.col("account").isNotNull()).join(subs, KEY).select(
+    joined = split_hot_join(readings.where(F.col("account").isNotNull()), subs, KEY, hot_key_rows)
+    return joined.select(
         UTILITY,
         "account",
         "file_id",
@@ -204,7 +208,8 @@ def count_once_monthly_usage(
         .select(UTILITY, "account", "rfp_name")
         .distinct()
     )
-    slices = prorate_usage(valid_periods(readings.where(F.col("account").isNotNull()).join(deals, KEY), profiles))
+    joined = split_hot_join(readings.where(F.col("account").isNotNull()), deals, KEY)
+    slices = prorate_usage(valid_periods(joined, profiles))
     return slices.groupBy(UTILITY, "rfp_name", "account", "month_end").agg(
         F.sum("attr_days").cast("bigint").alias("attr_days_sum"),
         _sum_or_zero(F.col("prorated_use")).alias("prorated_use"),

@@ -229,6 +229,289 @@ SELECT utility, count(*)::BIGINT AS rows,
 FROM flagged GROUP BY utility"""
 
 
+RESPONSE_CTES = f"""
+resp_order AS (
+  SELECT r.utility, f.file_id, min(r.folder_rank) AS folder_rank, f.file_name,
+         CASE WHEN regexp_full_match(substr(f.file_name, length(f.file_name) - 18, 8), '\\d{{8}}')
+              THEN try_strptime(substr(f.file_name, length(f.file_name) - 18, 8), '%Y%m%d')::DATE END AS name_date
+  FROM feed_files f JOIN feed_routes r ON r.folder = f.folder AND r.feed = '814'
+  GROUP BY r.utility, f.file_id, f.file_name),
+resp AS (
+  SELECT x.utility, x.file_id, x.row_no, {_pad('x.account_raw')} AS account, x.description, x.reason
+  FROM responses x LEFT JOIN utility_profiles p USING (utility)),
+first_resp AS (
+  SELECT utility, account, file_id, row_no, description, reason FROM (
+    SELECT r.*, row_number() OVER (PARTITION BY r.utility, r.account
+                                   ORDER BY o.folder_rank NULLS LAST, o.name_date NULLS LAST, o.file_name,
+                                            r.row_no, r.file_id) AS rn
+    FROM resp r LEFT JOIN resp_order o ON o.utility = r.utility AND o.file_id = r.file_id
+    WHERE r.account IS NOT NULL) WHERE rn = 1)"""
+
+RUN_DATE_CTES = """
+run_date AS (SELECT max(max_day) AS as_of FROM subs_max),
+quarter AS (SELECT 'Q' || quarter(as_of) || '_' || lpad(year(as_of)::VARCHAR, 4, '0') AS q FROM run_date)"""
+
+DECISION_CTES = """
+decisions AS (
+  SELECT m.utility, m.rfp_name, (SELECT q FROM quarter) AS quarter, m.missing,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM joined j WHERE j.utility = m.utility AND j.rfp_name = m.rfp_name)
+                THEN 'not_back'
+              WHEN EXISTS (SELECT 1 FROM report_ledger l WHERE l.utility = m.utility AND l.rfp_name = m.rfp_name
+                             AND l.quarter = (SELECT q FROM quarter) AND (l.missing = 0 OR l.missing = m.missing))
+                THEN 'exists'
+              ELSE 'write' END AS decision
+  FROM missing m)"""
+
+WINDOW_CTES = f"""
+pull_window AS (
+  SELECT utility, unnest(generate_series((max_day - {LOOKBACK_DAYS})::TIMESTAMP,
+                                        ((SELECT as_of FROM run_date) + 1)::TIMESTAMP, INTERVAL 1 DAY))::DATE
+         AS day
+  FROM subs_max WHERE max_day IS NOT NULL),
+matched AS (
+  SELECT r.utility, r.feed, r.folder_rank, f.file_id, f.file_name, f.sheets,
+         CASE WHEN regexp_full_match(substr(f.file_name, length(f.file_name) - 18, 8), '\\d{{8}}')
+              THEN try_strptime(substr(f.file_name, length(f.file_name) - 18, 8), '%Y%m%d')::DATE END AS name_date,
+         list_contains(f.sheets, CASE r.feed WHEN '867' THEN 'HU867_Export' ELSE 'R814_Export' END) AS readable
+  FROM feed_files f JOIN feed_routes r ON r.folder = f.folder
+  WHERE length(f.file_name) = r.prefix_len + 19 AND f.file_name LIKE '%.xlsx'),
+discovered AS (
+  SELECT m.utility, m.feed, m.file_id, any_value(m.file_name) AS file_name, min(m.folder_rank) AS folder_rank,
+         any_value(m.name_date) AS name_date, any_value(m.readable) AS readable
+  FROM matched m JOIN pull_window w ON w.utility = m.utility AND w.day = m.name_date
+  GROUP BY m.utility, m.feed, m.file_id)"""
+
+DEDUPE_USAGE_SQL = _with(USAGE_CTES.replace(
+    "AS rn\n  FROM usage_raw u",
+    "AS rn,\n         count(*) OVER (PARTITION BY u.utility, u.account_raw, u.from_raw, u.to_raw,"
+    " coalesce(u.projected_usage, u.total_usage)) AS copies\n  FROM usage_raw u")) + """
+SELECT utility, file_id, row_no, account_raw, from_raw, to_raw, qty, copies::BIGINT AS copies FROM u_ranked
+WHERE rn = 1"""
+
+FIRST_PER_KEY_SQL = _with(RESPONSE_CTES) + """
+SELECT utility, account, file_id, row_no, description, reason FROM first_resp"""
+
+PREPARE_RESPONSES_SQL = _with(RESPONSE_CTES) + """
+SELECT utility, file_id, row_no, account, description, reason FROM resp"""
+
+ATTACH_RESPONSES_SQL = _with(SUBMISSION_CTES, STATUS_CTES, RESPONSE_CTES) + """
+SELECT s.utility, s.account, s.rfp_name, s.status, f.description, f.reason
+FROM status s LEFT JOIN first_resp f ON f.utility = s.utility AND f.account = s.account"""
+
+CALENDAR_PIVOT_SQL = _with(SUBMISSION_CTES, USAGE_CTES, JOIN_CTES) + """
+SELECT utility, account, min(rfp_name) AS rfp_name,
+""" + ",\n".join(f"       max(use) FILTER (WHERE month_no = {i}) AS m{i:02d}" for i in range(1, 13)) + """
+FROM cal GROUP BY utility, account"""
+
+ANNUAL_USAGE_PER_RFP_SQL = _with(SUBMISSION_CTES, USAGE_CTES, JOIN_CTES) + """
+, acct AS (SELECT utility, account, min(rfp_name) AS rfp_name, sum(use) AS annual, 12 - count(*) AS empty
+           FROM cal GROUP BY utility, account)
+SELECT utility, rfp_name, count(*)::BIGINT AS accounts, sum(annual) AS annual_use, sum(empty)::BIGINT AS empty_cells
+FROM acct GROUP BY utility, rfp_name"""
+
+PEAK_MONTH_PER_ACCOUNT_SQL = _with(SUBMISSION_CTES, USAGE_CTES, JOIN_CTES) + """
+SELECT utility, account, arg_max(month_no, use * 100 - month_no / 100.0)::INTEGER AS peak_month, max(use) AS peak_use,
+       count(*)::BIGINT AS months
+FROM (SELECT utility, account, month_no, use,
+             row_number() OVER (PARTITION BY utility, account ORDER BY use DESC, month_no) AS rn FROM cal)
+GROUP BY utility, account"""
+
+ACCOUNT_MONTH_COVERAGE_SQL = _with(SUBMISSION_CTES, USAGE_CTES, JOIN_CTES) + """
+SELECT utility, account, min(month_end) AS first_month, max(month_end) AS last_month, count(*)::BIGINT AS months,
+       count(*) FILTER (WHERE attr_days_sum = day(month_end))::BIGINT AS complete
+FROM monthly GROUP BY utility, account"""
+
+DROP_EMPTY_MONTHS_SQL = _with(SUBMISSION_CTES, USAGE_CTES, JOIN_CTES) + """
+SELECT utility, rfp_name, list_sort(list_distinct(list(month_end))) AS months FROM monthly GROUP BY ALL"""
+
+REPORT_DECISIONS_SQL = _with(SUBMISSION_CTES, USAGE_CTES, JOIN_CTES, STATUS_CTES, RUN_DATE_CTES,
+                             DECISION_CTES) + """
+SELECT utility, rfp_name, quarter, missing, decision FROM decisions"""
+
+REPORT_NAME_SQL = _with(SUBMISSION_CTES, STATUS_CTES, RUN_DATE_CTES) + """
+SELECT m.utility, m.rfp_name, m.missing, p.output_root || '/' || (SELECT q FROM quarter) AS folder,
+       CASE WHEN m.missing = 0 THEN m.rfp_name || '.xlsx'
+            ELSE m.rfp_name || ' - (' || m.missing || ').xlsx' END AS file_name
+FROM missing m LEFT JOIN utility_profiles p USING (utility)"""
+
+RFP_STATUS_SUMMARY_SQL = _with(SUBMISSION_CTES, USAGE_CTES, JOIN_CTES, STATUS_CTES, RUN_DATE_CTES,
+                               DECISION_CTES) + """
+SELECT d.utility, d.rfp_name,
+       (SELECT count(*) FROM status s WHERE s.utility = d.utility AND s.rfp_name = d.rfp_name)::BIGINT AS accounts,
+       (SELECT count(*) FROM status s WHERE s.utility = d.utility AND s.rfp_name = d.rfp_name
+          AND s.status = 'Back')::BIGINT AS back,
+       (SELECT count(*) FROM status s WHERE s.utility = d.utility AND s.rfp_name = d.rfp_name
+          AND s.status = 'Not Back')::BIGINT AS not_back,
+       (SELECT count(*) FROM joined j WHERE j.utility = d.utility AND j.rfp_name = d.rfp_name)::BIGINT AS readings,
+       (SELECT count(*) FROM complete c WHERE c.utility = d.utility AND c.rfp_name = d.rfp_name)::BIGINT
+         AS complete_months,
+       d.missing, d.decision
+FROM decisions d"""
+
+COUNT_ONCE_MONTHLY_USAGE_SQL = _with(SUBMISSION_CTES) + f""",
+padded AS (
+  SELECT DISTINCT u.utility, {_pad('u.account_raw')} AS account, u.from_raw, u.to_raw,
+         coalesce(u.projected_usage, u.total_usage) AS qty
+  FROM usage_raw u LEFT JOIN utility_profiles p USING (utility)),
+deals AS (SELECT DISTINCT utility, account, rfp_name FROM subs WHERE rfp_name IS NOT NULL),
+r AS (
+  SELECT d.utility, d.account, d.rfp_name, {_parse('x.from_raw')} AS from_date, {_parse('x.to_raw')} AS to_date,
+         x.qty, p.end_offset, x.from_raw, x.to_raw
+  FROM padded x JOIN deals d ON d.utility = x.utility AND d.account = x.account
+  LEFT JOIN utility_profiles p ON p.utility = x.utility),
+v AS (SELECT *, (to_date - end_offset)::DATE AS end_date FROM r
+      WHERE from_date IS NOT NULL AND to_date IS NOT NULL AND to_date - end_offset >= from_date),
+dd AS (SELECT v.*, unnest(generate_series(from_date::TIMESTAMP, end_date::TIMESTAMP, INTERVAL 1 DAY))::DATE AS d
+       FROM v),
+sl AS (SELECT utility, rfp_name, account, from_raw, to_raw, qty, last_day(d) AS month_end, count(*) AS attr_days,
+              any_value(qty) / any_value(end_date - from_date + 1) * count(*) AS prorated_use
+       FROM dd GROUP BY utility, rfp_name, account, from_raw, to_raw, qty, last_day(d))
+SELECT utility, rfp_name, account, month_end, sum(attr_days)::BIGINT AS attr_days_sum,
+       coalesce(sum(prorated_use), 0.0) AS prorated_use
+FROM sl GROUP BY utility, rfp_name, account, month_end"""
+
+PULL_DATES_SQL = _with(SUBMISSION_CTES, RUN_DATE_CTES, WINDOW_CTES) + """
+SELECT utility, day, strftime(day, '%Y%m%d') AS date_key FROM pull_window"""
+
+DISCOVER_FILES_SQL = _with(SUBMISSION_CTES, RUN_DATE_CTES, WINDOW_CTES) + """
+SELECT utility, feed, file_id, file_name, folder_rank, name_date, readable FROM discovered"""
+
+UNION_FILE_LISTS_SQL = _with(SUBMISSION_CTES, RUN_DATE_CTES, WINDOW_CTES) + """
+SELECT utility, feed, file_id, folder_rank, name_date, file_name,
+       row_number() OVER (PARTITION BY utility, feed ORDER BY folder_rank, name_date, file_name, file_id)::INTEGER
+         AS file_seq
+FROM discovered"""
+
+OPTIONAL_FEED_SQL = _with(SUBMISSION_CTES, RUN_DATE_CTES, WINDOW_CTES) + """
+, grid AS (SELECT utility, unnest(['867', '814']) AS feed FROM utility_profiles)
+SELECT g.utility, g.feed,
+       (SELECT count(*) FROM discovered d WHERE d.utility = g.utility AND d.feed = g.feed)::BIGINT AS files_found,
+       (SELECT count(*) FROM discovered d WHERE d.utility = g.utility AND d.feed = g.feed AND d.readable)::BIGINT
+         AS files_readable,
+       CASE g.feed
+         WHEN '867' THEN (SELECT count(*) FROM usage_raw u WHERE u.utility = g.utility AND u.file_id IN
+                          (SELECT file_id FROM discovered d WHERE d.utility = g.utility AND d.feed = '867'
+                             AND d.readable))
+         ELSE (SELECT count(*) FROM responses u WHERE u.utility = g.utility AND u.file_id IN
+               (SELECT file_id FROM discovered d WHERE d.utility = g.utility AND d.feed = '814' AND d.readable))
+       END::BIGINT AS rows
+FROM grid g"""
+
+UNION_FEEDS_SQL = _with(SUBMISSION_CTES, RUN_DATE_CTES, WINDOW_CTES) + """
+SELECT u.utility, u.file_id, u.row_no, u.account_raw, u.from_raw, u.to_raw, u.projected_usage, u.total_usage,
+       u.ldc, u.acct_no
+FROM usage_raw u
+WHERE EXISTS (SELECT 1 FROM discovered d WHERE d.utility = u.utility AND d.file_id = u.file_id AND d.feed = '867'
+              AND d.readable)"""
+
+FEED_HEALTH_SQL = """
+WITH matched AS (
+  SELECT DISTINCT r.utility, r.feed, f.file_id,
+         try_strptime(substr(f.file_name, length(f.file_name) - 18, 8), '%Y%m%d')::DATE AS name_date,
+         list_contains(f.sheets, CASE r.feed WHEN '867' THEN 'HU867_Export' ELSE 'R814_Export' END) AS readable
+  FROM feed_files f JOIN feed_routes r ON r.folder = f.folder
+  WHERE length(f.file_name) = r.prefix_len + 19 AND f.file_name LIKE '%.xlsx'
+    AND regexp_full_match(substr(f.file_name, length(f.file_name) - 18, 8), '\\d{8}')),
+counts AS (
+  SELECT utility, '867' AS feed, file_id, count(*) AS n FROM usage_raw GROUP BY ALL
+  UNION ALL SELECT utility, '814', file_id, count(*) FROM responses GROUP BY ALL)
+SELECT m.utility, m.feed, m.name_date, count(DISTINCT m.file_id)::BIGINT AS files,
+       count(DISTINCT m.file_id) FILTER (WHERE m.readable)::BIGINT AS readable_files,
+       coalesce(sum(c.n) FILTER (WHERE m.readable), 0)::BIGINT AS rows
+FROM matched m LEFT JOIN counts c ON c.utility = m.utility AND c.feed = m.feed AND c.file_id = m.file_id
+WHERE m.name_date IS NOT NULL
+GROUP BY m.utility, m.feed, m.name_date"""
+
+METER_CTES = """
+metered AS (
+  SELECT utility, account, meter_no, file_id, row_no, from_date, (to_date - end_offset)::DATE AS end_date
+  FROM readings
+  WHERE from_date IS NOT NULL AND to_date IS NOT NULL AND to_date - end_offset >= from_date
+    AND account IS NOT NULL AND meter_no IS NOT NULL)"""
+
+PERIOD_OVERLAPS_SQL = _with(USAGE_CTES, METER_CTES) + """
+SELECT a.utility, a.account, a.meter_no, a.file_id AS file_id_a, a.row_no AS row_no_a, b.file_id AS file_id_b,
+       b.row_no AS row_no_b, (least(a.end_date, b.end_date) - greatest(a.from_date, b.from_date) + 1)::INTEGER
+         AS overlap_days
+FROM metered a JOIN metered b ON a.utility = b.utility AND a.account = b.account AND a.meter_no = b.meter_no
+  AND (a.file_id, a.row_no) < (b.file_id, b.row_no)
+  AND greatest(a.from_date, b.from_date) <= least(a.end_date, b.end_date)"""
+
+COVERAGE_GAPS_SQL = _with(USAGE_CTES, METER_CTES) + """
+, days AS (SELECT DISTINCT utility, account, meter_no,
+                  unnest(generate_series(from_date::TIMESTAMP, end_date::TIMESTAMP, INTERVAL 1 DAY))::DATE AS d
+           FROM metered),
+bounds AS (SELECT utility, account, meter_no, min(d) AS lo, max(d) AS hi FROM days GROUP BY ALL),
+allday AS (SELECT utility, account, meter_no,
+                  unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 1 DAY))::DATE AS d FROM bounds),
+missing_days AS (SELECT a.* FROM allday a ANTI JOIN days x USING (utility, account, meter_no, d)),
+runs AS (SELECT *, d - row_number() OVER (PARTITION BY utility, account, meter_no ORDER BY d)::INTEGER AS grp
+         FROM missing_days)
+SELECT utility, account, meter_no, min(d) AS gap_start, max(d) AS gap_end, count(*)::INTEGER AS gap_days
+FROM runs GROUP BY utility, account, meter_no, grp"""
+
+BROKER_ACTIVITY_SQL = _with(SUBMISSION_CTES) + """
+SELECT utility, broker, count(DISTINCT rfp_name)::BIGINT AS deals, count(DISTINCT account)::BIGINT AS accounts,
+       count(*)::BIGINT AS rows
+FROM subs_all GROUP BY utility, broker"""
+
+RESPONSE_REASON_COUNTS_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT ON (x.utility, x.file_id, x.row_no) x.utility, {_pad('x.account_raw')} AS account,
+         lower({_trim('x.description')}) AS answer, x.reason
+  FROM responses x LEFT JOIN utility_profiles p USING (utility))
+SELECT utility, answer, reason, count(*)::BIGINT AS responses, count(DISTINCT account)::BIGINT AS accounts
+FROM rows GROUP BY utility, answer, reason"""
+
+HARMONIZE_USAGE_SQL = """
+SELECT u.utility, u.file_id, u.row_no, coalesce(u.projected_usage, u.total_usage) AS qty,
+       coalesce(u.ldc, CAST(p.ldc_code AS VARCHAR)) AS ldc
+FROM usage_raw u LEFT JOIN utility_profiles p USING (utility)"""
+
+DAILY_RATE_SQL = _with(USAGE_CTES) + """
+SELECT utility, file_id, row_no, (to_date - end_offset)::DATE AS end_date,
+       ((to_date - end_offset) - from_date + 1)::INTEGER AS period_days,
+       qty / ((to_date - end_offset) - from_date + 1) AS daily_use
+FROM readings WHERE from_date IS NOT NULL AND to_date IS NOT NULL AND to_date - end_offset >= from_date"""
+
+PRORATE_USAGE_SQL = _with(USAGE_CTES) + """
+, v AS (SELECT *, (to_date - end_offset)::DATE AS end_date FROM readings
+        WHERE from_date IS NOT NULL AND to_date IS NOT NULL AND to_date - end_offset >= from_date),
+dd AS (SELECT v.*, unnest(generate_series(from_date::TIMESTAMP, end_date::TIMESTAMP, INTERVAL 1 DAY))::DATE AS d
+       FROM v)
+SELECT utility, file_id, row_no, account, last_day(d) AS month_end, count(*)::INTEGER AS attr_days,
+       any_value(qty) / any_value(end_date - from_date + 1) * count(*) AS prorated_use
+FROM dd GROUP BY utility, file_id, row_no, account, last_day(d)"""
+
+LATEST_SUBMISSION_DAY_SQL = _with(SUBMISSION_CTES) + """
+SELECT utility, max_day FROM subs_max"""
+
+FORWARD_FILL_SQL = """
+SELECT row_no, utility, account_raw,
+       last_value(day_raw IGNORE NULLS) OVER w AS day_raw,
+       last_value(rfp_raw IGNORE NULLS) OVER w AS rfp_raw,
+       last_value(broker_raw IGNORE NULLS) OVER w AS broker_raw
+FROM submissions WHERE account_raw IS NOT NULL
+WINDOW w AS (PARTITION BY utility ORDER BY row_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+LOOKBACK_FILTER_SQL = _with(SUBMISSION_CTES) + """
+SELECT row_no, utility, day_submitted FROM subs"""
+
+READ_LATEST_SNAPSHOT_SQL = f"""
+WITH files AS (SELECT DISTINCT utility, file_name, modification_time FROM cap_snapshots),
+chosen AS (SELECT utility, file_name, modification_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY utility ORDER BY modification_time DESC, file_name) AS rn FROM files)
+  WHERE rn = 1)
+SELECT c.utility, c.file_name, c.row_idx, c.account_raw, strftime({_parse('c.date_raw')}, '%Y%m%d') AS date_key,
+       c.cap_tag, c.trans_tag
+FROM cap_snapshots c JOIN chosen USING (utility, file_name, modification_time)"""
+
+UTILITY_PROFILE_LOOKUP_SQL = """
+SELECT u.utility, p.width, p.ldc_code, p.end_offset FROM (
+  SELECT utility FROM submissions UNION SELECT utility FROM usage_raw UNION SELECT utility FROM responses) u
+LEFT JOIN utility_profiles p USING (utility)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -253,4 +536,35 @@ def reference_sql() -> dict[str, str]:
         "quarantine_bad_files": QUARANTINE_BAD_FILES_SQL,
         "latest_file": LATEST_FILE_SQL,
         "usage_quality_report": USAGE_QUALITY_REPORT_SQL,
+        "dedupe_usage": DEDUPE_USAGE_SQL,
+        "first_per_key": FIRST_PER_KEY_SQL,
+        "prepare_responses": PREPARE_RESPONSES_SQL,
+        "attach_responses": ATTACH_RESPONSES_SQL,
+        "calendar_pivot": CALENDAR_PIVOT_SQL,
+        "annual_usage_per_rfp": ANNUAL_USAGE_PER_RFP_SQL,
+        "peak_month_per_account": PEAK_MONTH_PER_ACCOUNT_SQL,
+        "account_month_coverage": ACCOUNT_MONTH_COVERAGE_SQL,
+        "drop_empty_months": DROP_EMPTY_MONTHS_SQL,
+        "report_decisions": REPORT_DECISIONS_SQL,
+        "report_name": REPORT_NAME_SQL,
+        "rfp_status_summary": RFP_STATUS_SUMMARY_SQL,
+        "count_once_monthly_usage": COUNT_ONCE_MONTHLY_USAGE_SQL,
+        "pull_dates": PULL_DATES_SQL,
+        "discover_files": DISCOVER_FILES_SQL,
+        "union_file_lists": UNION_FILE_LISTS_SQL,
+        "optional_feed": OPTIONAL_FEED_SQL,
+        "union_feeds": UNION_FEEDS_SQL,
+        "feed_health": FEED_HEALTH_SQL,
+        "period_overlaps": PERIOD_OVERLAPS_SQL,
+        "coverage_gaps": COVERAGE_GAPS_SQL,
+        "broker_activity": BROKER_ACTIVITY_SQL,
+        "response_reason_counts": RESPONSE_REASON_COUNTS_SQL,
+        "harmonize_usage": HARMONIZE_USAGE_SQL,
+        "daily_rate": DAILY_RATE_SQL,
+        "prorate_usage": PRORATE_USAGE_SQL,
+        "latest_submission_day": LATEST_SUBMISSION_DAY_SQL,
+        "forward_fill": FORWARD_FILL_SQL,
+        "lookback_filter": LOOKBACK_FILTER_SQL,
+        "read_latest_snapshot": READ_LATEST_SNAPSHOT_SQL,
+        "utility_profile_lookup": UTILITY_PROFILE_LOOKUP_SQL,
     }

@@ -135,3 +135,22 @@ def test_append_new_is_idempotent(spark, tmp_path):
     assert store.append_new(df, path, ["k"]).count() == 2
     assert store.append_new(df, path, ["k"]).count() == 0
     assert spark.read.parquet(path).count() == 2
+
+
+def test_split_hot_join_equals_plain_join(spark):
+    # Made-up readings: one account holds most rows, some accounts have no submission, some keys are null.
+    rng = random.Random(13)
+    big = spark.createDataFrame(
+        [("U1", rng.choice(["E1"] * 8 + ["E2", "E3", None]), i) for i in range(500)],
+        "utility string, account string, row_no bigint",
+    )
+    small = spark.createDataFrame(
+        [("U1", "E1", "deal a"), ("U1", "E1", "deal b"), ("U1", "E2", "deal c"), ("U1", None, "deal d")],
+        "utility string, account string, rfp_name string",
+    )
+    from meterflow.operators.skew import split_hot_join
+
+    plain = sorted(tuple(r) for r in big.join(small, ["utility", "account"]).collect())
+    for min_rows in (1, 50, 10**9):
+        split = split_hot_join(big, small, ["utility", "account"], min_rows)
+        assert sorted(tuple(r) for r in split.collect()) == plain
