@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from urllib.parse import quote
+from urllib.parse import quote, unquote, urlparse
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +84,20 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def local_path(uri: str) -> str | None:
+    """The file-system path of ``uri`` (plain path or ``file:`` URI); None for other schemes.
+
+    Workbooks are written with file I/O from executors, so they need a folder
+    every executor mounts; report tables go through Spark and work anywhere.
+    """
+    parsed = urlparse(uri)
+    if parsed.scheme == "":
+        return uri
+    if parsed.scheme == "file":
+        return unquote(parsed.path)
+    return None
+
+
 def report_id():
     """Stable id of one issued report: a hash of utility, quarter, deal and missing count.
 
@@ -239,7 +253,7 @@ class PullRun:
             *LEDGER_KEY, "folder", "file_name", "report_id",
             *[F.coalesce(c, zero).alias(c) for c in COUNT_COLUMNS],
         )
-        if self.workbooks:
+        if self.workbooks and local_path(self.state) is not None:
             written = self.write_workbooks(stored, manifest)
             manifest = manifest.join(written, DEAL, "left")
         else:
@@ -268,7 +282,7 @@ class PullRun:
             part = stored[sheet].select(*DEAL, F.lit(order).alias("sheet_no"), payload.alias("payload"))
             tagged = part if tagged is None else tagged.unionByName(part)
         tagged = tagged.join(fits, DEAL)
-        root = self.path("workbooks")
+        root = local_path(self.path("workbooks"))
         schema = "utility string, rfp_name string, workbook_path string"
 
         def encode(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -40,4 +40,20 @@ def test_single_utility_run_matches_all_utilities(spark, sf001, tmp_path):
     utility = everything.where(F.col("decision") == "write").select("utility").first()[0]
     single = jobs.pull_utility(spark, sf001, utility=utility, state_dir=str(tmp_path / "one"))
     expected = everything.where(F.col("utility") == utility)
-    assert single.exceptAll(expected).count() == 0 and expected.exceptAll(single).count() == 0
+    assert sorted(map(tuple, single.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_local_path_understands_file_uris():
+    from meterflow.plans.run import local_path
+
+    assert local_path("/shared/state") == "/shared/state"
+    assert local_path("file:/tmp/a%20b/state") == "/tmp/a b/state"
+    assert local_path("file:///tmp/state") == "/tmp/state"
+    assert local_path("hdfs://cluster/state") is None
+
+
+def test_workbooks_land_under_a_file_uri_state_folder(spark, sf001, tmp_path):
+    state = f"file:{tmp_path}/uri-state"
+    jobs.pull_all_utilities(spark, sf001, state_dir=state)
+    paths = [r.workbook_path for r in spark.read.parquet(f"{state}/reports/manifest").collect() if r.workbook_path]
+    assert paths and all(p.startswith(str(tmp_path)) and os.path.exists(p) for p in paths)
