@@ -192,3 +192,41 @@ def broker_activity(cleaned: DataFrame) -> DataFrame:
         F.count_distinct("account").alias("accounts"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+# Register dials roll over at this value.
+REGISTER_WRAP = 100_000
+
+
+def register_read_check(valid: DataFrame, tolerance: float = 0.5, relative_tolerance: float = 0.05) -> DataFrame:
+    """Readings whose register advance disagrees with the billed quantity.
+
+    The advance is ``end_read - start_read``, taken modulo the dial's wrap so a
+    register that rolled over counts forward, times the meter multiplier. A
+    reading is flagged when the two differ by more than ``tolerance`` units and
+    by more than ``relative_tolerance`` of the quantity, which leaves out the
+    rounding of fractional multipliers. Readings lacking a register value,
+    multiplier or quantity are not judged.
+    """
+    advance = F.pmod(F.col("end_read") - F.col("start_read"), F.lit(float(REGISTER_WRAP))) * F.col("multiplier")
+    # Reads carry a few decimals; rounding drops binary noise so exact ties are not flagged.
+    advance = F.round(advance, 6)
+    judged = valid.where(
+        F.col("start_read").isNotNull()
+        & F.col("end_read").isNotNull()
+        & F.col("multiplier").isNotNull()
+        & F.col("qty").isNotNull()
+    ).withColumn("register_use", advance)
+    allowed = F.round(F.greatest(F.lit(tolerance), F.abs(F.col("qty")) * relative_tolerance), 6)
+    return judged.where(F.round(F.abs(F.col("register_use") - F.col("qty")), 6) > allowed).select(
+        UTILITY,
+        "file_id",
+        "row_no",
+        "account",
+        "meter_no",
+        "from_date",
+        "end_date",
+        "qty",
+        "register_use",
+        (F.col("register_use") - F.col("qty")).alias("difference"),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.dates import days_in_month, nominal_month_days, parse_date
 from meterflow.operators.prepare import UTILITY
-from meterflow.operators.proration import prorate_usage, valid_periods
+from meterflow.operators.proration import expand_months, prorate_usage, valid_periods
 from meterflow.operators.skew import HOT_KEY_ROWS, split_hot_join
 
 KEY = [UTILITY, "account"]
@@ -214,3 +214,18 @@ def count_once_monthly_usage(
         F.sum("attr_days").cast("bigint").alias("attr_days_sum"),
         _sum_or_zero(F.col("prorated_use")).alias("prorated_use"),
     )
+
+
+def monthly_peak_demand(valid: DataFrame, prepared_subs: DataFrame) -> DataFrame:
+    """Per submitted account and calendar month: the greatest metered demand and the readings behind it.
+
+    Every valid reading of a submitted account counts once per month its
+    period touches, however many deals list the account. ``peak_kw`` is null
+    when no reading of the month carries a demand value.
+    """
+    submitted = prepared_subs.where(F.col("rfp_name").isNotNull()).select(*KEY).distinct()
+    months = expand_months(valid.join(submitted, KEY, "left_semi"))
+    return months.groupBy(UTILITY, "account", "month_end").agg(
+        F.max("demand_kw").alias("peak_kw"),
+        F.count(F.lit(1)).alias("readings"),
+    )

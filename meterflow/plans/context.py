@@ -39,8 +39,10 @@ class RunContext:
         utilities: list[str] | None = None,
         menu_only: bool = False,
         windowed: bool = False,
+        reading_columns: list[str] | None = None,
     ):
         self.spark = spark
+        self.reading_columns = reading_columns
         self.inputs = Inputs(spark, root)
         self.lookback_days = lookback_days
         self._as_of = as_of
@@ -139,6 +141,8 @@ class RunContext:
     @property
     def reading_payload(self) -> list[str]:
         """Columns kept from the first copy of a reading: all report columns in a pull run."""
+        if self.reading_columns is not None:
+            return ["ldc", "meter_no", *[c for c in self.reading_columns if c not in ("ldc", "meter_no")]]
         return USAGE_PASS_THROUGH if self.windowed else ["ldc", "meter_no"]
 
     @cached_property

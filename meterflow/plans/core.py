@@ -549,3 +549,18 @@ def read_feed_workbooks(spark: SparkSession, root: str, lookback_days: int = LB,
     ctx = _ctx(spark, root, lookback_days, as_of)
     files = disc.union_file_lists(ctx.discovered)
     return disc.read_feed_workbooks(ctx.inputs.usage, ctx.inputs.responses, files)
+
+
+# --- added reports ----------------------------------------------------------------------------
+
+
+def monthly_peak_demand(spark: SparkSession, root: str, lookback_days: int = LB) -> DataFrame:
+    """Greatest metered demand per submitted account and month, for capacity pricing."""
+    ctx = _ctx(spark, root, lookback_days, reading_columns=["demand_kw"])
+    return sm.monthly_peak_demand(ctx.valid, ctx.prepared_subs)
+
+
+def register_read_check(spark: SparkSession, root: str) -> DataFrame:
+    """Readings whose register advance (with roll-over and multiplier) disagrees with the quantity."""
+    ctx = _ctx(spark, root, reading_columns=["start_read", "end_read", "multiplier"])
+    return qa.register_read_check(ctx.valid)

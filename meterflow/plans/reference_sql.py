@@ -69,7 +69,8 @@ u_ranked AS (
 readings AS (
   SELECT u.utility, u.file_id, u.row_no, {_pad('u.account_raw')} AS account,
          {_parse('u.from_raw')} AS from_date, {_parse('u.to_raw')} AS to_date, u.qty,
-         coalesce(u.ldc, CAST(p.ldc_code AS VARCHAR)) AS ldc, u.meter_no, p.end_offset
+         coalesce(u.ldc, CAST(p.ldc_code AS VARCHAR)) AS ldc, u.meter_no, p.end_offset,
+         u.demand_kw, u.start_read, u.end_read, u.multiplier
   FROM u_ranked u LEFT JOIN utility_profiles p USING (utility)
   WHERE u.rn = 1)"""
 
@@ -512,6 +513,31 @@ SELECT u.utility, p.width, p.ldc_code, p.end_offset FROM (
 LEFT JOIN utility_profiles p USING (utility)"""
 
 
+VALID_READINGS = """
+valid_readings AS (
+  SELECT *, (to_date - end_offset)::DATE AS end_date FROM readings
+  WHERE from_date IS NOT NULL AND to_date IS NOT NULL AND to_date - end_offset >= from_date)"""
+
+MONTHLY_PEAK_DEMAND_SQL = _with(SUBMISSION_CTES, USAGE_CTES, VALID_READINGS) + """
+, submitted AS (SELECT DISTINCT utility, account FROM subs WHERE rfp_name IS NOT NULL),
+dd AS (
+  SELECT v.utility, v.account, v.file_id, v.row_no, v.demand_kw,
+         unnest(generate_series(v.from_date::TIMESTAMP, v.end_date::TIMESTAMP, INTERVAL 1 DAY))::DATE AS d
+  FROM valid_readings v SEMI JOIN submitted s USING (utility, account)),
+m AS (SELECT DISTINCT utility, account, file_id, row_no, demand_kw, last_day(d) AS month_end FROM dd)
+SELECT utility, account, month_end, max(demand_kw) AS peak_kw, count(*)::BIGINT AS readings
+FROM m GROUP BY utility, account, month_end"""
+
+REGISTER_READ_CHECK_SQL = _with(USAGE_CTES, VALID_READINGS) + """
+SELECT utility, file_id, row_no, account, meter_no, from_date, end_date, qty, register_use,
+       register_use - qty AS difference
+FROM (SELECT *, round((((end_read - start_read) % 100000.0::DOUBLE + 100000.0::DOUBLE) % 100000.0::DOUBLE)
+                        * multiplier, 6) AS register_use
+      FROM valid_readings
+      WHERE start_read IS NOT NULL AND end_read IS NOT NULL AND multiplier IS NOT NULL AND qty IS NOT NULL)
+WHERE round(abs(register_use - qty), 6) > round(greatest(0.5, abs(qty) * 0.05::DOUBLE), 6)"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -567,4 +593,6 @@ def reference_sql() -> dict[str, str]:
         "lookback_filter": LOOKBACK_FILTER_SQL,
         "read_latest_snapshot": READ_LATEST_SNAPSHOT_SQL,
         "utility_profile_lookup": UTILITY_PROFILE_LOOKUP_SQL,
+        "monthly_peak_demand": MONTHLY_PEAK_DEMAND_SQL,
+        "register_read_check": REGISTER_READ_CHECK_SQL,
     }

@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 from meterflow.operators import status as st
 from meterflow.operators.prepare import UTILITY
 from meterflow.plans.context import DEFAULT_LOOKBACK_DAYS, RunContext
+from meterflow.session import ship_package
 from meterflow.sources import discovery as disc
 from meterflow.sources import store
 from meterflow.sources.tables import USAGE_PASS_THROUGH
@@ -288,6 +289,8 @@ class PullRun:
         def encode(pdf: pd.DataFrame) -> pd.DataFrame:
             return _encode_deal(pdf, root)
 
+        ship_package()
+
         return tagged.groupBy(*DEAL).applyInPandas(encode, schema)
 
     def ledger(self) -> DataFrame:

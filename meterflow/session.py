@@ -36,6 +36,19 @@ def build_session(master: str | None = None, app_name: str = "meterflow", **conf
     return builder.getOrCreate()
 
 
+def ship_package() -> None:
+    """Send this package's functions to Python workers by value.
+
+    Grouped Arrow steps run on executors, which may not have the package
+    installed; pickling its functions by value ships the code with each task
+    instead of relying on ``--py-files``.
+    """
+    import meterflow
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(meterflow)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context)."""
     path = spark.sparkContext.getCheckpointDir()
