@@ -537,6 +537,59 @@ FROM (SELECT *, round((((end_read - start_read) % 100000.0::DOUBLE + 100000.0::D
       WHERE start_read IS NOT NULL AND end_read IS NOT NULL AND multiplier IS NOT NULL AND qty IS NOT NULL)
 WHERE round(abs(register_use - qty), 6) > round(greatest(0.5, abs(qty) * 0.05::DOUBLE), 6)"""
 
+PARSED_DAYS = f"""
+parsed AS (
+  SELECT DISTINCT day FROM (SELECT {_parse('from_raw')} AS day FROM usage_raw WHERE from_raw IS NOT NULL)
+  WHERE day IS NOT NULL)"""
+
+DATE_KEY_SQL = _with(PARSED_DAYS) + """
+SELECT day, strftime(day, '%Y%m%d') AS date_key FROM parsed"""
+
+MONTH_END_SQL = _with(PARSED_DAYS) + """
+SELECT day, last_day(day) AS month_end FROM parsed"""
+
+PREVIOUS_MONTH_END_SQL = _with(PARSED_DAYS) + """
+SELECT day, (date_trunc('month', day) - INTERVAL 1 DAY)::DATE AS prev_month_end FROM parsed"""
+
+QUARTER_LABEL_SQL = """
+SELECT DISTINCT written_at::DATE AS day, 'Q' || quarter(written_at) || '_' || lpad(year(written_at)::VARCHAR, 4, '0')
+  AS quarter
+FROM report_ledger WHERE written_at IS NOT NULL"""
+
+# Every valid reading's period expanded to single days; months are counted from the days.
+READING_DAYS = """
+reading_days AS (
+  SELECT utility, file_id, row_no,
+         unnest(generate_series(from_date::TIMESTAMP, end_date::TIMESTAMP, INTERVAL 1 DAY))::DATE AS d
+  FROM valid_readings)"""
+
+EXPAND_MONTHS_SQL = _with(USAGE_CTES, VALID_READINGS, READING_DAYS) + """
+SELECT DISTINCT utility, file_id, row_no, last_day(d) AS month_end FROM reading_days"""
+
+OVERLAP_DAYS_SQL = _with(USAGE_CTES, VALID_READINGS, READING_DAYS) + """
+SELECT utility, file_id, row_no, last_day(d) AS month_end, count(*)::INTEGER AS overlap_days
+FROM reading_days GROUP BY utility, file_id, row_no, last_day(d)"""
+
+DAYS_IN_MONTH_SQL = _with(USAGE_CTES, VALID_READINGS, READING_DAYS) + """
+SELECT DISTINCT last_day(d) AS month_end, day(last_day(d))::INTEGER AS month_days FROM reading_days"""
+
+NOMINAL_MONTH_DAYS_SQL = _with(USAGE_CTES, VALID_READINGS, READING_DAYS) + """
+SELECT month_end, month(month_end)::INTEGER AS month_no,
+       [31, 28, 31, 30, 31, 30, 31, 31, 30, 31, 30, 31][month(month_end)]::INTEGER AS nominal_days
+FROM (SELECT DISTINCT last_day(d) AS month_end FROM reading_days)"""
+
+TOP_ACCOUNTS_BY_USAGE_SQL = _with(SUBMISSION_CTES, USAGE_CTES, JOIN_CTES) + """
+, acct AS (SELECT utility, account, min(rfp_name) AS rfp_name, sum(use) AS annual_use FROM cal GROUP BY utility, account),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY utility ORDER BY annual_use DESC NULLS LAST, account) AS rank FROM acct)
+SELECT utility, rank::INTEGER AS rank, account, rfp_name, annual_use FROM ranked WHERE rank <= 10"""
+
+DROP_NULL_KEYS_SQL = """
+SELECT row_no, utility, account_raw, day_raw, rfp_raw, broker_raw FROM submissions WHERE account_raw IS NOT NULL"""
+
+PROJECT_COLUMNS_SQL = """
+SELECT row_no, utility, account_raw, day_raw, rfp_raw AS rfp_name, broker_raw AS broker FROM submissions"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -595,4 +648,15 @@ def reference_sql() -> dict[str, str]:
         "utility_profile_lookup": UTILITY_PROFILE_LOOKUP_SQL,
         "monthly_peak_demand": MONTHLY_PEAK_DEMAND_SQL,
         "register_read_check": REGISTER_READ_CHECK_SQL,
+        "date_key": DATE_KEY_SQL,
+        "month_end": MONTH_END_SQL,
+        "previous_month_end": PREVIOUS_MONTH_END_SQL,
+        "quarter_label": QUARTER_LABEL_SQL,
+        "expand_months": EXPAND_MONTHS_SQL,
+        "overlap_days": OVERLAP_DAYS_SQL,
+        "days_in_month": DAYS_IN_MONTH_SQL,
+        "nominal_month_days": NOMINAL_MONTH_DAYS_SQL,
+        "top_accounts_by_usage": TOP_ACCOUNTS_BY_USAGE_SQL,
+        "drop_null_keys": DROP_NULL_KEYS_SQL,
+        "project_columns": PROJECT_COLUMNS_SQL,
     }
