@@ -17,6 +17,7 @@ from meterflow.operators import prepare as prep
 from meterflow.operators import quality as qa
 from meterflow.operators import status as st
 from meterflow.operators import summaries as sm
+from meterflow.operators.ordering import number_rows
 from meterflow.operators.proration import expand_months as _expand
 from meterflow.operators.proration import prorate_usage as _prorate
 from meterflow.plans.context import DEFAULT_LOOKBACK_DAYS, RunContext
@@ -409,8 +410,6 @@ def report_row_order(spark: SparkSession, root: str, lookback_days: int = LB) ->
     """
     ctx = _ctx(spark, root, lookback_days)
     deal = [U, "rfp_name"]
-    from pyspark.sql import Window
-
     first_row = ctx.prepared_subs.groupBy(U, "account").agg(F.min("row_no").alias("sheet_row"))
     acct = ctx.status.join(first_row, [U, "account"]).select(
         *deal, F.lit("Acct_Data").alias("sheet"), "account", F.lit(None).cast("date").alias("month_end"),
@@ -426,8 +425,7 @@ def report_row_order(spark: SparkSession, root: str, lookback_days: int = LB) ->
     ts = ctx.complete.select(*deal, F.lit("ts_data").alias("sheet"), "account", "month_end",
                              F.lit(None).cast("bigint").alias("_k1"), F.col("month_end").alias("_k2"))
     rows = acct.unionByName(cal).unionByName(tab).unionByName(ts)
-    w = Window.partitionBy(*deal, "sheet").orderBy("_k1", "account", "_k2")
-    return rows.withColumn("row_order", F.row_number().over(w)).drop("_k1", "_k2")
+    return number_rows(rows, [*deal, "sheet"], ["_k1", "account", "_k2"], "row_order").drop("_k1", "_k2")
 
 
 def shared_accounts(spark: SparkSession, root: str, lookback_days: int = LB) -> DataFrame:

@@ -9,10 +9,11 @@ the feed rows are joined by key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.dates import date_key, file_name_date
+from meterflow.operators.ordering import number_rows
 from meterflow.operators.prepare import UTILITY
 from meterflow.sources.tables import FEED_SHEETS
 
@@ -72,16 +73,8 @@ def discover_files(files: DataFrame, routes: DataFrame, window: DataFrame) -> Da
 
 def union_file_lists(discovered: DataFrame) -> DataFrame:
     """Discovered files numbered per (utility, feed): first folder by date, then second folder."""
-    w = Window.partitionBy(UTILITY, "feed").orderBy("folder_rank", "name_date", "file_name", "file_id")
-    return discovered.select(
-        UTILITY,
-        "feed",
-        "file_id",
-        "folder_rank",
-        "name_date",
-        "file_name",
-        F.row_number().over(w).alias("file_seq"),
-    )
+    files = discovered.select(UTILITY, "feed", "file_id", "folder_rank", "name_date", "file_name")
+    return number_rows(files, [UTILITY, "feed"], ["folder_rank", "name_date", "file_name", "file_id"], "file_seq")
 
 
 def quarantine_bad_files(files: DataFrame, routes: DataFrame) -> DataFrame:

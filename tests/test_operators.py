@@ -154,3 +154,31 @@ def test_split_hot_join_equals_plain_join(spark):
     for min_rows in (1, 50, 10**9):
         split = split_hot_join(big, small, ["utility", "account"], min_rows)
         assert sorted(tuple(r) for r in split.collect()) == plain
+
+
+def test_number_rows_equals_row_number_with_a_hot_group(spark):
+    # Made-up rows: one group holds most rows and spans many range partitions;
+    # null groups and null order values are included.
+    from pyspark.sql import Window
+
+    from meterflow.operators.ordering import number_rows
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(3000):
+        g = "hot" if rng.random() < 0.8 else rng.choice(["a", "b", None])
+        rows.append((i, g, rng.choice([None, *range(50)]), i))
+    df = spark.createDataFrame(rows, "id bigint, g string, k int, tie bigint").repartition(5)
+    # Keep the range partitions apart so the hot group is cut into several slices.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = number_rows(df, ["g"], ["k", "tie"], "n")
+        slices = numbered.select(F.spark_partition_id().alias("p"), "g").where(F.col("g") == "hot").distinct().count()
+        got = numbered.select("id", "n").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert slices > 1
+    w = Window.partitionBy("g").orderBy("k", "tie")
+    expected = df.withColumn("n", F.row_number().over(w)).select("id", "n").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
+    assert len(got) == len(rows)
