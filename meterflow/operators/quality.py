@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.dates import parse_date
 from meterflow.functions.text import normalize_account, strip_text
+from meterflow.operators.ordering import max_before
 from meterflow.operators.prepare import READING_KEY, UTILITY, profile_columns, usage_qty
 
 NO_ACCOUNT, BAD_DATE, EMPTY_PERIOD = "no_account", "bad_date", "empty_period"
@@ -135,20 +136,16 @@ def period_overlaps(valid: DataFrame) -> DataFrame:
 def coverage_gaps(valid: DataFrame) -> DataFrame:
     """Runs of uncovered days between the first and last covered day of each meter.
 
-    A window per meter carries the latest end date seen so far; a period that
-    starts more than a day after it opens a gap. Windows are bounded by one
-    meter's readings, never by a whole account or utility.
+    Each period carries the latest end date of the meter's earlier periods; a
+    period that starts more than a day after it opens a gap. The carried
+    maximum is computed over range partitions, so a meter with very many
+    readings is spread over many tasks.
     """
     meter = [UTILITY, "account", "meter_no"]
     periods = metered_periods(valid)
-    w = (
-        Window.partitionBy(*meter)
-        .orderBy("from_date", "end_date", "file_id", "row_no")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    covered_to = F.max("end_date").over(w)
+    covered = max_before(periods, meter, ["from_date", "end_date", "file_id", "row_no"], "end_date", "_covered_to")
     return (
-        periods.withColumn("_covered_to", covered_to)
+        covered
         .where(F.col("from_date") > F.date_add(F.col("_covered_to"), 1))
         .select(
             *meter,
@@ -230,3 +227,25 @@ def register_read_check(valid: DataFrame, tolerance: float = 0.5, relative_toler
         "register_use",
         (F.col("register_use") - F.col("qty")).alias("difference"),
     )
+
+
+def feed_latency(readings: DataFrame, file_order: DataFrame) -> DataFrame:
+    """How many days after a reading's period end its first file was dated, per utility.
+
+    Each distinct reading counts once, at the file that first delivered it
+    (the one de-duplication keeps). Readings without a parsed period end or
+    whose file name carries no date are left out; a negative value means the
+    file is dated before the period ends. The result is the whole distribution:
+    one row per (utility, latency_days) with the readings and their share of
+    the utility's measured readings, small enough to read percentiles from.
+    """
+    dated = readings.where(F.col("to_date").isNotNull()).join(
+        file_order.select(UTILITY, "file_id", "name_date"), [UTILITY, "file_id"]
+    )
+    counts = (
+        dated.where(F.col("name_date").isNotNull())
+        .groupBy(UTILITY, F.datediff(F.col("name_date"), F.col("to_date")).alias("latency_days"))
+        .agg(F.count(F.lit(1)).alias("readings"))
+    )
+    per_utility = Window.partitionBy(UTILITY)
+    return counts.withColumn("share", F.col("readings") / F.sum("readings").over(per_utility))

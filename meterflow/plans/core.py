@@ -562,3 +562,9 @@ def register_read_check(spark: SparkSession, root: str) -> DataFrame:
     """Readings whose register advance (with roll-over and multiplier) disagrees with the quantity."""
     ctx = _ctx(spark, root, reading_columns=["start_read", "end_read", "multiplier"])
     return qa.register_read_check(ctx.valid)
+
+
+def feed_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Distribution per utility of days from a reading's period end to the date of the file that first delivered it."""
+    ctx = _ctx(spark, root)
+    return qa.feed_latency(ctx.readings, ctx.usage_order)

@@ -590,6 +590,15 @@ SELECT row_no, utility, account_raw, day_raw, rfp_raw, broker_raw FROM submissio
 PROJECT_COLUMNS_SQL = """
 SELECT row_no, utility, account_raw, day_raw, rfp_raw AS rfp_name, broker_raw AS broker FROM submissions"""
 
+FEED_LATENCY_SQL = _with(USAGE_CTES) + """
+, lat AS (
+  SELECT r.utility, date_diff('day', r.to_date, o.name_date) AS latency_days
+  FROM readings r JOIN file_order o ON o.utility = r.utility AND o.file_id = r.file_id
+  WHERE r.to_date IS NOT NULL AND o.name_date IS NOT NULL)
+SELECT utility, latency_days::INTEGER AS latency_days, count(*)::BIGINT AS readings,
+       count(*) / sum(count(*)) OVER (PARTITION BY utility) AS share
+FROM lat GROUP BY utility, latency_days"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -659,4 +668,5 @@ def reference_sql() -> dict[str, str]:
         "top_accounts_by_usage": TOP_ACCOUNTS_BY_USAGE_SQL,
         "drop_null_keys": DROP_NULL_KEYS_SQL,
         "project_columns": PROJECT_COLUMNS_SQL,
+        "feed_latency": FEED_LATENCY_SQL,
     }

@@ -182,3 +182,25 @@ def test_number_rows_equals_row_number_with_a_hot_group(spark):
     expected = df.withColumn("n", F.row_number().over(w)).select("id", "n").collect()
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
     assert len(got) == len(rows)
+
+
+def test_max_before_equals_window_max_with_a_hot_group(spark):
+    # Made-up rows: one group holds most rows; values and groups include nulls.
+    from pyspark.sql import Window
+
+    from meterflow.operators.ordering import max_before
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(3000):
+        g = "hot" if rng.random() < 0.8 else rng.choice(["a", "b", None])
+        rows.append((i, g, rng.randrange(100), rng.choice([None, *range(1000)])))
+    df = spark.createDataFrame(rows, "id bigint, g string, k int, v int").repartition(5)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = max_before(df, ["g"], ["k", "id"], "v", "m").select("id", "m").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    w = Window.partitionBy("g").orderBy("k", "id").rowsBetween(Window.unboundedPreceding, -1)
+    expected = df.withColumn("m", F.max("v").over(w)).select("id", "m").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
