@@ -13,28 +13,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.functions.dates import days_in_month, nominal_month_days, parse_date
-from meterflow.operators.prepare import UTILITY
+from meterflow.functions.text import normalize_account
+from meterflow.operators.prepare import UTILITY, profile_columns
 from meterflow.operators.proration import expand_months, prorate_usage, valid_periods
-from meterflow.operators.skew import HOT_KEY_ROWS, split_hot_join
+from meterflow.operators.skew import hot_keys, key_counts, salted_join
 
 KEY = [UTILITY, "account"]
 MONTH_COLUMNS = [f"m{i:02d}" for i in range(1, 13)]
 
 
+def raw_account_counts(rows: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Raw feed rows per padded (utility, account), counted before any de-duplication.
+
+    Counts raw account text first (map-side combine over two columns), then
+    pads and adds up; an upper bound of each account's distinct readings,
+    used to find accounts too large for one join task.
+    """
+    raw = key_counts(rows.where(F.col("account_raw").isNotNull()), [UTILITY, "account_raw"])
+    padded = raw.join(profile_columns(profiles, "width"), UTILITY, "left").select(
+        UTILITY, normalize_account(F.col("account_raw"), F.col("width")).alias("account"), "rows"
+    )
+    return padded.groupBy(*KEY).agg(F.sum("rows").alias("rows"))
+
+
 def usage_for_submissions(
-    readings: DataFrame, prepared_subs: DataFrame, hot_key_rows: int = HOT_KEY_ROWS
+    readings: DataFrame, prepared_subs: DataFrame, account_counts: DataFrame | None = None
 ) -> DataFrame:
     """Every reading of a submitted account, once per submission row carrying a deal.
 
     An equi-join on (utility, account). Null accounts never match; readings
-    with bad dates are kept. Accounts with at least ``hot_key_rows`` readings
-    join by broadcast of their few submission rows, so one huge account is
-    not funnelled through one task.
+    with bad dates are kept. ``account_counts`` (rows per account, e.g.
+    ``raw_account_counts``) marks accounts large enough to be salted over
+    several join tasks; without it the readings are counted here.
     """
     subs = prepared_subs.where(F.col("rfp_name").isNotNull() & F.col("account").isNotNull()).select(
         UTILITY, "account", F.col("row_no").alias("sub_row_no"), "rfp_name", "broker"
     )
-    joined = split_hot_join(readings.where(F.col("account").isNotNull()), subs, KEY, hot_key_rows)
+    readings = readings.where(F.col("account").isNotNull())
+    counts = account_counts if account_counts is not None else key_counts(readings, KEY)
+    joined = salted_join(readings, subs, KEY, hot_keys(counts, KEY), ["file_id", "row_no"])
     return joined.select(
         UTILITY,
         "account",
@@ -208,7 +225,8 @@ def count_once_monthly_usage(
         .select(UTILITY, "account", "rfp_name")
         .distinct()
     )
-    joined = split_hot_join(readings.where(F.col("account").isNotNull()), deals, KEY)
+    hot = hot_keys(key_counts(padded.where(F.col("account").isNotNull()), KEY), KEY)
+    joined = salted_join(readings.where(F.col("account").isNotNull()), deals, KEY, hot, ["from_date", "to_date", "qty"])
     slices = prorate_usage(valid_periods(joined, profiles))
     return slices.groupBy(UTILITY, "rfp_name", "account", "month_end").agg(
         F.sum("attr_days").cast("bigint").alias("attr_days_sum"),

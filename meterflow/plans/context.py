@@ -166,7 +166,12 @@ class RunContext:
     @cached_property
     def joined(self) -> DataFrame:
         """Readings attached to submission rows (usage_for_submissions)."""
-        return sm.usage_for_submissions(self.readings, self.prepared_subs)
+        return sm.usage_for_submissions(self.readings, self.prepared_subs, self.account_counts)
+
+    @cached_property
+    def account_counts(self) -> DataFrame:
+        """Raw feed rows per padded account: finds accounts too large for one join task."""
+        return sm.raw_account_counts(self.usage_rows, self.profiles)
 
     @cached_property
     def slices(self) -> DataFrame:

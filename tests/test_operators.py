@@ -137,7 +137,7 @@ def test_append_new_is_idempotent(spark, tmp_path):
     assert spark.read.parquet(path).count() == 2
 
 
-def test_split_hot_join_equals_plain_join(spark):
+def test_salted_join_equals_plain_join(spark):
     # Made-up readings: one account holds most rows, some accounts have no submission, some keys are null.
     rng = random.Random(13)
     big = spark.createDataFrame(
@@ -148,12 +148,18 @@ def test_split_hot_join_equals_plain_join(spark):
         [("U1", "E1", "deal a"), ("U1", "E1", "deal b"), ("U1", "E2", "deal c"), ("U1", None, "deal d")],
         "utility string, account string, rfp_name string",
     )
-    from meterflow.operators.skew import split_hot_join
-
-    plain = sorted(tuple(r) for r in big.join(small, ["utility", "account"]).collect())
-    for min_rows in (1, 50, 10**9):
-        split = split_hot_join(big, small, ["utility", "account"], min_rows)
-        assert sorted(tuple(r) for r in split.collect()) == plain
+    from meterflow.operators.skew import hot_keys, key_counts, salted_join
+
+    keys = ["utility", "account"]
+    plain = sorted(tuple(r) for r in big.join(small, keys).collect())
+    counts = key_counts(big, keys)
+    for min_rows, per_bucket in ((1, 7), (50, 10), (50, 10**9), (10**9, 10)):
+        hot = hot_keys(counts, keys, min_rows, per_bucket)
+        salted = salted_join(big, small, keys, hot, ["row_no"])
+        assert sorted(tuple(r) for r in salted.select("utility", "account", "row_no", "rfp_name").collect()) == plain
+    # The hot account is cut into many buckets.
+    hot = hot_keys(counts, keys, 50, 10)
+    assert hot.where("account = 'E1'").first()["buckets"] >= 30
 
 
 def test_number_rows_equals_row_number_with_a_hot_group(spark):
