@@ -168,6 +168,16 @@ class RunContext:
         """Readings attached to submission rows (usage_for_submissions)."""
         return sm.usage_for_submissions(self.readings, self.prepared_subs, self.account_counts)
 
+    def share_joined(self) -> None:
+        """Store the readings joined to deals once when several outputs of a job read them.
+
+        The de-duplication and the join then run once; each branch (monthly
+        sums, complete months, decisions, counts) reads the checkpointed rows
+        instead of deriving them again from the feed. Call before any branch
+        is built.
+        """
+        self.joined = self.joined.checkpoint()
+
     @cached_property
     def account_counts(self) -> DataFrame:
         """Raw feed rows per padded account: finds accounts too large for one join task."""

@@ -290,6 +290,7 @@ def usage_summaries(spark: SparkSession, root: str, lookback_days: int = LB) ->
     rows carry ``month_end``. ``value`` is the use of the cell.
     """
     ctx = _ctx(spark, root, lookback_days)
+    ctx.share_joined()
     cal = ctx.profile.select(
         F.lit("cal_summary").alias("sheet"), U, "account", "rfp_name", "month_no", F.col("use").alias("value")
     )
@@ -409,6 +410,7 @@ def report_row_order(spark: SparkSession, root: str, lookback_days: int = LB) ->
     tab_summary sort by account; ts_data by account and month.
     """
     ctx = _ctx(spark, root, lookback_days)
+    ctx.share_joined()
     deal = [U, "rfp_name"]
     first_row = ctx.prepared_subs.groupBy(U, "account").agg(F.min("row_no").alias("sheet_row"))
     acct = ctx.status.join(first_row, [U, "account"]).select(
@@ -436,6 +438,7 @@ def shared_accounts(spark: SparkSession, root: str, lookback_days: int = LB) ->
 def rfp_status_summary(spark: SparkSession, root: str, lookback_days: int = LB, as_of=None) -> DataFrame:
     """One line per deal: accounts, back, readings, complete months, missing and decision."""
     ctx = _ctx(spark, root, lookback_days, as_of)
+    ctx.share_joined()
     return st.rfp_status_summary(ctx.decisions(), ctx.status, ctx.joined, ctx.complete)
 
 
