@@ -16,21 +16,23 @@ from meterflow.functions.dates import days_in_month, nominal_month_days, parse_d
 from meterflow.functions.text import normalize_account
 from meterflow.operators.prepare import UTILITY, profile_columns
 from meterflow.operators.proration import expand_months, prorate_usage, valid_periods
-from meterflow.operators.skew import hot_keys, key_counts, salted_join
+from meterflow.operators.skew import HOT_KEY_ROWS, hot_keys, key_counts, salted_join
 
 KEY = [UTILITY, "account"]
 MONTH_COLUMNS = [f"m{i:02d}" for i in range(1, 13)]
 
 
-def raw_account_counts(rows: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Raw feed rows per padded (utility, account), counted before any de-duplication.
+def raw_account_counts(rows: DataFrame, profiles: DataFrame, min_rows: int = HOT_KEY_ROWS // 8) -> DataFrame:
+    """Raw feed rows per padded (utility, account), for raw ids with at least ``min_rows`` rows.
 
-    Counts raw account text first (map-side combine over two columns), then
-    pads and adds up; an upper bound of each account's distinct readings,
-    used to find accounts too large for one join task.
+    Counts raw account text first (map-side combine over two columns) and
+    keeps only the large ids before padding, so the padding and the second sum
+    see a handful of rows. The counts are upper bounds of each account's
+    distinct readings, used only to find accounts too large for one join task;
+    an account is found when its large raw spellings reach the hot threshold.
     """
     raw = key_counts(rows.where(F.col("account_raw").isNotNull()), [UTILITY, "account_raw"])
-    padded = raw.join(profile_columns(profiles, "width"), UTILITY, "left").select(
+    padded = raw.where(F.col("rows") >= min_rows).join(profile_columns(profiles, "width"), UTILITY, "left").select(
         UTILITY, normalize_account(F.col("account_raw"), F.col("width")).alias("account"), "rows"
     )
     return padded.groupBy(*KEY).agg(F.sum("rows").alias("rows"))

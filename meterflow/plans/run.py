@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 
 from meterflow.operators import status as st
 from meterflow.operators.prepare import UTILITY
+from meterflow.operators.skew import key_counts
 from meterflow.plans.context import DEFAULT_LOOKBACK_DAYS, RunContext
 from meterflow.session import ship_package
 from meterflow.sources import discovery as disc
@@ -165,6 +166,8 @@ class PullRun:
         ctx = self.ctx
         base = self.path("runs", quote(self.run_id, safe=""))
         ctx.readings = store.write_once(ctx.readings, f"{base}/readings")
+        # Exact readings per account from the stored table: a two-column read, no second pass over the feed.
+        ctx.account_counts = key_counts(ctx.readings, [UTILITY, "account"])
         ctx.prepared_subs = store.write_once(ctx.prepared_subs, f"{base}/submissions")
         ctx.status = store.write_once(ctx.status, f"{base}/status")
         ctx.first_responses = store.write_once(ctx.first_responses, f"{base}/first_responses")

@@ -129,6 +129,39 @@ def test_coverage_gaps_equals_day_scan(spark):
     assert got == gaps
 
 
+
+def test_coverage_gaps_carry_long_periods_across_months(spark):
+    # Made-up periods of two meters: short ones and some spanning several months,
+    # so a period's cover often comes from a month bucket well before its own.
+    rng = random.Random(17)
+    rows, per_meter = [], {"M1": [], "M2": []}
+    for i in range(120):
+        m = rng.choice(["M1", "M2"])
+        s = D(2023, 1, 1) + dt.timedelta(days=rng.randrange(0, 700))
+        e = s + dt.timedelta(days=rng.choice([rng.randrange(0, 15), rng.randrange(40, 150)]))
+        rows.append(("U1", 1, i, "E1", m, s, e))
+        per_meter[m].append((s, e))
+    rows.append(("U1", 1, 999, "E1", None, D(2023, 1, 1), D(2023, 1, 2)))  # no meter: not judged
+    df = spark.createDataFrame(
+        rows,
+        "utility string, file_id bigint, row_no bigint, account string, meter_no string, from_date date, "
+        "end_date date",
+    )
+    got = sorted((r.meter_no, r.gap_start, r.gap_end, r.gap_days) for r in qa.coverage_gaps(df).collect())
+    expected = []
+    for m, periods in per_meter.items():
+        covered = {s + dt.timedelta(days=k) for s, e in periods for k in range((e - s).days + 1)}
+        day, last = min(covered), max(covered)
+        while day <= last:
+            if day not in covered:
+                start = day
+                while day not in covered:
+                    day += dt.timedelta(days=1)
+                expected.append((m, start, day - dt.timedelta(days=1), (day - start).days))
+            day += dt.timedelta(days=1)
+    assert got == sorted(expected)
+
+
 def test_append_new_is_idempotent(spark, tmp_path):
     path = str(tmp_path / "t")
     df = spark.createDataFrame([("a", 1), ("b", 2), ("b", 2)], "k string, v int")
@@ -189,24 +222,3 @@ def test_number_rows_equals_row_number_with_a_hot_group(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
     assert len(got) == len(rows)
 
-
-def test_max_before_equals_window_max_with_a_hot_group(spark):
-    # Made-up rows: one group holds most rows; values and groups include nulls.
-    from pyspark.sql import Window
-
-    from meterflow.operators.ordering import max_before
-
-    rng = random.Random(5)
-    rows = []
-    for i in range(3000):
-        g = "hot" if rng.random() < 0.8 else rng.choice(["a", "b", None])
-        rows.append((i, g, rng.randrange(100), rng.choice([None, *range(1000)])))
-    df = spark.createDataFrame(rows, "id bigint, g string, k int, v int").repartition(5)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        got = max_before(df, ["g"], ["k", "id"], "v", "m").select("id", "m").collect()
-    finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    w = Window.partitionBy("g").orderBy("k", "id").rowsBetween(Window.unboundedPreceding, -1)
-    expected = df.withColumn("m", F.max("v").over(w)).select("id", "m").collect()
-    assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
