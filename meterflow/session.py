@@ -2,9 +2,9 @@
 
 ``RECOMMENDED_CONF`` lists the settings the jobs are designed for: adaptive
 execution (runtime partition coalescing, skew-join splitting, broadcast
-conversion by measured size), UTC session time and Arrow transfer for the few
-Python steps. ``work_dir`` resolves where jobs write tables: the cluster's
-shared checkpoint folder.
+conversion by measured size), UTC session time, Arrow transfer for the few
+Python steps and a RocksDB state store for the streams. ``work_dir`` resolves
+where jobs write tables: the cluster's shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming de-duplication keeps every key seen; RocksDB holds that state on local disk, not in the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
