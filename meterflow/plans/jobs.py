@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import prepare as prep
 from meterflow.plans import core
 from meterflow.plans.context import DEFAULT_LOOKBACK_DAYS
-from meterflow.plans.run import LEDGER_KEY, PLAN_COLUMNS, PullRun, pull_decisions
+from meterflow.plans.run import LEDGER_KEY, PullRun, pull_decisions
 from meterflow.session import work_dir
 from meterflow.sources import store
 from meterflow.sources.tables import Inputs
