@@ -599,6 +599,30 @@ SELECT utility, latency_days::INTEGER AS latency_days, count(*)::BIGINT AS readi
        count(*) / sum(count(*)) OVER (PARTITION BY utility) AS share
 FROM lat GROUP BY utility, latency_days"""
 
+FORWARD_FILL_DATES_SQL = _with(SUBMISSION_CTES) + """
+SELECT row_no, utility, day_submitted FROM subs_all"""
+
+LATEST_SNAPSHOT_CTES = f"""
+snap_files AS (SELECT DISTINCT utility, file_name, modification_time FROM cap_snapshots),
+snap_chosen AS (SELECT utility, file_name, modification_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY utility ORDER BY modification_time DESC, file_name) AS rn
+  FROM snap_files) WHERE rn = 1),
+snap_rows AS (
+  SELECT c.utility, c.row_idx, c.account_raw, strftime({_parse('c.date_raw')}, '%Y%m%d') AS date_key,
+         c.cap_tag, c.trans_tag
+  FROM cap_snapshots c JOIN snap_chosen USING (utility, file_name, modification_time)),
+tagged AS (
+  SELECT utility, account, cap_tag, trans_tag, date_key FROM (
+    SELECT *, row_number() OVER (PARTITION BY utility, account ORDER BY row_idx NULLS FIRST, cap_tag NULLS FIRST,
+                                 trans_tag NULLS FIRST, date_key NULLS FIRST) AS rn
+    FROM (SELECT s.*, {_pad('s.account_raw')} AS account FROM snap_rows s LEFT JOIN utility_profiles p USING (utility))
+    WHERE account IS NOT NULL)
+  WHERE rn = 1)"""
+
+CAP_TAGS_FOR_SUBMISSIONS_SQL = _with(SUBMISSION_CTES, STATUS_CTES, LATEST_SNAPSHOT_CTES) + """
+SELECT s.utility, s.account, s.rfp_name, t.cap_tag, t.trans_tag, t.date_key
+FROM status s LEFT JOIN tagged t ON t.utility = s.utility AND t.account = s.account"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -669,4 +693,6 @@ def reference_sql() -> dict[str, str]:
         "drop_null_keys": DROP_NULL_KEYS_SQL,
         "project_columns": PROJECT_COLUMNS_SQL,
         "feed_latency": FEED_LATENCY_SQL,
+        "forward_fill_dates": FORWARD_FILL_DATES_SQL,
+        "cap_tags_for_submissions": CAP_TAGS_FOR_SUBMISSIONS_SQL,
     }
