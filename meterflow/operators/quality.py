@@ -135,38 +135,29 @@ def period_overlaps(valid: DataFrame) -> DataFrame:
 def coverage_gaps(valid: DataFrame) -> DataFrame:
     """Runs of uncovered days between the first and last covered day of each meter.
 
-    Each period carries the latest end date of the meter's earlier periods; a
-    period that starts more than a day after it opens a gap. Periods are
-    bucketed by the month they start in: the latest end of all earlier months
-    comes from one row per (meter, month), and the window that remains spans
-    one meter-month, so a meter with very many readings is spread over many
-    tasks.
+    A window per meter carries the latest end date seen so far; a period that
+    starts more than a day after it opens a gap. One pass over the readings:
+    windows are bounded by one meter's readings, never by a whole account or
+    utility.
     """
     meter = [UTILITY, "account", "meter_no"]
-    order = ["from_date", "end_date", "file_id", "row_no"]
-    periods = metered_periods(valid).withColumn("_month", F.trunc("from_date", "month"))
-    same_month = Window.partitionBy(*meter, "_month").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    earlier_months = Window.partitionBy(*meter).orderBy("_month").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        periods.groupBy(*meter, "_month")
-        .agg(F.max("end_date").alias("_month_max"))
+    periods = metered_periods(valid)
+    w = (
+        Window.partitionBy(*meter)
+        .orderBy("from_date", "end_date", "file_id", "row_no")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    covered_to = F.max("end_date").over(w)
+    return (
+        periods.withColumn("_covered_to", covered_to)
+        .where(F.col("from_date") > F.date_add(F.col("_covered_to"), 1))
         .select(
-            *[F.col(c).alias(f"_c_{c}") for c in [*meter, "_month"]],
-            F.max("_month_max").over(earlier_months).alias("_carried"),
+            *meter,
+            F.date_add(F.col("_covered_to"), 1).alias("gap_start"),
+            F.date_sub(F.col("from_date"), 1).alias("gap_end"),
+            (F.datediff(F.col("from_date"), F.col("_covered_to")) - 1).alias("gap_days"),
         )
     )
-    on = [F.col(c).eqNullSafe(F.col(f"_c_{c}")) for c in [*meter, "_month"]]
-    covered = (
-        periods.withColumn("_local", F.max("end_date").over(same_month))
-        .join(carried, on)
-        .withColumn("_covered_to", F.greatest("_carried", "_local"))
-    )
-    return covered.where(F.col("from_date") > F.date_add(F.col("_covered_to"), 1)).select(
-        *meter,
-        F.date_add(F.col("_covered_to"), 1).alias("gap_start"),
-        F.date_sub(F.col("from_date"), 1).alias("gap_end"),
-        (F.datediff(F.col("from_date"), F.col("_covered_to")) - 1).alias("gap_days"),
-    )
 
 
 def approx_distinct_accounts(usage: DataFrame, profiles: DataFrame, relative_error: float = 0.01) -> DataFrame:
