@@ -222,3 +222,21 @@ def test_number_rows_equals_row_number_with_a_hot_group(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected))
     assert len(got) == len(rows)
 
+
+
+def test_register_read_check_counts_forward_through_roll_over(spark):
+    # Made-up readings: a dial rolling over 100000, a multiplier, an exact tie at 5% and missing register values.
+    rows = [
+        ("U1", 1, 1, "E1", "M1", D(2024, 1, 1), D(2024, 1, 31), 20.0, 99990.0, 10.0, 1.0),  # rolled over: 20
+        ("U1", 1, 2, "E1", "M1", D(2024, 2, 1), D(2024, 2, 29), 20.0, 100.0, 150.0, 1.0),  # 50 against 20
+        ("U1", 1, 3, "E1", "M1", D(2024, 3, 1), D(2024, 3, 31), 80.0, 1371.3, 1372.0, 120.0),  # 84: tie at 5%
+        ("U1", 1, 4, "E1", "M1", D(2024, 4, 1), D(2024, 4, 30), 80.0, 10.0, 20.0, 10.0),  # 100 against 80
+        ("U1", 1, 5, "E1", "M1", D(2024, 5, 1), D(2024, 5, 31), 80.0, None, 20.0, 10.0),  # not judged
+    ]
+    df = spark.createDataFrame(
+        rows,
+        "utility string, file_id bigint, row_no bigint, account string, meter_no string, from_date date, "
+        "end_date date, qty double, start_read double, end_read double, multiplier double",
+    )
+    got = {r.row_no: (r.register_use, r.difference) for r in qa.register_read_check(df).collect()}
+    assert got == {2: (50.0, 30.0), 4: (100.0, 20.0)}
