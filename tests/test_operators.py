@@ -240,3 +240,30 @@ def test_register_read_check_counts_forward_through_roll_over(spark):
     )
     got = {r.row_no: (r.register_use, r.difference) for r in qa.register_read_check(df).collect()}
     assert got == {2: (50.0, 30.0), 4: (100.0, 20.0)}
+
+
+def test_monthly_peak_demand_counts_each_reading_once_per_month(spark):
+    # Made-up readings and sheet rows: E1 is listed under two deals, E2 under none,
+    # one reading spans two months and one carries no demand value.
+    from meterflow.operators.summaries import monthly_peak_demand
+
+    valid = spark.createDataFrame(
+        [
+            ("U1", 1, 1, "E1", D(2024, 1, 20), D(2024, 2, 10), 40.0),
+            ("U1", 1, 2, "E1", D(2024, 2, 11), D(2024, 2, 29), 55.0),
+            ("U1", 1, 3, "E1", D(2024, 3, 1), D(2024, 3, 31), None),
+            ("U1", 1, 4, "E2", D(2024, 1, 1), D(2024, 1, 31), 99.0),
+        ],
+        "utility string, file_id bigint, row_no bigint, account string, from_date date, end_date date, "
+        "demand_kw double",
+    )
+    subs = spark.createDataFrame(
+        [("U1", "E1", "deal a"), ("U1", "E1", "deal b"), ("U1", "E2", None)],
+        "utility string, account string, rfp_name string",
+    )
+    got = sorted(tuple(r) for r in monthly_peak_demand(valid, subs).collect())
+    assert got == [
+        ("U1", "E1", D(2024, 1, 31), 40.0, 1),
+        ("U1", "E1", D(2024, 2, 29), 55.0, 2),
+        ("U1", "E1", D(2024, 3, 31), None, 1),
+    ]
