@@ -267,3 +267,25 @@ def test_monthly_peak_demand_counts_each_reading_once_per_month(spark):
         ("U1", "E1", D(2024, 2, 29), 55.0, 2),
         ("U1", "E1", D(2024, 3, 31), None, 1),
     ]
+
+
+def test_feed_latency_is_the_whole_distribution(spark):
+    # Made-up readings and files: one file is dated before a period ends, one file name has no date,
+    # one reading has no parsed period end.
+    readings = spark.createDataFrame(
+        [
+            ("U1", 10, D(2024, 1, 31)),
+            ("U1", 10, D(2024, 1, 31)),
+            ("U1", 11, D(2024, 2, 29)),
+            ("U1", 12, D(2024, 3, 31)),
+            ("U1", 10, None),
+            ("U2", 20, D(2024, 1, 31)),
+        ],
+        "utility string, file_id bigint, to_date date",
+    )
+    files = spark.createDataFrame(
+        [("U1", 10, D(2024, 2, 5)), ("U1", 11, D(2024, 2, 27)), ("U1", 12, None), ("U2", 20, D(2024, 2, 5))],
+        "utility string, file_id bigint, name_date date",
+    )
+    got = sorted(tuple(r) for r in qa.feed_latency(readings, files).collect())
+    assert got == [("U1", -2, 1, 1 / 3), ("U1", 5, 2, 2 / 3), ("U2", 5, 1, 1.0)]
