@@ -249,3 +249,33 @@ def monthly_peak_demand(valid: DataFrame, prepared_subs: DataFrame) -> DataFrame
         F.max("demand_kw").alias("peak_kw"),
         F.count(F.lit(1)).alias("readings"),
     )
+
+
+def deal_load_factor(complete: DataFrame, peaks: DataFrame) -> DataFrame:
+    """Per deal and complete month: energy used over (summed account peaks x hours in the month).
+
+    Only account-months fully covered by readings count. ``peak_kw`` adds up
+    the accounts' own monthly peaks (they need not coincide), so the factor is
+    a lower bound of the deal's true load factor; it is null when no account
+    of the month has a demand value. ``metered_accounts`` counts the accounts
+    that carry one.
+    """
+    per_account = complete.join(peaks.select(*KEY, "month_end", "peak_kw"), [*KEY, "month_end"], "left")
+    deal_months = per_account.groupBy(UTILITY, "rfp_name", "month_end").agg(
+        F.sum("prorated_use").alias("energy"),
+        F.sum("peak_kw").alias("peak_kw"),
+        F.count(F.lit(1)).alias("accounts"),
+        F.count("peak_kw").alias("metered_accounts"),
+        F.first("month_days").alias("month_days"),
+    )
+    hours = F.col("month_days") * F.lit(24)
+    return deal_months.select(
+        UTILITY,
+        "rfp_name",
+        "month_end",
+        "accounts",
+        "metered_accounts",
+        "energy",
+        "peak_kw",
+        F.when(F.col("peak_kw") > 0, F.col("energy") / (F.col("peak_kw") * hours)).alias("load_factor"),
+    )

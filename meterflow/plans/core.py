@@ -571,3 +571,9 @@ def feed_latency(spark: SparkSession, root: str) -> DataFrame:
     """Distribution per utility of days from a reading's period end to the date of the file that first delivered it."""
     ctx = _ctx(spark, root)
     return qa.feed_latency(ctx.readings, ctx.usage_order)
+
+
+def deal_load_factor(spark: SparkSession, root: str, lookback_days: int = LB) -> DataFrame:
+    """Per deal and complete month: energy over summed account peak demand times the month's hours."""
+    ctx = _ctx(spark, root, lookback_days, reading_columns=["demand_kw"])
+    return sm.deal_load_factor(ctx.complete, sm.monthly_peak_demand(ctx.valid, ctx.prepared_subs))

@@ -623,6 +623,23 @@ CAP_TAGS_FOR_SUBMISSIONS_SQL = _with(SUBMISSION_CTES, STATUS_CTES, LATEST_SNAPSH
 SELECT s.utility, s.account, s.rfp_name, t.cap_tag, t.trans_tag, t.date_key
 FROM status s LEFT JOIN tagged t ON t.utility = s.utility AND t.account = s.account"""
 
+DEAL_LOAD_FACTOR_SQL = _with(SUBMISSION_CTES, USAGE_CTES, JOIN_CTES, VALID_READINGS) + """
+, submitted AS (SELECT DISTINCT utility, account FROM subs WHERE rfp_name IS NOT NULL),
+dd AS (
+  SELECT v.utility, v.account, v.file_id, v.row_no, v.demand_kw,
+         unnest(generate_series(v.from_date::TIMESTAMP, v.end_date::TIMESTAMP, INTERVAL 1 DAY))::DATE AS d
+  FROM valid_readings v SEMI JOIN submitted s USING (utility, account)),
+m AS (SELECT DISTINCT utility, account, file_id, row_no, demand_kw, last_day(d) AS month_end FROM dd),
+peaks AS (SELECT utility, account, month_end, max(demand_kw) AS peak_kw FROM m GROUP BY utility, account, month_end),
+dm AS (
+  SELECT c.utility, c.rfp_name, c.month_end, sum(c.prorated_use) AS energy, sum(p.peak_kw) AS peak_kw,
+         count(*)::BIGINT AS accounts, count(p.peak_kw)::BIGINT AS metered_accounts, any_value(c.month_days) AS month_days
+  FROM complete c LEFT JOIN peaks p USING (utility, account, month_end)
+  GROUP BY c.utility, c.rfp_name, c.month_end)
+SELECT utility, rfp_name, month_end, accounts, metered_accounts, energy, peak_kw,
+       CASE WHEN peak_kw > 0 THEN energy / (peak_kw * month_days * 24) END AS load_factor
+FROM dm"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -695,4 +712,5 @@ def reference_sql() -> dict[str, str]:
         "feed_latency": FEED_LATENCY_SQL,
         "forward_fill_dates": FORWARD_FILL_DATES_SQL,
         "cap_tags_for_submissions": CAP_TAGS_FOR_SUBMISSIONS_SQL,
+        "deal_load_factor": DEAL_LOAD_FACTOR_SQL,
     }
