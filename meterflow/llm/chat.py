@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.common import settled
+
 HEAD, ROLE_END, NEXT, TURN_END = "### ", "</role>\n", "</next>\n", "</turn>\n"
 
 
@@ -49,12 +51,12 @@ def format_chats(turns: DataFrame, learn_role: str = "assistant") -> DataFrame:
         escape(F.coalesce("role", F.lit(""))).alias("role"),
         escape(F.coalesce("text", F.lit(""))).alias("text"),
     )
-    rows = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("t"))
+    rows = settled(turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("t")))
     starts = F.filter(
         F.sequence(F.lit(0), F.size("t") - 1),
         lambda i: (i == 0) | (F.get("t", i)["role"] != F.get("t", F.greatest(i - 1, F.lit(0)))["role"]),
     )
-    rows = rows.withColumn("starts", starts)
+    rows = settled(rows.withColumn("starts", starts))
     merged = F.transform("starts", lambda s, j: F.struct(
         F.get("t", s)["role"].alias("role"),
         F.transform(F.slice("t", s + 1, F.coalesce(F.get("starts", j + 1), F.size("t")) - s), lambda x: x["text"])
@@ -69,7 +71,7 @@ def format_chats(turns: DataFrame, learn_role: str = "assistant") -> DataFrame:
         ))),
     )
     return (
-        rows.withColumn("merged", merged)
+        settled(rows.select("conv_id", merged.alias("merged")))
         .select("conv_id", F.flatten(F.transform("merged", pieces)).alias("segments"))
         .withColumn("formatted", F.array_join("segments.text", ""))
     )

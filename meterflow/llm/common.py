@@ -50,12 +50,18 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def settled(df: DataFrame) -> DataFrame:
+    """``df`` with its columns computed at this point, once per row.
+
+    Spark copies a column's expression into later filters and projections; inside an array
+    function that means once per element. It doesn't do so past a condition, always
+    true here, on a column that depends on where the row is.
+    """
+    return df.withColumn("_part", F.spark_partition_id()).where("_part >= 0").drop("_part")
+
+
 def words(text: Column) -> Column:
     """The runs of characters between white space, in order; none for null or blank text."""
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))
     return F.when(F.length(trimmed) > 0, F.split(trimmed, WHITE_RUN)).otherwise(F.array().cast("array<string>"))
 
-
-def row_hash(df: DataFrame, *columns: str) -> Column:
-    """A hash that tells apart rows sharing an id; equal rows share it."""
-    return F.xxhash64(*(df[c].cast("string") for c in columns))

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import WHITE_SPACE, saved
+from meterflow.llm.common import WHITE_SPACE, saved, settled
 
 
 def _windows(docs: DataFrame, text: str, doc_id: str, min_lines: int) -> DataFrame:
@@ -67,12 +67,12 @@ def dedup_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min
     """
     found = saved(repeated_lines(docs, text, doc_id, min_lines), "repeated-lines")
     match = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_h"))
-    kept = F.array_join(
-        F.filter(F.split(F.col(text), "\n"), lambda x, i: ~F.array_contains("lines", i)), "\n"
-    )
+    parts = F.when(F.col("lines").isNotNull(), F.split(F.col(text), "\n"))
+    joined = settled(docs.join(found, match, "left").withColumn("_parts", parts))
+    left = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), F.col("lines"))
     return (
-        docs.join(found, match, "left")
-        .withColumn(text, F.when(F.col("lines").isNull(), F.col(text)).otherwise(kept))
-        .withColumn("n_removed", F.coalesce(F.size("lines"), F.lit(0)))
-        .drop("_id", "_h", "lines")
+        joined.withColumn(text, F.when(F.col("lines").isNull(), F.col(text)).otherwise(
+            F.array_join(F.transform(left, lambda i: F.get("_parts", i)), "\n")))
+        .withColumn("n_removed", F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")))
+        .drop("_id", "_h", "_parts", "lines")
     )

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import WHITE_RUN, WHITE_SPACE, saved, words
+from meterflow.llm.common import WHITE_RUN, WHITE_SPACE, saved, settled, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
@@ -49,23 +49,23 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     body = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: F.length(F.btrim(x, F.lit(WHITE_SPACE))) > 0)
-    step = docs.withColumns({"_w": words(body), "_l": lines})
-    step = step.withColumns({
+    step = settled(docs.withColumns({"_w": words(body), "_l": lines})).withColumns({
         "n_words": F.size("_w").cast("long"),
         "word_chars": F.length(_without(body, WHITE_SPACE)).cast("long"),
         "n_symbols": (F.length(body) - F.length(_without(body, SYMBOLS))).cast("long"),
         "n_dup_lines": (F.size("_l") - F.size(F.array_distinct("_l"))).cast("long"),
         "_s": F.sort_array(_windows(F.col("_w"))),
     })
+    step = settled(step)
     # Equal windows are neighbours once sorted; their words are then counted once each, by position.
     repeated = F.filter("_s", lambda x, i: x["h"].eqNullSafe(F.get("_s", i + 1)["h"])
                         | x["h"].eqNullSafe(F.get("_s", i - 1)["h"]))
-    step = step.withColumn("_p", F.sort_array(F.transform(repeated, lambda x: x["i"])))
+    step = settled(step.withColumn("_p", F.sort_array(F.transform(repeated, lambda x: x["i"]))))
     covered = F.transform(
         "_p", lambda p, i: F.least(F.lit(WINDOW), F.coalesce(F.get("_p", i + 1), p + WINDOW) - p)
     )
     total = F.aggregate(covered, F.lit(0), lambda a, x: a + x)
-    return step.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long")).drop("_w", "_l", "_s", "_p")
+    return settled(step.withColumn("n_repeat_words", F.coalesce(total, F.lit(0)).cast("long"))).drop("_w", "_l", "_s", "_p")
 
 
 def frequent_line_words(
