@@ -37,6 +37,20 @@ def unescape(text: Column) -> Column:
     return F.replace(text, F.lit("\\\\"), F.lit("\\"))
 
 
+def _segment(text: Column, learn: Column) -> Column:
+    return F.struct(text.alias("text"), learn.alias("learn"))
+
+
+def _segments(block: Column, learn_role: str) -> Column:
+    """The pieces of a block: its header, then each text and the mark after it."""
+    texts = F.transform(block["texts"], lambda x, i: F.array(
+        _segment(x, block["role"] == learn_role),
+        _segment(F.when(i + 1 < F.size(block["texts"]), NEXT).otherwise(TURN_END), F.lit(False)),
+    ))
+    header = _segment(F.concat(F.lit(HEAD), block["role"], F.lit(ROLE_END)), F.lit(False))
+    return F.concat(F.array(header), F.flatten(texts))
+
+
 def format_chats(turns: DataFrame, learn_role: str = "assistant") -> DataFrame:
     """One row per conversation: ``conv_id``, ``segments`` and ``formatted``.
 
@@ -62,17 +76,9 @@ def format_chats(turns: DataFrame, learn_role: str = "assistant") -> DataFrame:
         F.transform(F.slice("t", s + 1, F.coalesce(F.get("starts", j + 1), F.size("t")) - s), lambda x: x["text"])
         .alias("texts"),
     ))
-    segment = lambda text, learn: F.struct(text.alias("text"), learn.alias("learn"))
-    pieces = lambda b: F.concat(
-        F.array(segment(F.concat(F.lit(HEAD), b["role"], F.lit(ROLE_END)), F.lit(False))),
-        F.flatten(F.transform(b["texts"], lambda x, i: F.array(
-            segment(x, b["role"] == learn_role),
-            segment(F.when(i + 1 < F.size(b["texts"]), NEXT).otherwise(TURN_END), F.lit(False)),
-        ))),
-    )
     return (
         settled(rows.select("conv_id", merged.alias("merged")))
-        .select("conv_id", F.flatten(F.transform("merged", pieces)).alias("segments"))
+        .select("conv_id", F.flatten(F.transform("merged", lambda b: _segments(b, learn_role))).alias("segments"))
         .withColumn("formatted", F.array_join("segments.text", ""))
     )
 

@@ -119,14 +119,15 @@ def rate_documents(docs: DataFrame, max_removed: float = 0.5, min_words: int = 5
     fails. Rows with the same id are rated each by its own text; exact repeats alike.
     """
     text, doc_id = options.get("text", "text"), options.get("doc_id", "doc_id")
-    rated = text_statistics(docs, text).withColumn(
+    # The text's hash goes into the join, so that the text itself needn't where it isn't asked for.
+    rated = text_statistics(docs.withColumn("_key", F.xxhash64(F.col(text))), text).withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     )
     removed = saved(frequent_line_words(docs, **options), "depleted")
-    match = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_h"))
+    match = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_h"))
     return (
         rated.join(removed, match, "left")
         .withColumn("kept", ~F.col("base_failed") & (
             F.coalesce(F.col("removed_words"), F.lit(0)) <= max_removed * F.col("n_words")))
-        .drop("_id", "_h", "removed_words")
+        .drop("_key", "_id", "_h", "removed_words")
     )

@@ -13,15 +13,18 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.common import ship_modules
 
 find_words = re.compile(r"\w+").findall
+# Lengths of the word beginnings that count like words, so that inflected and altered forms are known by their stem.
+STEMS = (4, 5, 6)
 
 
 def toxic_segments(scores: list[tuple[int, float]], drift: float) -> list[tuple[int, int, float]]:
@@ -51,6 +54,21 @@ def toxic_segments(scores: list[tuple[int, float]], drift: float) -> list[tuple[
     return [(a, b, after - before) for a, b, before, after, _ in segments]
 
 
+class _Scores(dict):
+    """The score of every word met so far: the highest of the word and its stems, 0 when none is in the model."""
+
+    def __init__(self, words: dict[str, float]):
+        super().__init__()
+        self.words = words
+
+    def __missing__(self, word: str) -> float:
+        forms = [word, *(word[:k] + "*" for k in STEMS if len(word) > k)]
+        if len(self) > 1_000_000:
+            self.clear()
+        self[word] = score = max(self.words.get(f, 0.0) for f in forms)
+        return score
+
+
 @dataclass
 class ToxicityModel:
     """Word scores, the cost of other words, the extreme-value parameters and the logistic curve."""
@@ -62,11 +80,14 @@ class ToxicityModel:
     slope: float = 1.0
     offset: float = 0.0
 
+    @cached_property
+    def scores(self) -> _Scores:
+        return _Scores(self.words)
+
     def passages(self, text: str | None) -> list[tuple[int, int, float]]:
         """Significant segments: first and last word, and the score beyond what chance gives in a text as long."""
         found = find_words((text or "").lower())
-        get = self.words.get
-        scored = [(i, s) for i, s in enumerate(map(get, found)) if s is not None]
+        scored = [(i, s) for i, s in enumerate(map(self.scores.__getitem__, found)) if s]
         chance = np.log(max(self.scale * len(found), 1.0))
         return [(a, b, e) for a, b, s in toxic_segments(scored, self.drift) if (e := self.rate * s - chance) > 0]
 
@@ -78,6 +99,12 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-(self.slope * evidence + self.offset)))
 
 
+def _stems(words: str, length: int) -> Column:
+    """The first ``length`` letters of all longer words, marked with a star."""
+    longer = F.filter(words, lambda x: F.length(x) > length)
+    return F.transform(longer, lambda x: F.concat(F.left(x, F.lit(length)), F.lit("*")))
+
+
 def _logistic(x: np.ndarray, n: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve through ``toxic`` of ``n`` at each ``x``, by Newton's method with a weak prior."""
     design, w = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
@@ -91,13 +118,14 @@ def _logistic(x: np.ndarray, n: np.ndarray, toxic: np.ndarray) -> tuple[float, f
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
-    sample_rows: int = 50_000, min_share: float = 2e-5, min_z: float = 4.0, prior: float = 1000.0,
+    sample_rows: int = 50_000, min_share: float = 0.02, min_z: float = 2.0, min_odds: float = 1.5, prior: float = 10.0,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1); rows with a null label are left out.
 
-    At most ``sample_rows`` labels are used, chosen by a hash of the id. A word counts when
-    it makes up at least ``min_share`` of the toxic text, which bounds the model to
-    ``1 / min_share`` words, and its log-odds are ``min_z`` standard deviations above zero.
+    At most ``sample_rows`` labels are used, chosen by a hash of the id. A word belongs to
+    the model when at least ``min_share`` of the toxic texts have it, so the model holds at
+    most ``1 / min_share`` times the words of a text, and when its log-odds reach ``min_odds``
+    and are ``min_z`` standard deviations above zero.
     Without toxic examples every document is rated by the base rate.
     """
     ship_modules(docs.sparkSession)
@@ -106,21 +134,26 @@ def fit_toxicity(
         .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows)
     )
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
+    # A word counts once per text and a text once, however often either is repeated.
+    texts = rows.groupBy(F.xxhash64("text").alias("h")).agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("label")).drop("h")
     counts = (
-        rows.select("toxic", F.explode(F.regexp_extract_all(F.lower("text"), F.lit("(?U)\\w+"), F.lit(0))).alias("word"))
-        .groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+        rows.join(F.broadcast(texts), "doc_id")
+        .select("label", F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("(?U)\\w+"), F.lit(0))).alias("w"))
+        .select("label", F.explode(F.array_distinct(F.concat("w", *(_stems("w", k) for k in STEMS)))).alias("word"))
+        .groupBy("word").agg(F.sum("label").alias("t"), F.count("*").alias("n"))
     )
-    total_t, total_n = (float(v or 0) for v in counts.agg(F.sum("t"), F.sum("n")).first())
-    frequent = counts.where(F.col("t") >= max(2.0, min_share * total_t)).toPandas()
+    total_t, total_n = (float(v or 0) for v in texts.agg(F.sum("label"), F.count("*")).first())
+    frequent = counts.where(F.col("t") >= max(3.0, min_share * total_t)).toPandas()
     t, n = frequent["t"].to_numpy(float), frequent["n"].to_numpy(float)
     a = prior * n / max(total_n, 1)
-    odds = lambda k, total: np.log((k + a) / (total + prior - k - a))
+    odds = lambda k, total: np.log((k + a) / np.maximum(total + prior - k - a, 0.5))
     delta = odds(t, total_t) - odds(n - t, total_n - total_t)
     z = delta / np.sqrt(1 / (t + a) + 1 / (n - t + a))
-    telling = z >= min_z
+    telling = (z >= min_z) & (delta >= min_odds)
     words = dict(zip(frequent["word"][telling], delta[telling].tolist(), strict=True))
     # In other text the expected score must be negative; the rate then solves sum(share * exp(rate * score)) = 1.
-    share = (n - t)[telling] / max(total_n - total_t, 1)
+    clean = counts.agg(F.sum(F.col("n") - F.col("t"))).first()[0] or 1
+    share = (n - t)[telling] / clean
     score = delta[telling]
     drift = 2 * float(share @ score) + 0.05
     low, high = 1e-6, 20.0
