@@ -78,7 +78,7 @@ class WordPieces:
         return out
 
     def _merge(self, words: list[bytes], length: np.ndarray, size: int) -> list[bytes]:
-        n, places = len(words), np.arange(size)
+        n, places, power = len(words), np.arange(size), size.bit_length() - 1
         inside = places < length[:, None]
         symbol = np.full((n, size + 1), -1, np.int64)  # the last column stands for "no neighbour"
         letters = np.frombuffer(b"".join(words), np.uint8)
@@ -107,15 +107,17 @@ class WordPieces:
                 (np.where(previous < size, previous, gone),
                  np.where(previous < size, self._leaf(symbol[row, previous], symbol[row, at], previous), NONE)),
             )
+            flat, base = tree.ravel(), row * (2 * size)
             for leaf, value in changes:
-                node = leaf + size
-                tree[row, node] = value
+                flat[base + leaf + size] = value
             for leaf, _ in changes:
                 node = (leaf + size) >> 1
-                while node[0]:
-                    tree[row, node] = np.minimum(tree[row, 2 * node], tree[row, 2 * node + 1])
-                    node = node >> 1
-            row = row[tree[row, 1] != NONE]
+                for _ in range(power - 1):
+                    below = base + 2 * node
+                    flat[base + node] = np.minimum(flat[below], flat[below + 1])
+                    node >>= 1
+            flat[base + 1] = np.minimum(flat[base + 2], flat[base + 3])
+            row = row[flat[base + 1] != NONE]
         left = symbol[:, :size] >= 0
         ids = symbol[:, :size][left].astype("<u4").tobytes()
         ends = np.concatenate(([0], 4 * np.cumsum(left.sum(axis=1)))).tolist()
@@ -127,26 +129,46 @@ class WordPieces:
         for c in chunks:
             if not c.isascii():
                 c = unicodedata.normalize("NFC", c).replace("Σ", "σ")
-            words.append(self.find(c.lower()))
+            c = c.lower()
+            if c.isalpha():
+                words.append([c])
+            elif c[-1:] in (".", ",") and c[:-1].isalpha():
+                words.append([c[:-1], c[-1]])
+            else:
+                words.append(self.find(c))
         distinct = list({w for found in words for w in found})
         ids = dict(zip(distinct, self.merge([w.encode() for w in distinct]), strict=True))
         self.known.update((c, b"".join([ids[w] for w in found])) for c, found in zip(chunks, words, strict=True))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text. Null gives none; special tokens' strings give their ids."""
-        parts = [self.split(text or "") for text in texts]
-        # Words never span a space or a line end, so what stands between them is encoded once.
-        chunks = [[p.replace("\n", " ").split(" ") for p in found[::2]] for found in parts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        known = self.known
-        self._learn(list({c for found in chunks for p in found for c in p if c not in known}))
+        known, get = self.known, self.known.get
+        new: set[str] = set()
+        found = []
+        for text in texts:
+            parts: list = self.split(text) if text and "<|" in text else [text or ""]
+            for k in range(0, len(parts), 2):
+                # Words never span a space or a line end, so what stands between them is encoded once.
+                chunks = parts[k].replace("\n", " ").split(" ")
+                ids = [*map(get, chunks)]
+                missing = [(i, chunks[i]) for i, x in enumerate(ids) if x is None]
+                new.update([c for _, c in missing])
+                parts[k] = ids, missing
+            found.append(parts)
+        self._learn(list(new))
         out = []
-        for found, between in zip(chunks, parts, strict=True):
-            ids = [b"".join([known[c] for c in found[0]])]
-            for p, token in zip(found[1:], between[1::2], strict=True):
-                ids += [self.special[token].to_bytes(4, "little"), *[known[c] for c in p]]
-            out.append(b"".join(ids))
+        for parts in found:
+            for k, part in enumerate(parts):
+                if k % 2:
+                    parts[k] = self.special[part].to_bytes(4, "little")
+                else:
+                    ids, missing = part
+                    for i, c in missing:
+                        ids[i] = known[c]
+                    parts[k] = b"".join(ids)
+            out.append(b"".join(parts))
         return out
 
     def decode(self, ids: bytes) -> str:
