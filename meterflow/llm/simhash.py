@@ -63,36 +63,31 @@ def fingerprints(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sh
     return docs.select(F.col(doc_id).alias("doc_id"), fp(F.col(text)).alias("fp"))
 
 
-def trie_pairs(a: np.ndarray, b: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of two sorted arrays of fingerprints that differ in at most ``max_bits`` bits.
+def trie_pairs(values: np.ndarray, nodes: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs below the given pairs of trie nodes that differ in at most ``max_bits`` bits.
 
-    A trie node is a range of a sorted array. Node pairs are advanced together, one bit
-    at a time; pairs of small nodes are compared outright.
+    A node is a range of ``values`` that is sorted within; ``nodes`` has a row for each pair:
+    start and end of one, start and end of the other, bits in which their paths differ.
+    All pairs are advanced together, one bit at a time; small ones are compared outright.
     """
     found: list[tuple[np.ndarray, np.ndarray]] = []
-    nodes = np.array([[0, len(a), 0, len(b), 0]], np.int64)
     for bit in range(BITS - 1, -2, -1):
         size = (nodes[:, 1] - nodes[:, 0]) * (nodes[:, 3] - nodes[:, 2])
         done = (size <= 16) | (bit < 0)
         small, nodes, size = nodes[done], nodes[~done], size[done]
-        if len(small):
-            pair = np.repeat(np.arange(len(small)), size)
-            k = np.arange(len(pair)) - np.repeat(np.cumsum(size) - size, size)
-            width = (small[:, 3] - small[:, 2])[pair]
-            i, j = small[pair, 0] + k // width, small[pair, 2] + k % width
-            near = np.bitwise_count(a[i] ^ b[j]) <= max_bits
-            found.append((i[near], j[near]))
+        pair = np.repeat(np.arange(len(small)), size)
+        k = np.arange(len(pair)) - np.repeat(np.cumsum(size) - size, size)
+        width = (small[:, 3] - small[:, 2])[pair]
+        i, j = small[pair, 0] + k // width, small[pair, 2] + k % width
+        near = np.bitwise_count(values[i] ^ values[j]) <= max_bits
+        found.append((i[near], j[near]))
         if not len(nodes):
             break
-        mask = np.uint64(1 << bit)
-        ones_a = np.concatenate(([0], np.cumsum((a & mask) != 0)))
-        ones_b = np.concatenate(([0], np.cumsum((b & mask) != 0)))
-        cut_a = nodes[:, 1] - (ones_a[nodes[:, 1]] - ones_a[nodes[:, 0]])
-        cut_b = nodes[:, 3] - (ones_b[nodes[:, 3]] - ones_b[nodes[:, 2]])
-        halves_a = ((nodes[:, 0], cut_a), (cut_a, nodes[:, 1]))
-        halves_b = ((nodes[:, 2], cut_b), (cut_b, nodes[:, 3]))
+        ones = np.concatenate(([0], np.cumsum((values & np.uint64(1 << bit)) != 0)))
+        cuts = [nodes[:, at + 1] - (ones[nodes[:, at + 1]] - ones[nodes[:, at]]) for at in (0, 2)]
+        halves = [((nodes[:, at], cut), (cut, nodes[:, at + 1])) for at, cut in zip((0, 2), cuts, strict=True)]
         nodes = np.concatenate([
-            np.stack([*halves_a[x], *halves_b[y], nodes[:, 4] + (x != y)], axis=1) for x in (0, 1) for y in (0, 1)
+            np.stack([*halves[0][x], *halves[1][y], nodes[:, 4] + (x != y)], axis=1) for x in (0, 1) for y in (0, 1)
         ])
         nodes = nodes[(nodes[:, 4] <= max_bits) & (nodes[:, 1] > nodes[:, 0]) & (nodes[:, 3] > nodes[:, 2])]
     return np.concatenate([i for i, _ in found]), np.concatenate([j for _, j in found])
@@ -133,19 +128,34 @@ def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
 
     ship_modules(distinct.sparkSession)
 
-    def join(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        _, _, p, q = key
-        values = np.sort(rows["fp"].to_numpy().view(np.uint64))
-        left, right = values, values
-        if p != q:
-            side = rows["piece"].to_numpy() == p
-            left, right = (np.sort(rows["fp"].to_numpy()[s].view(np.uint64)) for s in (side, ~side))
-        i, j = trie_pairs(left, right, max_bits)
-        root = forest(len(values), np.searchsorted(values, left[i]), np.searchsorted(values, right[j]))
-        linked = root != np.arange(len(values))
-        return pd.DataFrame({"a": values[linked].view(np.int64), "b": values[root[linked]].view(np.int64)})
-
-    return dealt.groupBy("block", "value", "p", "q").applyInPandas(join, "a long, b long")
+    def join(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = list(frames)
+        if not held:
+            return
+        rows = pd.concat(held, ignore_index=True)
+        rows["fp"] = rows["fp"].to_numpy().view(np.uint64)
+        rows = rows.sort_values(["block", "value", "p", "q", "piece", "fp"], ignore_index=True)
+        changes = (rows[["block", "value", "p", "q"]].diff() != 0).any(axis=1).to_numpy()
+        start = np.flatnonzero(changes)
+        end = np.append(start[1:], len(rows))
+        # Two pieces lie one after the other; a piece alone meets itself.
+        other = rows["piece"].to_numpy() == rows["q"].to_numpy()
+        middle = end - np.add.reduceat(other.astype(np.int64), start)
+        alone = rows["p"].to_numpy()[start] == rows["q"].to_numpy()[start]
+        nodes = np.stack([start, np.where(alone, end, middle), np.where(alone, start, middle), end, 0 * start], axis=1)
+        nodes = nodes[(nodes[:, 1] > nodes[:, 0]) & (nodes[:, 3] > nodes[:, 2])]
+        work = np.cumsum((nodes[:, 1] - nodes[:, 0]) * (nodes[:, 3] - nodes[:, 2])) // 4_000_000
+        values = rows["fp"].to_numpy()
+        for part in np.split(nodes, np.flatnonzero(np.diff(work)) + 1):
+            if not len(part):
+                continue
+            low, high = part[:, 0].min(), part[:, 3].max()
+            own = values[low:high]
+            root = forest(len(own), *trie_pairs(own, part - [low, low, low, low, 0], max_bits))
+            linked = root != np.arange(len(own))
+            yield pd.DataFrame({"a": own[linked].view(np.int64), "b": own[root[linked]].view(np.int64)})
+
+    return dealt.repartition("block", "value", "p", "q").mapInPandas(join, "a long, b long")
 
 
 def near_duplicates(
