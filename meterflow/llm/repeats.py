@@ -87,7 +87,8 @@ def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
                 at, grams = anchors(data, length)
                 if not len(at):
                     continue
-                around = [xxhash.xxh3_64_intdigest(data[max(0, a - reach):a + length]) for a in at.tolist()]
+                # The seed says how far the anchor is from where these bytes begin.
+                around = [xxhash.xxh3_64_intdigest(data[max(0, a - reach):a + length], min(a, reach)) for a in at.tolist()]
                 yield pd.DataFrame({
                     "gram": grams.view(np.int64), "around": np.array(around, np.uint64).view(np.int64),
                     "doc": pd.Series([doc] * len(at), dtype=object), "at": at + (code << 32),
