@@ -244,11 +244,12 @@ def monthly_peak_demand(valid: DataFrame, prepared_subs: DataFrame) -> DataFrame
     when no reading of the month carries a demand value.
     """
     submitted = prepared_subs.where(F.col("rfp_name").isNotNull()).select(*KEY).distinct()
-    months = expand_months(valid.join(submitted, KEY, "left_semi"))
-    return months.groupBy(UTILITY, "account", "month_end").agg(
+    # Months are reduced before the join, so an account with very many readings never fills one task.
+    months = expand_months(valid).groupBy(UTILITY, "account", "month_end").agg(
         F.max("demand_kw").alias("peak_kw"),
         F.count(F.lit(1)).alias("readings"),
     )
+    return months.join(submitted, KEY, "left_semi")
 
 
 def deal_load_factor(complete: DataFrame, peaks: DataFrame) -> DataFrame:

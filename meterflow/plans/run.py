@@ -273,7 +273,7 @@ class PullRun:
         (their report tables hold every row); this keeps each task's group
         bounded by the sheet limit.
         """
-        fits = manifest.where(F.greatest(*COUNT_COLUMNS) < MAX_SHEET_ROWS).select(*DEAL, "folder", "file_name")
+        fits = manifest.where(F.greatest(*COUNT_COLUMNS) < MAX_SHEET_ROWS).select(*DEAL, "folder", "report_id")
         tagged = None
         for order, (sheet, cols) in enumerate(SHEETS.items()):
             fields = [*cols, *SORT_KEYS.get(sheet, [])]
@@ -331,7 +331,7 @@ def _encode_deal(pdf: pd.DataFrame, root: str) -> pd.DataFrame:
     import json
 
     utility, rfp = pdf[UTILITY].iloc[0], pdf["rfp_name"].iloc[0]
-    folder, file_name = pdf["folder"].iloc[0], pdf["file_name"].iloc[0]
+    folder, report = pdf["folder"].iloc[0], pdf["report_id"].iloc[0]
     sheets = []
     for order, (sheet, cols) in enumerate(SHEETS.items()):
         records = [json.loads(p) for p in pdf.loc[pdf["sheet_no"] == order, "payload"]]
@@ -347,8 +347,8 @@ def _encode_deal(pdf: pd.DataFrame, root: str) -> pd.DataFrame:
             records.sort(key=lambda r: tuple(_sortable(r.get(k)) for k in key))
             rows = [[r.get(c) for c in cols] for r in records]
         sheets.append((sheet, cols, rows))
-    safe = quote(file_name, safe=" -()._,'&+=!~")
-    path = os.path.join(root, folder.strip("/"), safe)
+    # Deal names can be longer than a file name may be; the manifest pairs names with paths.
+    path = os.path.join(root, folder.strip("/"), f"{report}.xlsx")
     write_atomically(path, workbook_bytes(sheets))
     return pd.DataFrame({UTILITY: [utility], "rfp_name": [rfp], "workbook_path": [path]})
 

@@ -8,8 +8,10 @@ retried step rewrites its own output instead of duplicating it.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,23 +25,21 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a completed table is stored at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
+    """Whether a completed table is stored at ``path``: Spark writes the marker file after all others."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
 def append_new(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> DataFrame:
-    """Append the rows of ``df`` whose ``key`` is not stored at ``path`` yet; returns them.
+    """Append the rows of ``df`` whose ``key`` is not stored at ``path`` yet; returns them. Nulls in a key are equal.
 
     The returned frame is planned against the table as listed before the
     write, so evaluating it later still yields exactly the appended rows.
     """
     spark = df.sparkSession
-    stored = read_or_empty(spark, path, df.schema).select(*key)
-    new = df.dropDuplicates(key).join(stored, key, "left_anti")
+    stored = read_or_empty(spark, path, df.schema).select(*[F.col(k).alias(f"_stored_{k}") for k in key])
+    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"_stored_{k}")) for k in key])
+    new = df.dropDuplicates(key).join(stored, same, "left_anti")
     writer = new.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -67,8 +67,3 @@ def write_once(df: DataFrame, path: str) -> DataFrame:
     if not exists(spark, path):
         df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
-
-
-def with_run_columns(df: DataFrame, run_id: str) -> DataFrame:
-    """Adds the run id and the time the rows were recorded."""
-    return df.withColumn("run_id", F.lit(run_id)).withColumn("recorded_at", F.current_timestamp())
