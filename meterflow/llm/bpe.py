@@ -24,7 +24,7 @@ from meterflow.llm.common import ship_modules
 
 NONE = np.iinfo(np.int64).max
 # Words kept in a worker's memory at most; reaching it starts the memory anew and costs only time.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -71,7 +71,7 @@ class WordPieces:
         classes = np.ceil(np.log2(np.maximum(lengths, 2))).astype(int)
         for power in np.unique(classes):
             size, members = 1 << int(power), np.flatnonzero(classes == power)
-            for at in range(0, len(members), step := max(1, (1 << 21) // size)):
+            for at in range(0, len(members), step := max(1, (1 << 18) // size)):
                 chosen = members[at:at + step]
                 for k, ids in zip(chosen.tolist(), self._merge([words[i] for i in chosen], lengths[chosen], size), strict=True):
                     out[k] = ids
@@ -188,7 +188,7 @@ def pieces_of(name: str) -> WordPieces:
     return _loaded[name]
 
 
-def batches(texts: pd.Series, characters: int = 4_000_000) -> Iterator[list[str | None]]:
+def batches(texts: pd.Series, characters: int = 1_000_000) -> Iterator[list[str | None]]:
     """The texts in lists of about so many characters; a longer text is alone."""
     batch, size = [], 0
     for t in texts:
