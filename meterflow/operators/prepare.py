@@ -216,7 +216,7 @@ def dedupe_usage(usage: DataFrame, order: DataFrame, payload: list[str] | None =
 
     Readings are equal when account, dates and quantity text are equal (nulls
     equal). One aggregation with map-side combine; the minimum of an ordered
-    struct picks the first copy without sorting whole groups.
+    struct picks the first copy, so a group never has to fit into memory.
     """
     payload = payload or []
     keyed = with_file_order(usage.withColumn("qty", usage_qty(usage)), order)
@@ -232,6 +232,22 @@ def dedupe_usage(usage: DataFrame, order: DataFrame, payload: list[str] | None =
     )
 
 
+def rows_of_accounts(usage: DataFrame, profiles: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Raw feed rows whose padded account is among ``accounts``.
+
+    Copies of a reading share their account text, so filtering before
+    ``dedupe_usage`` keeps the same readings and spares the rest the shuffle.
+    """
+    wanted = accounts.where(F.col("account").isNotNull()).select(UTILITY, F.col("account").alias("_account")).distinct()
+    padded = normalize_account(F.col("account_raw"), F.col("width"))
+    return (
+        usage.join(profile_columns(profiles, "width"), UTILITY, "left")
+        .withColumn("_account", padded)
+        .join(wanted, [UTILITY, "_account"], "left_semi")
+        .select(*usage.columns)
+    )
+
+
 def type_readings(readings: DataFrame, profiles: DataFrame) -> DataFrame:
     """Pad accounts, parse period dates and default the LDC code of raw readings.
 

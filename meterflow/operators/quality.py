@@ -136,15 +136,15 @@ def coverage_gaps(valid: DataFrame) -> DataFrame:
     """Runs of uncovered days between the first and last covered day of each meter.
 
     A window per meter carries the latest end date seen so far; a period that
-    starts more than a day after it opens a gap. One pass over the readings:
-    windows are bounded by one meter's readings, never by a whole account or
-    utility.
+    starts more than a day after it opens a gap. Only the longest period from
+    each start date matters, so the readings are reduced to those before the
+    shuffle and a window holds at most one row per calendar day.
     """
     meter = [UTILITY, "account", "meter_no"]
-    periods = metered_periods(valid)
+    periods = metered_periods(valid).groupBy(*meter, "from_date").agg(F.max("end_date").alias("end_date"))
     w = (
         Window.partitionBy(*meter)
-        .orderBy("from_date", "end_date", "file_id", "row_no")
+        .orderBy("from_date")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     covered_to = F.max("end_date").over(w)

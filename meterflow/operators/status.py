@@ -67,15 +67,21 @@ def missing_account_count(rfps: DataFrame, status: DataFrame) -> DataFrame:
     )
 
 
-def report_decisions(missing: DataFrame, joined: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
-    """Per deal: ``not_back`` without joined readings, ``exists`` when already issued, else ``write``.
+def deals_with_usage(prepared_subs: DataFrame, status: DataFrame) -> DataFrame:
+    """Deals that list at least one account with usage, whichever deal its status is shown under."""
+    back = status.where(F.col("status") == BACK).select(*KEY)
+    return prepared_subs.where(F.col("rfp_name").isNotNull()).join(back, KEY, "left_semi").select(UTILITY, "rfp_name").distinct()
+
+
+def report_decisions(missing: DataFrame, with_usage: DataFrame, ledger: DataFrame, as_of) -> DataFrame:
+    """Per deal: ``not_back`` unless it is in ``with_usage``, ``exists`` when already issued, else ``write``.
 
     Issued means a ledger row of the same quarter and deal whose missing count
     is 0 (the complete report) or equals the current count.
     """
     quarter = quarter_label(F.lit(as_of).cast("date"))
     with_q = missing.withColumn("quarter", quarter)
-    has_usage = joined.select(UTILITY, "rfp_name").distinct().withColumn("_has_usage", F.lit(True))
+    has_usage = with_usage.select(UTILITY, "rfp_name").withColumn("_has_usage", F.lit(True))
     issued = (
         ledger.select(UTILITY, "quarter", "rfp_name", F.col("missing").alias("_issued_missing"))
         .join(with_q.select(UTILITY, "quarter", "rfp_name", "missing"), [UTILITY, "quarter", "rfp_name"])
@@ -129,7 +135,7 @@ def shared_accounts(prepared_subs: DataFrame) -> DataFrame:
 
 
 def rfp_status_summary(
-    decisions: DataFrame, status: DataFrame, joined: DataFrame, complete: DataFrame
+    decisions: DataFrame, status: DataFrame, readings: DataFrame, complete: DataFrame
 ) -> DataFrame:
     """One line per deal: accounts, back, not back, readings, complete months, missing, decision."""
     deal = [UTILITY, "rfp_name"]
@@ -138,9 +144,8 @@ def rfp_status_summary(
         F.count_if(F.col("status") == BACK).alias("back"),
         F.count_if(F.col("status") == NOT_BACK).alias("not_back"),
     )
-    rd = joined.groupBy(*deal).agg(F.count(F.lit(1)).alias("readings"))
     cm = complete.groupBy(*deal).agg(F.count(F.lit(1)).alias("complete_months"))
-    out = decisions.join(st, deal, "left").join(rd, deal, "left").join(cm, deal, "left")
+    out = decisions.join(st, deal, "left").join(readings, deal, "left").join(cm, deal, "left")
     zero = F.lit(0).cast("bigint")
     return out.select(
         UTILITY,

@@ -69,21 +69,40 @@ def usage_for_submissions(
     )
 
 
-def deal_slices(joined: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Month slices of joined readings with a valid period (one per reading, deal row and month)."""
-    return prorate_usage(valid_periods(joined, profiles))
-
-
 def _sum_or_zero(c: Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0.0))
 
 
-def monthly_usage(slices: DataFrame) -> DataFrame:
-    """Per (utility, account, month_end): first deal, covered days and usage (null as 0)."""
-    return slices.groupBy(UTILITY, "account", "month_end").agg(
-        F.min("rfp_name").alias("rfp_name"),
-        F.sum("attr_days").cast("bigint").alias("attr_days_sum"),
-        _sum_or_zero(F.col("prorated_use")).alias("prorated_use"),
+def _deal_rows(prepared_subs: DataFrame) -> DataFrame:
+    """Submission rows that attach an account to a deal."""
+    return prepared_subs.where(F.col("rfp_name").isNotNull() & F.col("account").isNotNull())
+
+
+def deal_monthly_usage(readings: DataFrame, prepared_subs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per (utility, account, month_end): first deal, covered days and usage (null as 0).
+
+    A reading counts once per submission row of its account, so the monthly sums
+    of an account are taken first (combined per task) and then multiplied by its rows.
+    """
+    deals = _deal_rows(prepared_subs).groupBy(*KEY).agg(F.count(F.lit(1)).alias("_rows"), F.min("rfp_name").alias("rfp_name"))
+    months = prorate_usage(valid_periods(readings, profiles)).groupBy(*KEY, "month_end").agg(
+        F.sum("attr_days").alias("_days"), _sum_or_zero(F.col("prorated_use")).alias("_use")
+    )
+    return months.join(deals, KEY).select(
+        *KEY,
+        "month_end",
+        "rfp_name",
+        (F.col("_days") * F.col("_rows")).cast("bigint").alias("attr_days_sum"),
+        (F.col("_use") * F.col("_rows")).alias("prorated_use"),
+    )
+
+
+def readings_per_deal(readings: DataFrame, prepared_subs: DataFrame) -> DataFrame:
+    """Per deal: its readings, each counted once per submission row of its account."""
+    per_account = readings.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_readings"))
+    rows = _deal_rows(prepared_subs).groupBy(*KEY, "rfp_name").agg(F.count(F.lit(1)).alias("_rows"))
+    return rows.join(per_account, KEY).groupBy(UTILITY, "rfp_name").agg(
+        F.sum(F.col("_readings") * F.col("_rows")).alias("readings")
     )
 
 

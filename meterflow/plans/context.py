@@ -138,6 +138,13 @@ class RunContext:
         first = prep.dedupe_usage(self.usage_rows, self.usage_order, payload=self.reading_payload)
         return prep.type_readings(first, self.profiles)
 
+    @cached_property
+    def deal_readings(self) -> DataFrame:
+        """Distinct typed readings of the accounts submitted under a deal within the lookback."""
+        deals = self.prepared_subs.where(F.col("rfp_name").isNotNull())
+        rows = prep.rows_of_accounts(self.usage_rows, self.profiles, deals)
+        return prep.type_readings(prep.dedupe_usage(rows, self.usage_order, payload=self.reading_payload), self.profiles)
+
     @property
     def reading_payload(self) -> list[str]:
         """Columns kept from the first copy of a reading: all report columns in a pull run."""
@@ -166,30 +173,26 @@ class RunContext:
     @cached_property
     def joined(self) -> DataFrame:
         """Readings attached to submission rows (usage_for_submissions)."""
-        return sm.usage_for_submissions(self.readings, self.prepared_subs, self.account_counts)
+        return sm.usage_for_submissions(self.deal_readings, self.prepared_subs, self.account_counts)
 
-    def share_joined(self) -> None:
-        """Store the readings joined to deals once when several outputs of a job read them.
+    def share_readings(self) -> None:
+        """Store submissions and the readings of their accounts once when several outputs of a job read them.
 
-        The de-duplication and the join then run once; each branch (monthly
-        sums, complete months, decisions, counts) reads the checkpointed rows
-        instead of deriving them again from the feed. Call before any branch
-        is built.
+        Each branch (monthly sums, status, decisions, counts) then reads the
+        checkpointed rows instead of deriving them again from the sheet and
+        the feed. Call before any branch is built.
         """
-        self.joined = self.joined.checkpoint()
+        self.prepared_subs = self.prepared_subs.checkpoint()
+        self.deal_readings = self.deal_readings.checkpoint()
 
     @cached_property
     def account_counts(self) -> DataFrame:
         """Raw feed rows per padded account: finds accounts too large for one join task."""
         return sm.raw_account_counts(self.usage_rows, self.profiles)
 
-    @cached_property
-    def slices(self) -> DataFrame:
-        return sm.deal_slices(self.joined, self.profiles)
-
     @cached_property
     def monthly(self) -> DataFrame:
-        return sm.monthly_usage(self.slices)
+        return sm.deal_monthly_usage(self.deal_readings, self.prepared_subs, self.profiles)
 
     @cached_property
     def complete(self) -> DataFrame:
@@ -223,7 +226,8 @@ class RunContext:
         return ledger
 
     def decisions(self, issued: DataFrame | None = None) -> DataFrame:
-        return st.report_decisions(self.missing, self.joined, self.ledger_keys(issued), self.as_of)
+        with_usage = st.deals_with_usage(self.prepared_subs, self.status)
+        return st.report_decisions(self.missing, with_usage, self.ledger_keys(issued), self.as_of)
 
     def named_decisions(self, issued: DataFrame | None = None) -> DataFrame:
         return st.report_name(self.decisions(issued), self.profiles)

@@ -8,18 +8,22 @@ reads whole tables and lets Catalyst prune columns and push filters.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions import dates as fd
 from meterflow.functions import text as ft
+from meterflow.operators import followup
 from meterflow.operators import prepare as prep
 from meterflow.operators import quality as qa
+from meterflow.operators import sheets
 from meterflow.operators import status as st
 from meterflow.operators import summaries as sm
-from meterflow.operators.ordering import number_rows
 from meterflow.operators.proration import expand_months as _expand
 from meterflow.operators.proration import prorate_usage as _prorate
+from meterflow.operators.proration import valid_periods as _valid
 from meterflow.plans.context import DEFAULT_LOOKBACK_DAYS, RunContext
 from meterflow.sources import discovery as disc
 from meterflow.sources.tables import Inputs
@@ -290,7 +294,7 @@ def usage_summaries(spark: SparkSession, root: str, lookback_days: int = LB) ->
     rows carry ``month_end``. ``value`` is the use of the cell.
     """
     ctx = _ctx(spark, root, lookback_days)
-    ctx.share_joined()
+    ctx.share_readings()
     cal = ctx.profile.select(
         F.lit("cal_summary").alias("sheet"), U, "account", "rfp_name", "month_no", F.col("use").alias("value")
     )
@@ -406,28 +410,21 @@ def rfp_slice(
 def report_row_order(spark: SparkSession, root: str, lookback_days: int = LB) -> DataFrame:
     """Row position of every row in each sheet of each deal report.
 
-    Acct_Data keeps sheet order (first submission row); cal_summary and
-    tab_summary sort by account; ts_data by account and month.
+    Acct_Data keeps sheet order (first submission row), 867 Data the order of
+    the feed files; cal_summary and tab_summary sort by account, ts_data by
+    account and month.
     """
     ctx = _ctx(spark, root, lookback_days)
-    ctx.share_joined()
-    deal = [U, "rfp_name"]
-    first_row = ctx.prepared_subs.groupBy(U, "account").agg(F.min("row_no").alias("sheet_row"))
-    acct = ctx.status.join(first_row, [U, "account"]).select(
-        *deal, F.lit("Acct_Data").alias("sheet"), "account", F.lit(None).cast("date").alias("month_end"),
-        F.col("sheet_row").alias("_k1"), F.lit(None).cast("date").alias("_k2"),
-    )
-    cal = ctx.pivot.select(*deal, F.lit("cal_summary").alias("sheet"), "account",
-                           F.lit(None).cast("date").alias("month_end"), F.lit(None).cast("bigint").alias("_k1"),
-                           F.lit(None).cast("date").alias("_k2"))
-    tab = ctx.monthly.select(*deal, "account").distinct().select(
-        *deal, F.lit("tab_summary").alias("sheet"), "account", F.lit(None).cast("date").alias("month_end"),
-        F.lit(None).cast("bigint").alias("_k1"), F.lit(None).cast("date").alias("_k2"),
-    )
-    ts = ctx.complete.select(*deal, F.lit("ts_data").alias("sheet"), "account", "month_end",
-                             F.lit(None).cast("bigint").alias("_k1"), F.col("month_end").alias("_k2"))
-    rows = acct.unionByName(cal).unionByName(tab).unionByName(ts)
-    return number_rows(rows, [*deal, "sheet"], ["_k1", "account", "_k2"], "row_order").drop("_k1", "_k2")
+    ctx.share_readings()
+    sheet_row = ctx.prepared_subs.groupBy(U, "account").agg(F.min("row_no").alias("sheet_row"))
+    rows = sheets.numbered_sheet_rows({
+        "Acct_Data": ctx.status.join(sheet_row, [U, "account"]),
+        "867 Data": sheets.in_file_order(ctx.joined, ctx.usage_order),
+        "cal_summary": ctx.pivot,
+        "tab_summary": ctx.monthly.select(U, "rfp_name", "account").distinct(),
+        "ts_data": ctx.complete,
+    })
+    return rows.select(U, "rfp_name", "sheet", "account", "month_end", "row_order")
 
 
 def shared_accounts(spark: SparkSession, root: str, lookback_days: int = LB) -> DataFrame:
@@ -438,8 +435,9 @@ def shared_accounts(spark: SparkSession, root: str, lookback_days: int = LB) ->
 def rfp_status_summary(spark: SparkSession, root: str, lookback_days: int = LB, as_of=None) -> DataFrame:
     """One line per deal: accounts, back, readings, complete months, missing and decision."""
     ctx = _ctx(spark, root, lookback_days, as_of)
-    ctx.share_joined()
-    return st.rfp_status_summary(ctx.decisions(), ctx.status, ctx.joined, ctx.complete)
+    ctx.share_readings()
+    readings = sm.readings_per_deal(ctx.deal_readings, ctx.prepared_subs)
+    return st.rfp_status_summary(ctx.decisions(), ctx.status, readings, ctx.complete)
 
 
 def latest_file(spark: SparkSession, root: str) -> DataFrame:
@@ -577,3 +575,48 @@ def deal_load_factor(spark: SparkSession, root: str, lookback_days: int = LB) ->
     """Per deal and complete month: energy over summed account peak demand times the month's hours."""
     ctx = _ctx(spark, root, lookback_days, reading_columns=["demand_kw"])
     return sm.deal_load_factor(ctx.complete, sm.monthly_peak_demand(ctx.valid, ctx.prepared_subs))
+
+
+# --- follow-up --------------------------------------------------------------------------------
+
+
+def usage_year_over_year(spark: SparkSession, root: str, lookback_days: int = LB) -> DataFrame:
+    """Complete months beside the same month a year earlier, to flag accounts whose load changed."""
+    ctx = _ctx(spark, root, lookback_days)
+    ctx.share_readings()
+    return followup.usage_year_over_year(ctx.complete)
+
+
+def stale_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Deals whose newest issued report is outdated by usage that arrived later."""
+    ctx = _ctx(spark, root)
+    inp = ctx.inputs
+    return followup.stale_reports(inp.ledger, ctx.cleaned_subs, inp.usage, inp.files, inp.profiles)
+
+
+def request_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """How long each utility takes from a submission to its first answer and first usage."""
+    ctx = _ctx(spark, root)
+    inp = ctx.inputs
+    return followup.request_turnaround(ctx.cleaned_subs, inp.usage, inp.responses, inp.files, inp.profiles)
+
+
+def mistyped_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Submitted accounts without usage beside numbers with usage that are one typing slip away."""
+    ctx = _ctx(spark, root)
+    return followup.mistyped_accounts(ctx.cleaned_subs, ctx.inputs.usage, ctx.inputs.profiles)
+
+
+def forecast_usage(
+    spark: SparkSession, root: str, lookback_days: int = LB, cutoff: dt.date | None = None
+) -> DataFrame:
+    """Expected monthly usage per submitted account for the year after ``cutoff``, with actuals where known.
+
+    Without a cutoff, the month-end a year before the latest complete month, so that forecasts can be checked.
+    """
+    ctx = _ctx(spark, root, lookback_days)
+    ctx.share_readings()
+    if cutoff is None:
+        cutoff = ctx.complete.agg(F.last_day(F.add_months(F.max("month_end"), -12))).first()[0]
+    known = _valid(ctx.deal_readings, ctx.profiles).where(F.col("end_date") <= F.lit(cutoff).cast("date"))
+    return followup.forecast_usage(known, ctx.complete, cutoff)

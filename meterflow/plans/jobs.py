@@ -8,6 +8,8 @@ overwrite, so running a job twice on the same inputs adds nothing.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,14 @@ def load_submissions(spark: SparkSession, root: str, out_dir: str | None = None)
     return spark.read.schema(cleaned.schema).parquet(f"{out}/submissions").select(*cleaned.columns)
 
 
+def quarantine_bad_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Record route-matching files that cannot be read as their feed in the error table; returns them."""
+    out = _out(spark, out_dir, "quarantine_bad_files")
+    bad = core.quarantine_bad_files(spark, root)
+    store.append_new(bad, f"{out}/quarantine", [U, "feed", "file_id"])
+    return bad
+
+
 # --- curated readings -------------------------------------------------------------------------
 
 CURATED_KEY = [U, *prep.READING_KEY]
@@ -96,13 +106,40 @@ def _run(spark, root, state_dir, name, lookback_days, as_of, utilities=None) ->
     return PullRun(spark, root, _out(spark, state_dir, name), lookback_days, as_of, utilities=utilities)
 
 
+def run_isolated(run: PullRun) -> DataFrame:
+    """Run all menu utilities together; if that fails, each on its own, so that one cannot stop the others.
+
+    Utilities that fail on their own too are recorded in the ``errors`` table of the
+    state folder and left out of the result. If all fail, the first error is raised.
+    """
+    try:
+        run.run()
+        return pull_decisions(run)
+    except Exception as error:
+        first = error
+    menu = run.ctx.inputs.profiles.where(F.col("in_menu")).select(U).distinct().orderBy(U).collect()
+    plans, failed = [], []
+    for row in menu:
+        try:
+            alone = PullRun(run.spark, run.ctx.inputs.root, run.state, run.ctx.lookback_days, run.ctx.as_of, [row[U]])
+            alone.run()
+            plans.append(pull_decisions(alone))
+        except Exception as error:
+            failed.append((row[U], run.run_id, str(error)))
+    if failed:
+        errors = run.spark.createDataFrame(failed, "utility string, run_id string, reason string")
+        errors.withColumn("failed_at", F.current_timestamp()).write.mode("append").parquet(run.path("errors"))
+    if not plans:
+        raise first
+    run.finish()
+    return reduce(DataFrame.unionByName, plans)
+
+
 def pull_all_utilities(
     spark: SparkSession, root: str, lookback_days: int = LB, as_of=None, state_dir: str | None = None
 ) -> DataFrame:
     """The whole run for every menu utility; returns each deal's decision and report name."""
-    run = _run(spark, root, state_dir, "pull_all_utilities", lookback_days, as_of)
-    run.run()
-    return pull_decisions(run)
+    return run_isolated(_run(spark, root, state_dir, "pull_all_utilities", lookback_days, as_of))
 
 
 def default_utility(spark: SparkSession, root: str) -> str:
@@ -152,10 +189,9 @@ def notification_outbox(
 
 
 def ledger_after_run(run: PullRun) -> DataFrame:
-    """The ledger after a run: input ledger plus merged issues, one row per key."""
+    """The ledger after a run: the given one plus the issues of all runs, one row per key."""
     given = run.ctx.inputs.ledger.select(*LEDGER_KEY).withColumn("_now", F.lit(False))
-    issued = store.read_or_empty(run.spark, run.path("ledger"), run.issued().schema)
-    added = issued.where(F.col("run_id") == run.run_id).select(*LEDGER_KEY).withColumn("_now", F.lit(True))
+    added = run.issued().select(*LEDGER_KEY, (F.col("run_id") == run.run_id).alias("_now"))
     return (
         given.unionByName(added)
         .groupBy(*LEDGER_KEY)

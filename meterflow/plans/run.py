@@ -12,14 +12,15 @@ A run is a sequence of idempotent stages over one state folder:
    rfp_name, missing), with their write time.
 5. ``outbox`` - one message per issued report, merged on the same key.
 
-Stopping between or inside stages and starting again with the same run id
-issues every due report exactly once; a complete rerun issues nothing.
+Stopping between or inside stages and starting again finishes the same run and
+issues every due report exactly once. A run that finished is never reopened: the
+next one decides afresh, and the ledger keeps it from issuing a report twice.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
+import json
 from urllib.parse import quote, unquote, urlparse
 
 import pandas as pd
@@ -29,13 +30,13 @@ from pyspark.sql import types as T
 
 from meterflow.operators import status as st
 from meterflow.operators.prepare import UTILITY
+from meterflow.operators.sheets import in_file_order, numbered_sheet_rows
 from meterflow.operators.skew import key_counts
 from meterflow.plans.context import DEFAULT_LOOKBACK_DAYS, RunContext
 from meterflow.session import ship_package
-from meterflow.sources import discovery as disc
 from meterflow.sources import store
 from meterflow.sources.tables import USAGE_PASS_THROUGH
-from meterflow.sources.workbook import MAX_SHEET_ROWS, workbook_bytes, write_atomically
+from meterflow.sources.workbook import workbook_bytes, write_atomically
 
 STAGES = ("quarantine", "plan", "reports", "ledger", "outbox")
 DEAL = [UTILITY, "rfp_name"]
@@ -63,13 +64,8 @@ SHEETS = {
     "tab_summary": ["rfp_name", "account"],
     "ts_data": ["rfp_name", "account", "month_end", "attr_days_sum", "month_days", "prorated_use"],
 }
-# Keys that order each sheet's rows: status in sheet order, the rest by account and month.
-SORT_KEYS = {
-    "Acct_Data": ["sheet_row", "account"],
-    "867 Data": ["account", "from_date", "to_date"],
-    "cal_summary": ["account"],
-    "ts_data": ["account", "month_end"],
-}
+# Rows of a sheet that one workbook file takes; larger deals are continued in further files.
+PART_ROWS = 100_000
 COUNT_COLUMNS = ["acct_rows", "usage_rows", "cal_rows", "tab_rows", "ts_rows"]
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -81,7 +77,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("file_name", T.StringType()),
         T.StructField("report_id", T.LongType()),
         *[T.StructField(c, T.LongType()) for c in COUNT_COLUMNS],
-        T.StructField("workbook_path", T.StringType()),
+        T.StructField("workbook_paths", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -89,8 +85,7 @@ MANIFEST_SCHEMA = T.StructType(
 def local_path(uri: str) -> str | None:
     """The file-system path of ``uri`` (plain path or ``file:`` URI); None for other schemes.
 
-    Workbooks are written with file I/O from executors, so they need a folder
-    every executor mounts; report tables go through Spark and work anywhere.
+    Workbooks go to other schemes through their URI.
     """
     parsed = urlparse(uri)
     if parsed.scheme == "":
@@ -103,8 +98,7 @@ def local_path(uri: str) -> str | None:
 def report_id():
     """Stable id of one issued report: a hash of utility, quarter, deal and missing count.
 
-    Used as the partition key of report tables, so deal names of any text
-    never become folder names.
+    Names the workbook files, so deal names of any text never become file names.
     """
     return F.xxhash64(F.col(UTILITY), F.col("quarter"), F.col("rfp_name"), F.col("missing"))
 
@@ -134,7 +128,7 @@ class PullRun:
         as_of: dt.date | str | None = None,
         utilities: list[str] | None = None,
         run_id: str | None = None,
-        workbooks: bool = True,
+        part_rows: int = PART_ROWS,
     ):
         self.spark = spark
         self.state = state_dir.rstrip("/")
@@ -148,10 +142,22 @@ class PullRun:
             windowed=True,
         )
         scope = "all" if utilities is None else "+".join(sorted(utilities))
-        self.run_id = run_id or f"{self.ctx.as_of.isoformat()}_L{lookback_days}_{scope}"
-        self.workbooks = workbooks
+        self.run_id = run_id or self.open_run(f"{self.ctx.as_of.isoformat()}_L{lookback_days}_{scope}")
+        self.part_rows = part_rows
         self._frozen = False
 
+    def open_run(self, name: str) -> str:
+        """The id of the run called ``name`` that has not finished yet, or a new one."""
+        number = 1
+        while store.exists(self.spark, self.run_path(f"{name}_{number}", "finished")):
+            number += 1
+        return f"{name}_{number}"
+
+    def finish(self) -> None:
+        """Mark the run finished, so that the next one decides afresh."""
+        done = self.spark.range(1).select(F.lit(self.run_id).alias("run_id"), F.current_timestamp().alias("finished_at"))
+        done.write.mode("overwrite").parquet(self.run_path(self.run_id, "finished"))
+
     def freeze_inputs(self) -> None:
         """Write the run's shared intermediate tables once and read them back.
 
@@ -164,11 +170,11 @@ class PullRun:
         if self._frozen:
             return
         ctx = self.ctx
-        base = self.path("runs", quote(self.run_id, safe=""))
-        ctx.readings = store.write_once(ctx.readings, f"{base}/readings")
-        # Exact readings per account from the stored table: a two-column read, no second pass over the feed.
-        ctx.account_counts = key_counts(ctx.readings, [UTILITY, "account"])
+        base = self.run_path(self.run_id)
         ctx.prepared_subs = store.write_once(ctx.prepared_subs, f"{base}/submissions")
+        ctx.deal_readings = store.write_once(ctx.deal_readings, f"{base}/readings")
+        # Exact readings per account from the stored table: a two-column read, no second pass over the feed.
+        ctx.account_counts = key_counts(ctx.deal_readings, [UTILITY, "account"])
         ctx.status = store.write_once(ctx.status, f"{base}/status")
         ctx.first_responses = store.write_once(ctx.first_responses, f"{base}/first_responses")
         ctx.monthly = store.write_once(ctx.monthly, f"{base}/monthly")
@@ -179,9 +185,12 @@ class PullRun:
     def path(self, *parts: str) -> str:
         return "/".join([self.state, *parts])
 
+    def run_path(self, run_id: str, *parts: str) -> str:
+        return self.path("runs", quote(run_id, safe=""), *parts)
+
     @property
     def plan_path(self) -> str:
-        return self.path("runs", quote(self.run_id, safe=""), "plan")
+        return self.run_path(self.run_id, "plan")
 
     # --- stages ----------------------------------------------------------------------------
 
@@ -223,7 +232,7 @@ class PullRun:
         sheet_row = ctx.prepared_subs.groupBy(UTILITY, "account").agg(F.min("row_no").alias("sheet_row"))
         return {
             "Acct_Data": ctx.acct_data.join(sheet_row, [UTILITY, "account"], "left").join(keys, DEAL),
-            "867 Data": ctx.joined.join(keys, DEAL),
+            "867 Data": in_file_order(ctx.joined, ctx.usage_order).join(keys, DEAL),
             "cal_summary": ctx.pivot.join(keys, DEAL),
             "tab_summary": ctx.monthly.select(*DEAL, "account", "month_end", "prorated_use").join(keys, DEAL),
             "ts_data": ctx.complete.join(keys, DEAL),
@@ -257,44 +266,40 @@ class PullRun:
             *LEDGER_KEY, "folder", "file_name", "report_id",
             *[F.coalesce(c, zero).alias(c) for c in COUNT_COLUMNS],
         )
-        if self.workbooks and local_path(self.state) is not None:
-            written = self.write_workbooks(stored, manifest)
-            manifest = manifest.join(written, DEAL, "left")
-        else:
-            manifest = manifest.withColumn("workbook_path", F.lit(None).cast("string"))
+        manifest = manifest.join(self.write_workbooks(stored, manifest), DEAL, "left")
         store.overwrite_partitions(manifest.select(*MANIFEST_SCHEMA.fieldNames()), self.path("reports", "manifest"),
                                    [UTILITY, "report_id"])
         return self.stored("manifest", MANIFEST_SCHEMA).join(deals.select(*LEDGER_KEY), LEDGER_KEY, "left_semi")
 
     def write_workbooks(self, stored: dict[str, DataFrame], manifest: DataFrame) -> DataFrame:
-        """One .xlsx per deal, encoded by a grouped Arrow task per deal.
+        """Write every deal's workbook files; returns the paths per deal.
 
-        Deals whose largest sheet exceeds Excel's row limit get no workbook
-        (their report tables hold every row); this keeps each task's group
-        bounded by the sheet limit.
+        Each file holds the five sheets, with at most ``part_rows`` rows of each. Rows
+        are numbered over range partitions and encoded per file, so the largest
+        deal is spread over many tasks like any other rows.
         """
-        fits = manifest.where(F.greatest(*COUNT_COLUMNS) < MAX_SHEET_ROWS).select(*DEAL, "folder", "report_id")
-        tagged = None
-        for order, (sheet, cols) in enumerate(SHEETS.items()):
-            fields = [*cols, *SORT_KEYS.get(sheet, [])]
-            if sheet == "tab_summary":
-                fields = ["account", "rfp_name", "month_end", "prorated_use"]
-            payload = F.to_json(F.struct(*[
-                F.col(c).cast("string").alias(c) if c in ("from_date", "to_date", "month_end") else F.col(c)
-                for c in dict.fromkeys(fields)
-            ]))
-            part = stored[sheet].select(*DEAL, F.lit(order).alias("sheet_no"), payload.alias("payload"))
-            tagged = part if tagged is None else tagged.unionByName(part)
-        tagged = tagged.join(fits, DEAL)
-        root = local_path(self.path("workbooks"))
-        schema = "utility string, rfp_name string, workbook_path string"
+        tab = stored["tab_summary"].withColumn("month_end", F.col("month_end").cast("string"))
+        months = tab.groupBy(*DEAL).agg(F.array_sort(F.collect_set("month_end")).alias("months"))
+        use = F.map_from_entries(F.collect_list(F.struct("month_end", "prorated_use"))).alias("use")
+        sheets = stored | {"tab_summary": tab.groupBy(*DEAL, "account").agg(use)}
+        rows = numbered_sheet_rows({
+            sheet: df.withColumn("payload", F.to_json(F.struct(*SHEETS[sheet], *(["use"] if sheet == "tab_summary" else []))))
+            for sheet, df in sheets.items()
+        })
+        part = F.floor((F.col("row_order") - 1) / self.part_rows).cast("int")
+        tagged = (
+            rows.select(*DEAL, "sheet", "row_order", part.alias("part"), "payload")
+            .join(manifest.select(*DEAL, "folder", "report_id"), DEAL)
+            .join(months, DEAL, "left")
+        )
+        root = local_path(self.path("workbooks")) or self.path("workbooks")
 
         def encode(pdf: pd.DataFrame) -> pd.DataFrame:
-            return _encode_deal(pdf, root)
+            return _encode_part(pdf, root)
 
         ship_package()
-
-        return tagged.groupBy(*DEAL).applyInPandas(encode, schema)
+        written = tagged.groupBy(*DEAL, "part").applyInPandas(encode, "utility string, rfp_name string, workbook_path string")
+        return written.groupBy(*DEAL).agg(F.array_sort(F.collect_list("workbook_path")).alias("workbook_paths"))
 
     def ledger(self) -> DataFrame:
         """Merge issued reports into the ledger; returns the rows added now."""
@@ -307,59 +312,48 @@ class PullRun:
         return store.append_new(rows, self.path("ledger"), LEDGER_KEY)
 
     def outbox(self) -> DataFrame:
-        """Queue one message per issued report; returns the messages added now."""
-        rows = self.to_write().select(
+        """Queue a message for every issued report that has none yet; returns the messages added now."""
+        files = self.stored("manifest", MANIFEST_SCHEMA).select(*LEDGER_KEY, "workbook_paths")
+        rows = self.issued().join(files, LEDGER_KEY, "left").select(
             *LEDGER_KEY,
             F.concat(F.col(UTILITY), F.lit("--"), F.col("rfp_name")).alias("subject"),
             F.col("rfp_name").alias("body"),
-            F.concat(F.col("folder"), F.lit("/"), F.col("file_name")).alias("attachment"),
+            F.col("report_path").alias("attachment"),
+            "workbook_paths",
             F.current_timestamp().alias("queued_at"),
-            F.lit(self.run_id).alias("run_id"),
+            "run_id",
         )
         return store.append_new(rows, self.path("outbox"), LEDGER_KEY)
 
     def run(self, stages: tuple[str, ...] = STAGES) -> DataFrame:
-        """Run the given stages in order and return the frozen plan."""
+        """Run the given stages in order and return the frozen plan; the last stage finishes the run."""
         for stage in STAGES:
             if stage in stages:
                 getattr(self, stage)()
+        if STAGES[-1] in stages:
+            self.finish()
         return self.plan()
 
 
-def _encode_deal(pdf: pd.DataFrame, root: str) -> pd.DataFrame:
-    """Build and write the workbook of one deal from its sheet-tagged JSON rows."""
-    import json
-
-    utility, rfp = pdf[UTILITY].iloc[0], pdf["rfp_name"].iloc[0]
-    folder, report = pdf["folder"].iloc[0], pdf["report_id"].iloc[0]
+def _encode_part(pdf: pd.DataFrame, root: str) -> pd.DataFrame:
+    """Build and write one workbook file of a deal from its JSON rows."""
+    deal = pdf.iloc[0]
+    months = list(deal["months"]) if deal["months"] is not None else []
+    pdf = pdf.sort_values("row_order")
     sheets = []
-    for order, (sheet, cols) in enumerate(SHEETS.items()):
-        records = [json.loads(p) for p in pdf.loc[pdf["sheet_no"] == order, "payload"]]
+    for sheet, cols in SHEETS.items():
+        records = [json.loads(p) for p in pdf.loc[pdf["sheet"] == sheet, "payload"]]
+        rows = [[r.get(c) for c in cols] for r in records]
         if sheet == "tab_summary":
-            months = sorted({r["month_end"] for r in records})
-            wide: dict[str, dict] = {}
-            for r in records:
-                wide.setdefault(r["account"], {"rfp_name": r["rfp_name"]})[r["month_end"]] = r["prorated_use"]
-            cols = ["rfp_name", "account", *months]
-            rows = [[v["rfp_name"], a, *[v.get(m) for m in months]] for a, v in sorted(wide.items())]
-        else:
-            key = SORT_KEYS.get(sheet, ["account"])
-            records.sort(key=lambda r: tuple(_sortable(r.get(k)) for k in key))
-            rows = [[r.get(c) for c in cols] for r in records]
+            rows = [[*row, *map(r["use"].get, months)] for row, r in zip(rows, records, strict=True)]
+            cols = [*cols, *months]
         sheets.append((sheet, cols, rows))
-    # Deal names can be longer than a file name may be; the manifest pairs names with paths.
-    path = os.path.join(root, folder.strip("/"), f"{report}.xlsx")
+    path = "/".join([root, deal["folder"].strip("/"), f"{deal['report_id']}-{deal['part'] + 1:05d}.xlsx"])
     write_atomically(path, workbook_bytes(sheets))
-    return pd.DataFrame({UTILITY: [utility], "rfp_name": [rfp], "workbook_path": [path]})
-
-
-def _sortable(v):
-    return (1, "") if v is None else (0, v) if isinstance(v, (int, float)) else (0, str(v))
+    return pd.DataFrame({UTILITY: [deal[UTILITY]], "rfp_name": [deal["rfp_name"]], "workbook_path": [path]})
 
 
 def pull_decisions(run: PullRun) -> DataFrame:
     """The run's rows in the pull_all_utilities layout."""
     return run.plan().select(*PLAN_COLUMNS)
 
-
-__all__ = ["PullRun", "STAGES", "pull_decisions", "disc"]

@@ -2,19 +2,18 @@
 
 An .xlsx file is a zip archive of XML parts. Cells are written as numbers or
 inline strings, so no shared-string table or style sheet is needed. The
-encoder runs inside a grouped Arrow task: one deal's report per call.
+encoder runs inside a grouped Arrow task: one file per call.
 """
 
 from __future__ import annotations
 
 import io
 import math
-import os
+import uuid
 import zipfile
 from xml.sax.saxutils import escape
 
-# Excel's row limit per sheet, header row included.
-MAX_SHEET_ROWS = 1_048_576
+from pyarrow.fs import FileSystem
 
 _CONTENT_TYPES = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -107,15 +106,16 @@ def workbook_bytes(sheets: list[tuple[str, list[str], list]]) -> bytes:
 
 
 def write_atomically(path: str, data: bytes) -> None:
-    """Write ``data`` under a temporary name beside ``path``, then rename it into place.
+    """Write ``data`` under a temporary name beside ``path`` (a plain path or a URI), then rename it into place.
 
     A retried task overwrites the same file; a reader never sees half a workbook.
     """
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-    tmp = f"{path}.{os.getpid()}.partial"
-    with open(tmp, "wb") as f:
+    files, target = FileSystem.from_uri(path)
+    files.create_dir(target.rpartition("/")[0], recursive=True)
+    tmp = f"{target}.{uuid.uuid4().hex}.partial"
+    with files.open_output_stream(tmp) as f:
         f.write(data)
-    os.replace(tmp, path)
+    files.move(tmp, target)
 
 
 def read_sheet_names(path: str) -> list[str]:

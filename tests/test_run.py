@@ -8,31 +8,68 @@ from pyspark.sql import functions as F
 
 from meterflow.plans import jobs
 from meterflow.plans.run import PullRun
-from meterflow.sources.workbook import read_sheet_names
+from meterflow.sources.workbook import read_sheet_names, read_sheet_rows
 
 
-def test_rerun_issues_nothing_and_workbooks_have_five_sheets(spark, sf001, tmp_path):
+SHEETS = ["Acct_Data", "867 Data", "cal_summary", "tab_summary", "ts_data"]
+
+
+def altered(spark, root, folder, **changes) -> str:
+    """A data folder like ``root`` with the tables named in ``changes`` passed through their functions."""
+    folder.mkdir()
+    for table in os.listdir(root):
+        name = table.removesuffix(".parquet")
+        if name in changes:
+            changes[name](spark.read.parquet(f"{root}/{table}")).write.parquet(str(folder / table))
+        else:
+            os.symlink(f"{root}/{table}", folder / table)
+    return str(folder)
+
+
+def test_pulls_decide_afresh_and_issue_nothing_twice(spark, sf001, tmp_path):
+    expected = jobs.pull_all_utilities(spark, sf001, state_dir=str(tmp_path / "one")).where("decision = 'write'")
+    late = expected.select("utility").first()[0]
+    before = altered(spark, sf001, tmp_path / "before", usage_raw=lambda t: t.where(F.col("utility") != late))
     state = str(tmp_path / "state")
-    first = jobs.pull_all_utilities(spark, sf001, state_dir=state)
-    writes = first.where(F.col("decision") == "write").count()
-    assert writes > 0
-    run = PullRun(spark, sf001, state)
-    issued = jobs.issued_by_run(run)
-    assert issued.count() == writes
-    # A complete rerun with the same run id adds no ledger or outbox row.
-    jobs.resume_pull(run)
-    assert spark.read.parquet(run.path("ledger")).count() == writes
-    assert spark.read.parquet(run.path("outbox")).count() == writes
-    # A new run in the same quarter sees the issued reports as existing.
-    again = PullRun(spark, sf001, state, run_id="second")
-    assert again.to_write().count() == 0
-    manifest = spark.read.parquet(run.path("reports", "manifest")).collect()
-    assert len(manifest) == writes
+    first = jobs.pull_all_utilities(spark, before, state_dir=state)
+    assert {r.decision for r in first.where(F.col("utility") == late).collect()} == {"not_back"}
+    second = jobs.pull_all_utilities(spark, sf001, state_dir=state).where("decision = 'write'")
+    assert {r.utility for r in second.collect()} == {late}
+    third = jobs.pull_all_utilities(spark, sf001, state_dir=state)
+    assert third.where("decision = 'write'").count() == 0
+    writes = expected.count()
+    assert spark.read.parquet(f"{state}/ledger").count() == spark.read.parquet(f"{state}/outbox").count() == writes
+
+
+def test_large_deals_continue_in_further_files_with_every_row(spark, sf001, tmp_path):
+    long_names = altered(
+        spark, sf001, tmp_path / "long", submissions=lambda t: t.withColumn("rfp_raw", F.concat("rfp_raw", F.repeat(F.lit("x"), F.lit(900))))
+    )
+    run = PullRun(spark, long_names, str(tmp_path / "state"), part_rows=7)
+    run.run()
+    manifest = run.reports().collect()
+    assert manifest and max(len(m.workbook_paths) for m in manifest) > 1
     for m in manifest:
-        if m.workbook_path:
-            assert os.path.exists(m.workbook_path)
-            assert read_sheet_names(m.workbook_path) == ["Acct_Data", "867 Data", "cal_summary", "tab_summary",
-                                                         "ts_data"]
+        assert all(read_sheet_names(p) == SHEETS for p in m.workbook_paths)
+        rows = [sum(read_sheet_rows(p, i) - 1 for p in m.workbook_paths) for i in range(1, 6)]
+        assert rows == [m.acct_rows, m.usage_rows, m.cal_rows, m.tab_rows, m.ts_rows]
+
+
+def test_one_failing_utility_does_not_stop_the_others(spark, sf001, tmp_path, monkeypatch):
+    names = [r[0] for r in spark.read.parquet(f"{sf001}/submissions.parquet").select("utility").distinct().orderBy("utility").limit(2).collect()]
+    bad, good = names
+    root = altered(spark, sf001, tmp_path / "two", utility_profiles=lambda t: t.withColumn("in_menu", F.col("utility").isin(names)))
+    write = PullRun.reports
+
+    def reports(run):
+        if run.ctx.utilities in (None, [bad]):
+            raise OSError("folder is read-only")
+        return write(run)
+
+    monkeypatch.setattr(PullRun, "reports", reports)
+    state = str(tmp_path / "state")
+    assert {r.utility for r in jobs.pull_all_utilities(spark, root, state_dir=state).collect()} == {good}
+    assert [(r.utility, r.reason) for r in spark.read.parquet(f"{state}/errors").collect()] == [(bad, "folder is read-only")]
 
 
 def test_single_utility_run_matches_all_utilities(spark, sf001, tmp_path):
@@ -55,5 +92,5 @@ def test_local_path_understands_file_uris():
 def test_workbooks_land_under_a_file_uri_state_folder(spark, sf001, tmp_path):
     state = f"file:{tmp_path}/uri-state"
     jobs.pull_all_utilities(spark, sf001, state_dir=state)
-    paths = [r.workbook_path for r in spark.read.parquet(f"{state}/reports/manifest").collect() if r.workbook_path]
+    paths = [p for r in spark.read.parquet(f"{state}/reports/manifest").collect() for p in r.workbook_paths]
     assert paths and all(p.startswith(str(tmp_path)) and os.path.exists(p) for p in paths)
