@@ -5,8 +5,9 @@ fingerprint, so any repeated run of that length has a fingerprint in common with
 its earlier copy. Windows whose fingerprint occurs once are done with. The rest
 are compared whole: a window equal to an earlier one is a match, and a match
 extends both ways through the neighbouring windows that also match, so that the
-run is deleted from its first to its last line. Each window is held against the
-first place that has it, never against every other copy.
+run is deleted from its first to its last line. A long line, or the only one of
+its document, says enough by itself and is a window of its own. Each window is held
+against the first place that has it, never against every other copy.
 """
 
 from __future__ import annotations
@@ -17,36 +18,45 @@ from pyspark.sql import functions as F
 from meterflow.llm.common import WHITE_SPACE, saved, settled
 
 
-def _windows(docs: DataFrame, text: str, doc_id: str, min_lines: int) -> DataFrame:
+def _windows(docs: DataFrame, text: str, doc_id: str, min_lines: int, min_chars: int) -> DataFrame:
     """One row per window of lines: its place, its smallest line hash, the hash of all its lines."""
-    lines = F.filter(
-        F.transform(F.split(F.col(text), "\n"), lambda x, i: F.struct(i.alias("i"), F.when(
-            F.length(F.btrim(x, F.lit(WHITE_SPACE))) > 0, F.xxhash64(F.btrim(x, F.lit(WHITE_SPACE)))).alias("h"))),
-        lambda x: x["h"].isNotNull(),
+    lines = F.transform(
+        F.split(F.col(text), "\n"),
+        lambda x, i: F.struct(i.alias("i"), F.btrim(x, F.lit(WHITE_SPACE)).alias("x")),
     )
-    rows = docs.select(F.col(doc_id).alias("_id"), F.xxhash64(F.col(text)).alias("_h"), lines.alias("_l"))
-    spans = F.transform(F.sequence(F.lit(1), F.size("_l") - (min_lines - 1)), lambda i: F.slice("_l", i, min_lines))
-    return (
-        rows.where(F.size("_l") >= min_lines)
-        .select("_id", "_h", F.explode(spans).alias("w"))
-        .select(
-            "_id", "_h",
-            F.col("w")[0]["i"].alias("at"),
-            F.col("w")[min_lines - 1]["i"].alias("to"),
-            F.array_min("w.h").alias("fingerprint"),
-            F.xxhash64("w.h").alias("window"),
-        )
+    full = F.transform(
+        F.filter(lines, lambda x: F.length(x["x"]) > 0),
+        lambda x: F.struct(x["i"].alias("i"), F.xxhash64(x["x"]).alias("h"), F.length(x["x"]).alias("n")),
+    )
+    rows = settled(docs.select(F.col(doc_id).alias("_id"), F.xxhash64(F.col(text)).alias("_h"), full.alias("_l")))
+    runs = F.when(F.size("_l") >= min_lines, F.transform(
+        F.sequence(F.lit(1), F.size("_l") - (min_lines - 1)), lambda i: F.slice("_l", i, min_lines)))
+    alone = F.transform(
+        F.filter("_l", lambda x: (x["n"] >= min_chars) | (F.size("_l") == 1)), lambda x: F.array(x))
+    windows = rows.select("_id", "_h", F.explode(F.concat(F.coalesce(runs, F.array()), alone)).alias("w"))
+    return windows.select(
+        "_id", "_h",
+        F.col("w")[0]["i"].alias("at"),
+        F.element_at("w", -1)["i"].alias("to"),
+        # A line alone has a fingerprint apart from those of the longer windows around it.
+        F.when(F.size("w") > 1, F.array_min("w.h")).otherwise(F.xxhash64("w.h")).alias("fingerprint"),
+        F.xxhash64("w.h").alias("window"),
     )
 
 
-def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_lines: int = 2) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_lines: int = 2, min_chars: int = 50,
+) -> DataFrame:
     """Lines to delete per document: ``_id``, ``_h`` (hash of the text) and ``lines``, their numbers from 0.
 
     A line goes when it lies in a run of at least ``min_lines`` lines, blank ones not
     counted, that also starts earlier: in a document with a smaller id or further up.
+    A line of at least ``min_chars`` characters is such a run by itself; characters, as not
+    every language puts spaces between words. So is the only line of a document, however
+    short, when an earlier document consists of it.
     Documents without such lines have no row.
     """
-    windows = saved(_windows(docs, text, doc_id, min_lines), "line-windows")
+    windows = saved(_windows(docs, text, doc_id, min_lines, min_chars), "line-windows")
     shared = windows.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
     place = F.struct("_id", "_h", "at")
     candidates = windows.join(shared, "fingerprint", "left_semi")
@@ -59,13 +69,15 @@ def repeated_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
     )
 
 
-def dedup_lines(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_lines: int = 2) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, text: str = "text", doc_id: str = "doc_id", min_lines: int = 2, min_chars: int = 50,
+) -> DataFrame:
     """``docs`` with repeated runs of lines deleted from the text, and ``n_removed``, the number of lines gone.
 
     Every row stays, with an empty text when all its lines go. Null and empty texts
     stay as they are. Exact repeats of a row are one document and lose the same lines.
     """
-    found = saved(repeated_lines(docs, text, doc_id, min_lines), "repeated-lines")
+    found = saved(repeated_lines(docs, text, doc_id, min_lines, min_chars), "repeated-lines")
     match = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_h"))
     parts = F.when(F.col("lines").isNotNull(), F.split(F.col(text), "\n"))
     joined = settled(docs.join(found, match, "left").withColumn("_parts", parts))

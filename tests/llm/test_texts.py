@@ -103,6 +103,14 @@ def test_later_runs_of_lines_go(spark):
     assert got == {1: "a\nb\nc", 2: "x\ny", 3: "b\nz", 5: None, 6: "", 7: "q"}
 
 
+def test_single_long_lines_and_documents_of_one_line_go(spark):
+    long = "a paragraph that is long enough to be a run of its own, whatever is around it"
+    rows = [(1, f"a\n{long}\nb"), (2, f"c\n{long}\nd\na"), (3, long), (4, "brief"), (5, "brief"), (6, "brief\nnew"), (7, "文" * 60), (8, "文" * 60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.text for r in lines.dedup_lines(docs).collect()}
+    assert got == {1: rows[0][1], 2: "c\nd\na", 3: "", 4: "brief", 5: "", 6: "brief\nnew", 7: "文" * 60, 8: ""}
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     words = [f"word{i}" for i in range(40)]
     other = [f"other{i}" for i in range(200)]
