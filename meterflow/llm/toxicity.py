@@ -118,14 +118,14 @@ def _logistic(x: np.ndarray, n: np.ndarray, toxic: np.ndarray) -> tuple[float, f
 
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: str = "doc_id",
-    sample_rows: int = 50_000, min_share: float = 0.02, min_z: float = 2.0, min_odds: float = 1.5, prior: float = 10.0,
+    sample_rows: int = 50_000, min_texts: int = 3, min_z: float = 2.0, min_odds: float = 1.5, prior: float = 10.0,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, ``toxic`` 0 or 1); rows with a null label are left out.
 
     At most ``sample_rows`` labels are used, chosen by a hash of the id. A word belongs to
-    the model when at least ``min_share`` of the toxic texts have it, so the model holds at
-    most ``1 / min_share`` times the words of a text, and when its log-odds reach ``min_odds``
-    and are ``min_z`` standard deviations above zero.
+    the model when its log-odds reach ``min_odds`` and are ``min_z`` standard deviations
+    above zero. It needs ``min_texts`` toxic texts, however many there are in all, so that
+    a language or topic with few of them has words of its own.
     Without toxic examples every document is rated by the base rate.
     """
     ship_modules(docs.sparkSession)
@@ -143,18 +143,22 @@ def fit_toxicity(
         .groupBy("word").agg(F.sum("label").alias("t"), F.count("*").alias("n"))
     )
     total_t, total_n = (float(v or 0) for v in texts.agg(F.sum("label"), F.count("*")).first())
-    frequent = counts.where(F.col("t") >= max(3.0, min_share * total_t)).toPandas()
-    t, n = frequent["t"].to_numpy(float), frequent["n"].to_numpy(float)
-    a = prior * n / max(total_n, 1)
-    odds = lambda k, total: np.log((k + a) / np.maximum(total + prior - k - a, 0.5))
-    delta = odds(t, total_t) - odds(n - t, total_n - total_t)
-    z = delta / np.sqrt(1 / (t + a) + 1 / (n - t + a))
-    telling = (z >= min_z) & (delta >= min_odds)
-    words = dict(zip(frequent["word"][telling], delta[telling].tolist(), strict=True))
+    t, other = F.col("t"), F.col("n") - F.col("t")
+    # The prior is half a text at least: a word that other text never has would else have no certain log-odds.
+    a = F.greatest(prior * F.col("n") / max(total_n, 1), F.lit(0.5))
+    odds = lambda k, total: F.log((k + a) / F.greatest(total + prior - k - a, F.lit(0.5)))
+    telling = (
+        counts.where(t >= min_texts)
+        .select("word", (other + 0.5).alias("other"), (odds(t, total_t) - odds(other, total_n - total_t)).alias("delta"),
+                F.sqrt(1 / (t + a) + 1 / (other + a)).alias("error"))
+        .where((F.col("delta") >= min_odds) & (F.col("delta") >= min_z * F.col("error")))
+        .select("word", "other", "delta").toPandas()
+    )
+    score = telling["delta"].to_numpy(float)
+    words = dict(zip(telling["word"], score.tolist(), strict=True))
     # In other text the expected score must be negative; the rate then solves sum(share * exp(rate * score)) = 1.
     clean = counts.agg(F.sum(F.col("n") - F.col("t"))).first()[0] or 1
-    share = (n - t)[telling] / clean
-    score = delta[telling]
+    share = telling["other"].to_numpy(float) / clean
     drift = 2 * float(share @ score) + 0.05
     low, high = 1e-6, 20.0
     for _ in range(60):

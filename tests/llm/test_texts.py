@@ -138,6 +138,19 @@ def test_toxicity_on_held_out_documents(spark):
         assert (r.score >= 0.5) == bool(r.toxic)
 
 
+def test_toxic_words_of_a_small_language_are_learned(spark):
+    rude = {"north": ["rude", "nasty"], "south": ["grob", "mies"]}
+    def text(language, toxic):
+        plain = [f"{language}{k}" for k in range(300)]
+        return " ".join(RNG.choices(plain, k=80) + rude[language] * (2 * toxic) + RNG.choices(plain, k=20))
+    kinds = [("north", 1)] * 1200 + [("north", 0)] * 2400 + [("south", 1)] * 16 + [("south", 0)] * 60
+    rows = [(i, text(*kind), *kind) for i, kind in enumerate(kinds)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, language string, toxic int")
+    model = toxicity.fit_toxicity(docs.drop("toxic"), docs.where("doc_id % 2 = 0").select("doc_id", "toxic"))
+    for r in toxicity.score_toxicity(docs, model).where("doc_id % 2 = 1 and language = 'south'").collect():
+        assert (r.score >= 0.5) == bool(r.toxic)
+
+
 def test_main_text_of_pages():
     page = (
         "<html><head><title>t</title><script>var a='</p>';</script></head><body><nav><ul><li>Menu</ul></nav>"
