@@ -70,12 +70,13 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def frequent_line_words(
     docs: DataFrame, text: str = "text", host: str = "source", doc_id: str = "doc_id",
-    min_documents: int = 20, max_share: float = 0.1,
+    min_documents: int = 20,
 ) -> DataFrame:
     """Words per document that stand in lines its host repeats: ``_id``, ``_h``, ``removed_words``.
 
-    A line is frequent when more than ``min_documents`` distinct texts of the host
-    and more than ``max_share`` of them hold it. Lines are compared in lower case
+    A line is frequent when more than ``min_documents`` distinct texts of the host hold
+    it, however many texts the host has: a notice on a small part of a large host's
+    pages is a notice all the same. Lines are compared in lower case
     with white space collapsed and digits made equal. The document with the
     smallest id keeps a frequent line. Documents without such lines have no row;
     a null host counts as one host.
@@ -92,15 +93,9 @@ def frequent_line_words(
         .select("_id", "_h", "_host", "at", "x.line", "x.n"),
         "host-lines",
     )
-    texts = rows.groupBy("_host").agg(F.approx_count_distinct("_h", 0.01).alias("texts"))
     distinct = lines.groupBy("_host", "line", "_h").agg(F.min("_id").alias("first"))
     counts = distinct.groupBy("_host", "line").agg(F.count("*").alias("held"), F.min("first").alias("first"))
-    frequent = (
-        counts.where(F.col("held") > min_documents)
-        .join(texts, "_host")
-        .where(F.col("held") > max_share * F.col("texts"))
-        .select("_host", "line", "first")
-    )
+    frequent = counts.where(F.col("held") > min_documents).select("_host", "line", "first")
     return (
         lines.join(saved(frequent, "frequent-lines"), ["_host", "line"])
         .where(~F.col("_id").eqNullSafe(F.col("first")))

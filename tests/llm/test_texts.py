@@ -95,6 +95,14 @@ def test_documents_of_frequent_lines_are_rejected(spark):
     assert sorted(i for i in kept if kept[i]) == [0, *range(30, 60)]
 
 
+def test_notices_of_a_large_host_are_rejected(spark):
+    notice = " ".join(f"notice{i}" for i in range(60))
+    own = [" ".join("".join(RNG.choices("abcdefghij", k=8)) for _ in range(20 if i < 30 else 60)) for i in range(600)]
+    rows = [(i, f"{notice}\n{text}" if i < 30 else text, "h") for i, text in enumerate(own)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert [r.doc_id for r in quality.rate_documents(docs).where("not kept").orderBy("doc_id").collect()] == [*range(1, 30)]
+
+
 def test_later_runs_of_lines_go(spark):
     rows = [(1, "a\nb\nc"), (2, "x\nb\nc\ny"), (3, "b\nz"), (4, "a\n\nb\nc"), (5, None), (6, ""), (7, "q\nq\nq")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
