@@ -4,7 +4,8 @@ The page is read as a stream of parser events and cut into lines, one per block
 of text. Each line has a ratio of text to tags. The ratios are smoothed with a
 Gaussian, and lines above a threshold form the content regions. A region is then
 completed to the article or main element around it, so that its short lines stay,
-while menus, notices and other parts marked as such never count.
+while menus, notices and other parts marked as such never count, unless the mark is
+on an element that holds the article.
 """
 
 from __future__ import annotations
@@ -53,12 +54,14 @@ class LineReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[str, int, int]] = []
-        self.open: list[tuple[str, bool, int]] = []  # element, whether its text is left out, region
+        # Element, whether its text is left out, region, marked element around it.
+        self.open: list[tuple[str, bool, int, int]] = []
         self.text: list[str] = []
-        self.tags = self.regions = 0
+        self.wrappers = [0]  # the marked element around each region, 0 for none
+        self.tags = self.marked = 0
 
-    def _state(self) -> tuple[bool, int]:
-        return self.open[-1][1:] if self.open else (False, 0)
+    def _state(self) -> tuple[bool, int, int]:
+        return self.open[-1][1:] if self.open else (False, 0, 0)
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
@@ -80,18 +83,24 @@ class LineReader(HTMLParser):
             if self.open[k][0] in ENDS.get(tag, ()):
                 del self.open[k:]
                 break
-        hidden, region = self._state()
+        hidden, region, wrapper = self._state()
         given = dict(attrs)
         names = " ".join(given.get(a) or "" for a in ("class", "id", "role"))
-        hidden = (
-            hidden or tag in ASIDE or (tag == "header" and not region) or "hidden" in given
-            or (tag not in REGION and tag not in ("html", "body") and bool(MARKED.search(names)))
+        # Whatever is in these is left out, while a marked element may hold the article itself.
+        gone = (
+            tag in ASIDE or (tag == "header" and not region) or "hidden" in given
             or "display:none" in (given.get("style") or "").replace(" ", "").lower()
         )
-        if tag in REGION and not hidden:
-            self.regions += 1
-            region = self.regions
-        self.open.append((tag, hidden, region))
+        if gone:
+            hidden, wrapper = True, -1
+        elif wrapper >= 0 and tag in REGION:
+            hidden, region = False, len(self.wrappers)
+            wrapper = 0 if tag == "main" else wrapper
+            self.wrappers.append(wrapper)
+        elif wrapper >= 0 and tag not in ("html", "body") and MARKED.search(names):
+            self.marked += 1
+            hidden, wrapper = True, self.marked
+        self.open.append((tag, hidden, region, wrapper))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -120,21 +129,40 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0, share: float = 0.5) ->
     return smooth >= share * smooth.mean()
 
 
+def without_asides(lines: list[tuple[str, int, int]], wrappers: list[int]) -> list[tuple[str, int, int]]:
+    """``lines`` without the regions that belong to a menu, the comments or the like.
+
+    Those are the regions in marked elements, except in the one that holds the longest
+    region of the page: its mark speaks of the layout. Tags of lines left out count for the next.
+    """
+    sizes = [0] * len(wrappers)
+    for text, _, region in lines:
+        sizes[region] += len(text) if region else 0
+    allowed = (0, wrappers[max(range(len(sizes)), key=sizes.__getitem__)])
+    out, before = [], 0
+    for text, tags, region in lines:
+        if wrappers[region] in allowed:
+            out.append((text, tags + before, region))
+        before = 0 if wrappers[region] in allowed else before + tags
+    return out
+
+
 def main_text(html: str | None) -> str:
     """The main text of a page, its blocks joined by line ends; empty for a null, empty or textless page."""
     reader = LineReader()
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    if not reader.lines:
+    lines = without_asides(reader.lines, reader.wrappers)
+    if not lines:
         return ""
-    region = np.array([r for _, _, r in reader.lines])
-    chosen = content_lines(np.array([len(t) / max(tags, 1) for t, tags, _ in reader.lines]))
+    region = np.array([r for _, _, r in lines])
+    chosen = content_lines(np.array([len(t) / max(tags, 1) for t, tags, _ in lines]))
     # An article is kept whole or not at all; text outside counts only on pages without one.
     if (region > 0).any():
         found = np.unique(region[chosen & (region > 0)])
         chosen = np.isin(region, found) if len(found) else region > 0
-    return "\n".join(t for (t, _, _), keep in zip(reader.lines, chosen, strict=True) if keep)
+    return "\n".join(t for (t, _, _), keep in zip(lines, chosen, strict=True) if keep)
 
 
 def extract_text(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:

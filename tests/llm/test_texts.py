@@ -170,6 +170,18 @@ def test_main_text_of_pages():
     assert [html_text.main_text(x) for x in (None, "", "<p>", "plain")] == ["", "", "", "plain"]
 
 
+def test_articles_in_marked_wrappers_count():
+    story, aside = "<p>" + "Long text. " * 30 + "</p><p>End.</p>", "<div class='comments'><article><p>Nice!</p></article></div>"
+    expected = ("Long text. " * 30).strip() + "\nEnd."
+    for page in (
+        f"<div class='content-sidebar-wrap'><p>Menu</p><main>{story}{aside}</main></div>",
+        f"<div class='has-sidebar'><article>{story}</article>{aside}</div>",
+        f"<main><div id='no-sidebar sidebar'><article>{story}{aside}</article></div></main>",
+        f"<article>{story}</article><div class='sidebar'><article><p>Other news</p></article></div>",
+    ):
+        assert html_text.main_text(page) == expected
+
+
 def test_ids_digest_is_over_packed_integers(docs):
     row = bpe.encoding_digests(docs.select("doc_id", "text").where("doc_id = 0"), os.path.abspath(tokenizer_file())).first()
     assert (row.n_tokens, row.ids_sha256) == (0, hashlib.sha256(b"").hexdigest())
