@@ -2,7 +2,7 @@
 
 The page is read as a stream of parser events and cut into lines, one per block
 of text. Each line has a ratio of text to tags. The ratios are smoothed with a
-Gaussian, and lines above a threshold form the content regions. A region is then
+Gaussian, and content reaches from the first line above a threshold to the last. It is then
 completed to the article or main element around it, so that its short lines stay,
 while menus, notices and other parts marked as such never count, unless the mark is
 on an element that holds the article.
@@ -122,11 +122,16 @@ class LineReader(HTMLParser):
 
 
 def content_lines(ratios: np.ndarray, sigma: float = 1.0, share: float = 0.5) -> np.ndarray:
-    """Which lines belong to content: those whose smoothed ratio reaches ``share`` of the mean."""
+    """Which lines belong to content: all from the first to the last whose smoothed ratio reaches ``share`` of the mean.
+
+    Ratios are taken on a logarithmic scale, where one very long paragraph hardly moves the mean.
+    """
     reach = int(np.ceil(3 * sigma))
     weights = np.exp(-0.5 * (np.arange(-reach, reach + 1) / sigma) ** 2)
-    smooth = np.convolve(np.pad(ratios, reach, mode="edge"), weights / weights.sum(), mode="valid")
-    return smooth >= share * smooth.mean()
+    smooth = np.convolve(np.pad(np.log1p(ratios), reach, mode="edge"), weights / weights.sum(), mode="valid")
+    found = np.flatnonzero(smooth >= share * smooth.mean())
+    at = np.arange(len(ratios))
+    return (at >= found[0]) & (at <= found[-1])
 
 
 def without_asides(lines: list[tuple[str, int, int]], wrappers: list[int]) -> list[tuple[str, int, int]]:

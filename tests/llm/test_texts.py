@@ -182,6 +182,15 @@ def test_articles_in_marked_wrappers_count():
         assert html_text.main_text(page) == expected
 
 
+def test_short_paragraphs_beside_a_very_long_one_stay():
+    long, short = "Long text. " * 900, [f"Paragraph {i} of some words. " * 7 for i in range(15)]
+    expected = "\n".join(x.strip() for x in (long, *short))
+    menu = "".join(f"<div><ul><li><a href='/{i}'>Go</a></li></ul></div>" for i in range(9))
+    assert html_text.main_text("".join(f"<p>{x}</p>" for x in (long, *short))) == expected
+    assert html_text.main_text("".join(f"<article><p>{x}</p></article>" for x in (long, *short))) == expected
+    assert html_text.main_text("".join(f"<p>{x}</p>" for x in (long, *short)) + menu).count("Go") <= 1
+
+
 def test_ids_digest_is_over_packed_integers(docs):
     row = bpe.encoding_digests(docs.select("doc_id", "text").where("doc_id = 0"), os.path.abspath(tokenizer_file())).first()
     assert (row.n_tokens, row.ids_sha256) == (0, hashlib.sha256(b"").hexdigest())
