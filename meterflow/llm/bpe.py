@@ -9,22 +9,23 @@ merge of each per step, and every worker remembers the words it has met.
 
 from __future__ import annotations
 
+import hashlib
 import json
-import unicodedata
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
-import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from meterflow.llm.common import ship_modules
+from meterflow.llm.recent import Recent, no_cycles
 
 NONE = np.iinfo(np.int64).max
-# Words kept in a worker's memory at most; reaching it starts the memory anew and costs only time.
-REMEMBERED = 300_000
 
 
 def byte_letters() -> list[str]:
@@ -53,10 +54,14 @@ class WordPieces:
         order = np.argsort(keys, kind="stable")
         self.keys, self.ranks = keys[order], order
         self.merged = np.array([vocabulary[a + b] for a, b in pairs], np.int64)
-        pattern = d["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"].replace(r"\s", r"\p{White_Space}")
-        self.find = regex.compile(pattern).findall
-        self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")").split
-        self.known: dict[str, bytes] = {}
+        pattern = d["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.find = re.compile(pattern.replace(r"\s", r"\t-\r ").replace(r"\p{L}", "a-z").replace(r"\p{N}", "0-9")).findall
+        self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")").split
+        # The library's own steps, as Unicode versions differ.
+        self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
+        self.cut = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+        self.known = Recent(self._learn)
+        self.merged_words = Recent(lambda words: self.merge([w.encode() for w in words]))
 
     def _leaf(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Rank and place, as one number, of the pairs ``left``-``right``; NONE where they don't merge."""
@@ -123,52 +128,36 @@ class WordPieces:
         ends = np.concatenate(([0], 4 * np.cumsum(left.sum(axis=1)))).tolist()
         return [ids[a:b] for a, b in zip(ends, ends[1:], strict=False)]
 
-    def _learn(self, chunks: list[str]) -> None:
-        """Remember the ids of chunks of text that hold no space."""
-        words = []
-        for c in chunks:
-            if not c.isascii():
-                c = unicodedata.normalize("NFC", c).replace("Σ", "σ")
-            c = c.lower()
-            if c.isalpha():
-                words.append([c])
-            elif c[-1:] in (".", ",") and c[:-1].isalpha():
-                words.append([c[:-1], c[-1]])
-            else:
-                words.append(self.find(c))
-        distinct = list({w for found in words for w in found})
-        ids = dict(zip(distinct, self.merge([w.encode() for w in distinct]), strict=True))
-        self.known.update((c, b"".join([ids[w] for w in found])) for c, found in zip(chunks, words, strict=True))
-
+    def _words(self, chunk: str) -> list[str]:
+        """The lower-case words of a chunk of text without spaces."""
+        if chunk.isascii():
+            chunk = chunk.lower()
+            return [chunk] if chunk.isalpha() else self.find(chunk)
+        # Latin letters mean the same in every Unicode version and are composed already.
+        if max(chunk) < "\u0250" and (lower := chunk.lower()).isalpha():
+            return [lower]
+        return [w for w, _ in self.cut(self.normal(chunk))]
+
+    def _learn(self, chunks: list[str]) -> list[bytes]:
+        """The ids of chunks of text that hold no space."""
+        words = [*map(self._words, chunks)]
+        ids = iter(self.merged_words.look_up([w for found in words for w in found]))
+        return [b"".join(islice(ids, len(found))) for found in words]
+
+    @no_cycles()
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text. Null gives none; special tokens' strings give their ids."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        known, get = self.known, self.known.get
-        new: set[str] = set()
-        found = []
-        for text in texts:
-            parts: list = self.split(text) if text and "<|" in text else [text or ""]
-            for k in range(0, len(parts), 2):
-                # Words never span a space or a line end, so what stands between them is encoded once.
-                chunks = parts[k].replace("\n", " ").split(" ")
-                ids = [*map(get, chunks)]
-                missing = [(i, chunks[i]) for i, x in enumerate(ids) if x is None]
-                new.update([c for _, c in missing])
-                parts[k] = ids, missing
-            found.append(parts)
-        self._learn(list(new))
+        parts = [self.split(t) if t and "<|" in t else [t or ""] for t in texts]
+        plain = [p for part in parts for p in part[::2]]
+        # Words never span a space or a line end, so what stands between them is encoded once.
+        ids = iter(self.known.look_up(" ".join(plain).replace("\n", " ").split(" ")) if plain else ())
         out = []
-        for parts in found:
-            for k, part in enumerate(parts):
-                if k % 2:
-                    parts[k] = self.special[part].to_bytes(4, "little")
-                else:
-                    ids, missing = part
-                    for i, c in missing:
-                        ids[i] = known[c]
-                    parts[k] = b"".join(ids)
-            out.append(b"".join(parts))
+        for part in parts:
+            found = [
+                self.special[p].to_bytes(4, "little") if k % 2 else b"".join(islice(ids, p.count(" ") + p.count("\n") + 1))
+                for k, p in enumerate(part)
+            ]
+            out.append(b"".join(found))
         return out
 
     def decode(self, ids: bytes) -> str:
@@ -235,12 +224,21 @@ def decode_ids(docs: DataFrame, tokenizer: str, ids: str = "ids", into: str = "d
     return docs.withColumn(into, decode(F.col(ids)))
 
 
-def encoding_digests(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
-    """``docs`` without its text, with the number of ids, the digest of the ids and of the text they decode to."""
-    decoded = decode_ids(encode_texts(docs, tokenizer, text), tokenizer)
-    return decoded.select(
-        *(c for c in docs.columns if c != text),
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+def encoding_digests(docs: DataFrame, tokenizer: str, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
+    """Per row ``doc_id``, ``n_tokens``, and the digests of the packed ids and of the text that they decode to.
+
+    Texts are encoded and decoded in one step, with one vocabulary and memory of words per worker.
+    """
+    name = send_tokenizer(docs, tokenizer)
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digest(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for s in series:
+            pieces = pieces_of(name)
+            rows = [
+                (len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(pieces.decode(ids).encode()).hexdigest())
+                for batch in batches(s) for ids in pieces.encode(batch)
+            ]
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col(doc_id).alias("doc_id"), digest(F.col(text)).alias("d")).select("doc_id", "d.*")

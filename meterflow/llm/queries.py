@@ -7,14 +7,28 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import bpe, chat, decontaminate, html_text, lines, quality, repeats, simhash, token_store, toxicity
-from meterflow.llm.common import read_table
+from meterflow.llm import (
+    alignment,
+    bpe,
+    byte_bpe,
+    chat,
+    decontaminate,
+    fill_in_middle,
+    html_text,
+    lines,
+    quality,
+    repeats,
+    simhash,
+    token_store,
+    toxicity,
+)
+from meterflow.llm.common import read_table, saved
 from meterflow.session import work_dir
 
 
-def tokenizer_file() -> str:
-    """The tokenizer file of lower-case words in the folder that ``TOKENIZER_DIR`` names."""
-    return f"{os.environ['TOKENIZER_DIR'].rstrip('/')}/word_bpe_49k.json"
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A file in the folder that ``TOKENIZER_DIR`` names, by default the tokenizer of lower-case words."""
+    return f"{os.environ['TOKENIZER_DIR'].rstrip('/')}/{name}"
 
 
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -86,3 +100,31 @@ def documents_without_repeats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats earlier strings of 100 bytes, and the digest of what is left."""
     left = repeats.remove_repeats(read_table(spark, sf_dir, "documents"), length=100)
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def byte_encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document encoded byte by byte and decoded again: number of tokens and digests of ids and bytes."""
+    return byte_bpe.byte_token_digests(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.tiktoken"))
+
+
+def fill_in_middle_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document arranged for fill-in-the-middle, and restored from that, as digests."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    made = fill_in_middle.fill_in_middle(docs).select("doc_id", "fim.*")
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs of tokens are."""
+    pieces = tokenizer_file("piece_bpe_32k.model")
+    found = alignment.align_tokens(read_table(spark, sf_dir, "documents"), tokenizer_file("byte_bpe_50k.json"), pieces)
+    listed = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.length("groups") - F.length(F.replace("groups", F.lit(";"))) + 1)
+    stored = saved(found.select(
+        "doc_id", "n_a", "n_b", n_groups.cast("long").alias("n_groups"), listed, "n_links", "links"), "aligned")
+    return alignment.score_links(stored, alignment.vocabulary_size(pieces)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
