@@ -10,7 +10,9 @@ common are stitched from the reports on both sides.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -22,9 +24,13 @@ from pyspark.sql import functions as F
 from meterflow.llm.bpe import batches, byte_letters, send_tokenizer
 from meterflow.llm.byte_bpe import BytePieces
 from meterflow.llm.common import ship_modules
-from meterflow.llm.recent import no_cycles
+from meterflow.llm.recent import Recent, no_cycles
 
 PIECE = 64
+# Pieces of text whose tokens a worker remembers, for each tokenizer.
+REMEMBERED = 150_000
+# Stands for the tokens of a piece of text that the piece tokenizer changes.
+CHANGED = np.array([0xFFFFFFFF], "<u4").tobytes()
 
 
 def common_ends(a: np.ndarray, b: np.ndarray, piece: int = PIECE) -> tuple[np.ndarray, np.ndarray]:
@@ -60,7 +66,7 @@ class Aligner:
         special = {t["content"] for t in definition["added_tokens"]}
         self.a = BytePieces({
             bytes([value[c] for c in token]): i for token, i in definition["model"]["vocab"].items() if token not in special
-        })
+        }, REMEMBERED)
         self.b = sentencepiece.SentencePieceProcessor(model_file=pieces_file)
         names = [self.b.id_to_piece(i) for i in range(len(self.b))]
         self.b_tokens = [
@@ -73,20 +79,38 @@ class Aligner:
         self.listed = [f"{i}{mark}" for size, marks in ((n, ",|"), (len(names), ",;")) for mark in marks for i in range(size)]
         self.a_last, self.b_first, self.b_last = n, 2 * n, 2 * n + len(names)
 
+        # No token holds a space after another character, so text can be cut before spaces without changing its tokens.
+        if any(" " in t.lstrip(b" ").decode(errors="replace") for t in self.b_tokens):
+            raise ValueError("the piece tokenizer has tokens of several words")
+        self.cut = re.compile(" +[^ ]*").findall
+        self.known = Recent(self._b_ids, REMEMBERED)
+
+    def _b_ids(self, chunks: list[str]) -> list[bytes]:
+        """The packed ids of chunks that begin with a space, which the tokenizer adds itself."""
+        alone = [self.b.piece_to_id("▁")]
+        found = [x if c != " " else alone for c, x in zip(chunks, self.b.encode([c[1:] for c in chunks], num_threads=1), strict=True)]
+        tokens = self.b_tokens.__getitem__
+        return [
+            np.array(x, "<u4").tobytes() if b"".join(map(tokens, x)) == c.encode() else CHANGED
+            for c, x in zip(chunks, found, strict=True)
+        ]
+
+    def encode_b(self, texts: list[str]) -> list[np.ndarray]:
+        """The piece tokenizer's ids of texts that begin with a space."""
+        chunks = [*map(self.cut, texts)]
+        ids = iter(self.known.look_up([c for found in chunks for c in found]))
+        return [np.frombuffer(b"".join(islice(ids, len(found))), "<u4") for found in chunks]
+
     @no_cycles()
     def align(self, texts: list[str | None]) -> list[tuple[int, int, str, np.ndarray]]:
         """Per text the numbers of tokens, the groups as text, and the linked pairs of ids, as ``a * b_size + b``."""
         full = [f" {t}" if t else "" for t in texts]
-        a_ids = self.a.encode(full)
-        b_ids = [np.array(x, np.int64) for x in self.b.encode([t or "" for t in texts], num_threads=1)]
+        a_ids, b_ids = self.a.encode(full), self.encode_b(full)
         none = np.zeros(0, np.int64)
-        for k, text in enumerate(full):
-            data = text.encode()
-            if b"".join(map(self.a.tokens.__getitem__, a_ids[k].tolist())) != data or (
-                b"".join(map(self.b_tokens.__getitem__, b_ids[k].tolist())) != data
-            ):
+        for k, ids in enumerate(b_ids):
+            if (ids == 0xFFFFFFFF).any():
                 a_ids[k] = b_ids[k] = none
-        a, b = np.concatenate([none, *a_ids]).astype(np.int64), np.concatenate([none, *b_ids])
+        a, b = np.concatenate([none, *a_ids]).astype(np.int64), np.concatenate([none, *b_ids]).astype(np.int64)
         # One list of offsets for all texts: every text's end is one that both have.
         i, j = common_ends(np.cumsum(self.a.lengths[a]), np.cumsum(self.b_lengths[b]))
         pairs = (a[i] * len(self.b_tokens) + b[j]).astype(self.kind)
@@ -130,15 +154,17 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, tex
     """
     a, b = (send_tokenizer(docs, f) for f in (byte_tokenizer, piece_tokenizer))
 
-    @F.pandas_udf("n_a long, n_b long, groups string, n_links long, links binary")
-    def align(series: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for s in series:
-            rows = [
-                (*row, len(links), links.tobytes()) for batch in batches(s) for *row, links in aligner_of(a, b).align(batch)
-            ]
-            yield pd.DataFrame(rows, columns=["n_a", "n_b", "groups", "n_links", "links"])
-
-    return docs.select(F.col(doc_id).alias("doc_id"), align(F.col(text)).alias("t")).select("doc_id", "t.*")
+    def align(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            ids = iter(f["doc_id"].astype(object).where(f["doc_id"].notna(), None))
+            # Small results, as the groups of a text are longer than the text.
+            for batch in batches(f["text"]):
+                rows = [(next(ids), *row, len(links), links.tobytes()) for *row, links in aligner_of(a, b).align(batch)]
+                yield pd.DataFrame(rows, columns=["doc_id", "n_a", "n_b", "groups", "n_links", "links"])
+
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInPandas(align, f"doc_id {kind}, n_a long, n_b long, groups string, n_links long, links binary")
 
 
 def _links(n_links: pd.Series, links: pd.Series) -> np.ndarray:

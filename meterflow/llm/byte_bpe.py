@@ -123,7 +123,7 @@ class Splitter:
 class BytePieces:
     """Token ids of texts and back; ``ranks`` holds the rank of every token's bytes, which is its id."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = 300_000):
         self.ranks = ranks
         self.splitter = Splitter()
         self.tokens = [b""] * (max(ranks.values()) + 1)
@@ -132,7 +132,7 @@ class BytePieces:
         self.lengths = np.array([*map(len, self.tokens)], np.int64)
         self.places = np.cumsum(self.lengths) - self.lengths
         self.letters = np.frombuffer(b"".join(self.tokens), np.uint8)
-        self.known = Recent(lambda pieces: map(self.merge, pieces))
+        self.known = Recent(lambda pieces: map(self.merge, pieces), remembered)
 
     def merge(self, piece: str) -> bytes:
         """The ids of one piece: the leftmost pair of lowest rank is joined until none can be."""
