@@ -167,10 +167,15 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_tokenizer: str, tex
     return rows.mapInPandas(align, f"doc_id {kind}, n_a long, n_b long, groups string, n_links long, links binary")
 
 
-def _links(n_links: pd.Series, links: pd.Series) -> np.ndarray:
-    """The links of all rows, one after the other."""
-    total, data = int(n_links.sum()), b"".join(links)
-    return np.frombuffer(data, f"<u{len(data) // total}" if total else "<u4").astype(np.int64)
+def _links(n_links: pd.Series, links: pd.Series, at_once: int = 1_000_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For some rows at a time the number of links of each, and the links of all; a row of very many is alone."""
+    sizes, first = n_links.to_numpy(np.int64), 0
+    before = np.concatenate(([0], np.cumsum(sizes)))
+    while first < len(sizes):
+        last = max(first + 1, int(np.searchsorted(before, before[first] + at_once, "right")) - 1)
+        data, total = b"".join(links.iloc[first:last]), int(before[last] - before[first])
+        yield sizes[first:last], np.frombuffer(data, f"<u{len(data) // total}" if total else "<u4").astype(np.int64)
+        first = last
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
@@ -184,9 +189,10 @@ def pair_counts(aligned: DataFrame) -> DataFrame:
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pair, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for f in frames:
-            own, times = np.unique(_links(f["n_links"], f["links"]), return_counts=True)
-            pair, at = np.unique(np.concatenate([pair, own]), return_inverse=True)
-            n = np.bincount(at, np.concatenate([n, times]), len(pair)).astype(np.int64)
+            for _, found in _links(f["n_links"], f["links"]):
+                own, times = np.unique(found, return_counts=True)
+                pair, at = np.unique(np.concatenate([pair, own]), return_inverse=True)
+                n = np.bincount(at, np.concatenate([n, times]), len(pair)).astype(np.int64)
         yield pd.DataFrame({"pair": pair, "n": n})
 
     each = aligned.select("n_links", "links").mapInPandas(count, "pair long, n long")
@@ -214,9 +220,11 @@ def score_links(aligned: DataFrame, b_size: int) -> DataFrame:
     def score(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         pair, n, best = shared.value
         for n_links, links in columns:
-            at = np.searchsorted(pair, _links(n_links, links))
-            ends = np.concatenate(([0], np.cumsum(n_links))).astype(np.int64)
-            sums = [np.diff(np.concatenate(([0], np.cumsum(x[at], dtype=np.int64)))[ends]) for x in (best, n)]
-            yield pd.DataFrame({"n_best": sums[0], "count_sum": sums[1]})
+            sums = [np.zeros((2, 0), np.int64)]
+            for sizes, found in _links(n_links, links):
+                at, ends = np.searchsorted(pair, found), np.concatenate(([0], np.cumsum(sizes)))
+                running = [np.concatenate(([0], np.cumsum(x[at], dtype=np.int64))) for x in (best, n)]
+                sums.append(np.stack([np.diff(x[ends]) for x in running]))
+            yield pd.DataFrame(np.concatenate(sums, axis=1).T, columns=["n_best", "count_sum"])
 
     return aligned.withColumn("_score", score("n_links", "links")).select(*aligned.columns, "_score.*")
