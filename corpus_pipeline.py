@@ -15,8 +15,15 @@ from meterflow.llm.queries import tokenizer_file
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return quality.rate_documents(docs).where("kept").select(*docs.columns)
+    """Documents that pass the quality rules.
+
+    Rows of the same id and text share a verdict; null and empty texts fail. Verdicts find their documents by a
+    merge join whatever their number, so no table that grows with the corpus is sent to every executor.
+    """
+    key = F.xxhash64("text")
+    kept = quality.rate_documents(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), key.alias("_kept_key"))
+    match = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (key == F.col("_kept_key"))
+    return docs.join(kept.hint("merge"), match, "left_semi")
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
