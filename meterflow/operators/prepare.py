@@ -101,12 +101,12 @@ def fill_submission_days(submissions: DataFrame) -> DataFrame:
     return forward_fill(parsed, ["day_submitted"])
 
 
-def clean_submissions(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The whole sheet cleaned and filled, without a lookback.
+def clean_cells(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every sheet row with an account, its cells cleaned; blanks stay null.
 
     Columns: row_no, utility, account, day_submitted, rfp_name, broker.
     """
-    cleaned = drop_null_keys(submissions).join(profile_columns(profiles, "width"), UTILITY, "left").select(
+    return drop_null_keys(submissions).join(profile_columns(profiles, "width"), UTILITY, "left").select(
         "row_no",
         UTILITY,
         normalize_account(strip_text(F.col("account_raw")), F.col("width")).alias("account"),
@@ -114,7 +114,11 @@ def clean_submissions(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
         clean_rfp_name(F.col("rfp_raw")).alias("rfp_name"),
         strip_text(F.col("broker_raw")).alias("broker"),
     )
-    return forward_fill(cleaned, ["day_submitted", "rfp_name", "broker"])
+
+
+def clean_submissions(submissions: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The whole sheet cleaned and filled, without a lookback; columns as in ``clean_cells``."""
+    return forward_fill(clean_cells(submissions, profiles), ["day_submitted", "rfp_name", "broker"])
 
 
 def latest_submission_day(dated: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterflow.operators import prepare as prep
 from meterflow.plans import core
+from meterflow.plans.backfill import backfill
 from meterflow.plans.context import DEFAULT_LOOKBACK_DAYS
 from meterflow.plans.run import LEDGER_KEY, PullRun, pull_decisions
 from meterflow.session import work_dir
@@ -110,7 +111,8 @@ def run_isolated(run: PullRun) -> DataFrame:
     """Run all menu utilities together; if that fails, each on its own, so that one cannot stop the others.
 
     Utilities that fail on their own too are recorded in the ``errors`` table of the
-    state folder and left out of the result. If all fail, the first error is raised.
+    state folder and left out of the result. If all fail, the first error is raised. Decisions that the joint run had
+    stored still hold, so reports issued before it failed count as written.
     """
     try:
         run.run()
@@ -121,7 +123,7 @@ def run_isolated(run: PullRun) -> DataFrame:
     plans, failed = [], []
     for row in menu:
         try:
-            alone = PullRun(run.spark, run.ctx.inputs.root, run.state, run.ctx.lookback_days, run.ctx.as_of, [row[U]])
+            alone = PullRun(run.spark, run.ctx.inputs.root, run.state, run.ctx.lookback_days, run.ctx.as_of, [row[U]], after=run)
             alone.run()
             plans.append(pull_decisions(alone))
         except Exception as error:
@@ -217,3 +219,10 @@ def resume_pull(run: PullRun) -> DataFrame:
     """Finish a run that may have stopped part-way; returns every report it issued."""
     run.run()
     return issued_by_run(run)
+
+
+def backfill_runs(
+    spark: SparkSession, root: str, lookback_days: int = LB, first_day=None, last_day=None, state_dir: str | None = None
+) -> DataFrame:
+    """Catch up on missed days: issue what the daily pulls of a period would have issued, one row per report."""
+    return backfill(spark, root, _out(spark, state_dir, "backfill_runs"), lookback_days, first_day, last_day)

@@ -6,8 +6,10 @@ A run is a sequence of idempotent stages over one state folder:
    left out; the rest of their feed is still read.
 2. ``plan`` - decisions per deal, frozen under ``runs/<run_id>/plan`` so a
    resumed run acts on the same decisions.
-3. ``reports`` - the five report tables of every deal marked ``write``
-   (partition overwrite per deal) and one workbook per deal (atomic rename).
+3. ``reports`` - the five report tables of every deal marked ``write``, the
+   workbooks (atomic rename) and last the manifest. Each attempt writes its rows to
+   a folder of its own, clustered by report, and the manifest names the attempt that
+   holds a report, so what a stopped attempt left behind is never read.
 4. ``ledger`` - issued reports merged into the ledger on (utility, quarter,
    rfp_name, missing), with their write time.
 5. ``outbox`` - one message per issued report, merged on the same key.
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 from urllib.parse import quote, unquote, urlparse
 
 import pandas as pd
@@ -78,6 +81,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("report_id", T.LongType()),
         *[T.StructField(c, T.LongType()) for c in COUNT_COLUMNS],
         T.StructField("workbook_paths", T.ArrayType(T.StringType())),
+        T.StructField("attempt", T.StringType()),
     ]
 )
 
@@ -116,7 +120,8 @@ class PullRun:
     """One pull over ``root`` writing into ``state_dir``.
 
     ``utilities=None`` runs every menu utility; a list runs just those, in or
-    out of the menu, exactly as if they were the only ones.
+    out of the menu, exactly as if they were the only ones. A run ``after`` another that
+    failed acts on the decisions which that one had stored.
     """
 
     def __init__(
@@ -129,6 +134,7 @@ class PullRun:
         utilities: list[str] | None = None,
         run_id: str | None = None,
         part_rows: int = PART_ROWS,
+        after: PullRun | None = None,
     ):
         self.spark = spark
         self.state = state_dir.rstrip("/")
@@ -144,6 +150,7 @@ class PullRun:
         scope = "all" if utilities is None else "+".join(sorted(utilities))
         self.run_id = run_id or self.open_run(f"{self.ctx.as_of.isoformat()}_L{lookback_days}_{scope}")
         self.part_rows = part_rows
+        self.after = after
         self._frozen = False
 
     def open_run(self, name: str) -> str:
@@ -217,6 +224,8 @@ class PullRun:
         """Frozen decisions of the run (computed once per run id)."""
         if store.exists(self.spark, self.plan_path):
             return self.spark.read.parquet(self.plan_path)
+        if self.after and store.exists(self.spark, self.after.plan_path):
+            return store.write_once(self.ctx.scoped(self.spark.read.parquet(self.after.plan_path)), self.plan_path)
         self.freeze_inputs()
         decisions = self.ctx.named_decisions(self.issued()).select(*PLAN_COLUMNS)
         return store.write_once(decisions, self.plan_path)
@@ -225,10 +234,12 @@ class PullRun:
         return self.plan().where(F.col("decision") == st.WRITE)
 
     def report_tables(self, deals: DataFrame) -> dict[str, DataFrame]:
-        """The five sheets of the given deals as long tables keyed by deal and report id."""
+        """The five sheets of the given deals as long tables keyed by deal."""
         self.freeze_inputs()
-        ctx = self.ctx
-        keys = deals.select(*DEAL, "quarter", "missing", report_id().alias("report_id"))
+        return self.sheets(self.ctx, deals.select(*DEAL, "quarter", "missing"))
+
+    def sheets(self, ctx: RunContext, keys: DataFrame) -> dict[str, DataFrame]:
+        """The rows of ``ctx`` for each sheet of the deals in ``keys``, with the columns of ``keys``."""
         sheet_row = ctx.prepared_subs.groupBy(UTILITY, "account").agg(F.min("row_no").alias("sheet_row"))
         return {
             "Acct_Data": ctx.acct_data.join(sheet_row, [UTILITY, "account"], "left").join(keys, DEAL),
@@ -238,8 +249,13 @@ class PullRun:
             "ts_data": ctx.complete.join(keys, DEAL),
         }
 
-    def stored(self, name: str, schema: T.StructType) -> DataFrame:
-        return store.read_or_empty(self.spark, self.path("reports", name), schema)
+    def manifest(self) -> DataFrame:
+        return store.read_or_empty(self.spark, self.path("reports", "manifest"), MANIFEST_SCHEMA)
+
+    def report_rows(self, sheet: str) -> DataFrame:
+        """The rows of one sheet of all issued reports, with the columns of ``LEDGER_KEY``, ``report_id`` and ``attempt``."""
+        rows = self.spark.read.parquet(self.path("reports", TABLE_NAMES[sheet]))
+        return rows.join(self.manifest().select("report_id", "attempt"), ["report_id", "attempt"], "left_semi")
 
     def reports(self) -> DataFrame:
         """Write report tables and workbooks of deals marked write and not reported yet.
@@ -247,50 +263,45 @@ class PullRun:
         Returns the manifest of every deal the plan marks write.
         """
         deals = self.to_write()
-        done = self.stored("manifest", MANIFEST_SCHEMA).select(*LEDGER_KEY)
-        pending = deals.join(done, LEDGER_KEY, "left_anti")
-        pending_keys = pending.select(*LEDGER_KEY)
-        tables = self.report_tables(pending)
+        pending = deals.join(self.manifest(), LEDGER_KEY, "left_anti").select(*LEDGER_KEY, "folder", "file_name")
+        attempt = uuid.uuid4().hex
         stored = {}
-        for sheet, df in tables.items():
-            store.overwrite_partitions(df, self.path("reports", TABLE_NAMES[sheet]), [UTILITY, "report_id"])
-            stored[sheet] = self.stored(TABLE_NAMES[sheet], df.schema).join(pending_keys, LEDGER_KEY, "left_semi")
-        counts = pending.select(*LEDGER_KEY, "folder", "file_name", report_id().alias("report_id"))
-        for sheet, column in [("Acct_Data", "acct_rows"), ("867 Data", "usage_rows"), ("cal_summary", "cal_rows"),
-                              ("ts_data", "ts_rows")]:
-            counts = counts.join(stored[sheet].groupBy(*DEAL).agg(F.count(F.lit(1)).alias(column)), DEAL, "left")
-        tab = stored["tab_summary"].groupBy(*DEAL).agg(F.count_distinct("account").alias("tab_rows"))
-        counts = counts.join(tab, DEAL, "left")
-        zero = F.lit(0).cast("bigint")
-        manifest = counts.select(
-            *LEDGER_KEY, "folder", "file_name", "report_id",
-            *[F.coalesce(c, zero).alias(c) for c in COUNT_COLUMNS],
-        )
-        manifest = manifest.join(self.write_workbooks(stored, manifest), DEAL, "left")
-        store.overwrite_partitions(manifest.select(*MANIFEST_SCHEMA.fieldNames()), self.path("reports", "manifest"),
-                                   [UTILITY, "report_id"])
-        return self.stored("manifest", MANIFEST_SCHEMA).join(deals.select(*LEDGER_KEY), LEDGER_KEY, "left_semi")
-
-    def write_workbooks(self, stored: dict[str, DataFrame], manifest: DataFrame) -> DataFrame:
-        """Write every deal's workbook files; returns the paths per deal.
+        for sheet, df in self.report_tables(pending).items():
+            path = self.path("reports", TABLE_NAMES[sheet], f"attempt={attempt}")
+            # Files of a good size whatever the number of reports; a large report spans several.
+            clustered = df.withColumn("report_id", report_id()).hint("rebalance", "report_id").sortWithinPartitions("report_id")
+            clustered.write.parquet(path)
+            stored[sheet] = self.spark.read.schema(clustered.schema).parquet(path)
+        counts = pending.withColumn("report_id", report_id())
+        for sheet, column in zip(SHEETS, COUNT_COLUMNS, strict=True):
+            rows = F.count_distinct("account") if sheet == "tab_summary" else F.count(F.lit(1))
+            counts = counts.join(stored[sheet].groupBy("report_id").agg(rows.alias(column)), "report_id", "left")
+        manifest = counts.na.fill(0, COUNT_COLUMNS).join(self.write_workbooks(stored, counts), "report_id", "left")
+        # One file, so that all reports of the attempt are there at once.
+        committed = manifest.withColumn("attempt", F.lit(attempt)).select(*MANIFEST_SCHEMA.fieldNames())
+        committed.coalesce(1).write.mode("append").parquet(self.path("reports", "manifest"))
+        return self.manifest().join(deals.select(*LEDGER_KEY), LEDGER_KEY, "left_semi")
+
+    def write_workbooks(self, stored: dict[str, DataFrame], reports: DataFrame) -> DataFrame:
+        """Write every report's workbook files; returns the paths per ``report_id``.
 
         Each file holds the five sheets, with at most ``part_rows`` rows of each. Rows
         are numbered over range partitions and encoded per file, so the largest
         deal is spread over many tasks like any other rows.
         """
         tab = stored["tab_summary"].withColumn("month_end", F.col("month_end").cast("string"))
-        months = tab.groupBy(*DEAL).agg(F.array_sort(F.collect_set("month_end")).alias("months"))
+        months = tab.groupBy("report_id").agg(F.array_sort(F.collect_set("month_end")).alias("months"))
         use = F.map_from_entries(F.collect_list(F.struct("month_end", "prorated_use"))).alias("use")
-        sheets = stored | {"tab_summary": tab.groupBy(*DEAL, "account").agg(use)}
+        sheets = stored | {"tab_summary": tab.groupBy("report_id", "rfp_name", "account").agg(use)}
         rows = numbered_sheet_rows({
             sheet: df.withColumn("payload", F.to_json(F.struct(*SHEETS[sheet], *(["use"] if sheet == "tab_summary" else []))))
             for sheet, df in sheets.items()
-        })
+        }, ["report_id"])
         part = F.floor((F.col("row_order") - 1) / self.part_rows).cast("int")
         tagged = (
-            rows.select(*DEAL, "sheet", "row_order", part.alias("part"), "payload")
-            .join(manifest.select(*DEAL, "folder", "report_id"), DEAL)
-            .join(months, DEAL, "left")
+            rows.select("report_id", "sheet", "row_order", part.alias("part"), "payload")
+            .join(reports.select("report_id", "folder"), "report_id")
+            .join(months, "report_id", "left")
         )
         root = local_path(self.path("workbooks")) or self.path("workbooks")
 
@@ -298,8 +309,8 @@ class PullRun:
             return _encode_part(pdf, root)
 
         ship_package()
-        written = tagged.groupBy(*DEAL, "part").applyInPandas(encode, "utility string, rfp_name string, workbook_path string")
-        return written.groupBy(*DEAL).agg(F.array_sort(F.collect_list("workbook_path")).alias("workbook_paths"))
+        written = tagged.groupBy("report_id", "part").applyInPandas(encode, "report_id long, workbook_path string")
+        return written.groupBy("report_id").agg(F.array_sort(F.collect_list("workbook_path")).alias("workbook_paths"))
 
     def ledger(self) -> DataFrame:
         """Merge issued reports into the ledger; returns the rows added now."""
@@ -313,7 +324,7 @@ class PullRun:
 
     def outbox(self) -> DataFrame:
         """Queue a message for every issued report that has none yet; returns the messages added now."""
-        files = self.stored("manifest", MANIFEST_SCHEMA).select(*LEDGER_KEY, "workbook_paths")
+        files = self.manifest().select(*LEDGER_KEY, "workbook_paths")
         rows = self.issued().join(files, LEDGER_KEY, "left").select(
             *LEDGER_KEY,
             F.concat(F.col(UTILITY), F.lit("--"), F.col("rfp_name")).alias("subject"),
@@ -350,7 +361,7 @@ def _encode_part(pdf: pd.DataFrame, root: str) -> pd.DataFrame:
         sheets.append((sheet, cols, rows))
     path = "/".join([root, deal["folder"].strip("/"), f"{deal['report_id']}-{deal['part'] + 1:05d}.xlsx"])
     write_atomically(path, workbook_bytes(sheets))
-    return pd.DataFrame({UTILITY: [deal[UTILITY]], "rfp_name": [deal["rfp_name"]], "workbook_path": [path]})
+    return pd.DataFrame({"report_id": [deal["report_id"]], "workbook_path": [path]})
 
 
 def pull_decisions(run: PullRun) -> DataFrame:

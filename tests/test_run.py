@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterflow.plans import jobs
+from meterflow.plans.context import RunContext
 from meterflow.plans.run import PullRun
 from meterflow.sources.workbook import read_sheet_names, read_sheet_rows
 
@@ -72,6 +74,49 @@ def test_one_failing_utility_does_not_stop_the_others(spark, sf001, tmp_path, mo
     assert [(r.utility, r.reason) for r in spark.read.parquet(f"{state}/errors").collect()] == [(bad, "folder is read-only")]
 
 
+def issuing_utilities(spark, root) -> list[str]:
+    due = RunContext(spark, root, menu_only=True, windowed=True).decisions().where("decision = 'write'")
+    return sorted(r[0] for r in due.select("utility").distinct().collect())
+
+
+def test_reports_issued_before_a_late_failure_count_as_written(spark, sf001, tmp_path, monkeypatch):
+    queue, failed = PullRun.outbox, []
+
+    def outbox(run):
+        if not failed:
+            failed.append(run)
+            raise OSError("outbox is full")
+        return queue(run)
+
+    monkeypatch.setattr(PullRun, "outbox", outbox)
+    names = issuing_utilities(spark, sf001)[:2]
+    root = altered(spark, sf001, tmp_path / "few", utility_profiles=lambda t: t.withColumn("in_menu", F.col("utility").isin(names)))
+    state = str(tmp_path / "state")
+    issued = jobs.pull_all_utilities(spark, root, state_dir=state).where("decision = 'write'").count()
+    outbox = spark.read.parquet(f"{state}/outbox")
+    assert failed and issued == outbox.count() == spark.read.parquet(f"{state}/ledger").count() > 0
+    assert outbox.where("subject = concat(utility, '--', rfp_name) and body = rfp_name and attachment like '%.xlsx'").count() == issued
+
+
+def test_a_stopped_attempt_leaves_no_rows_in_reports(spark, sf001, tmp_path, monkeypatch):
+    state, write = str(tmp_path / "state"), PullRun.write_workbooks
+    utility = issuing_utilities(spark, sf001)[0]
+
+    def stop(*_):
+        raise OSError("stopped")
+
+    monkeypatch.setattr(PullRun, "write_workbooks", stop)
+    with pytest.raises(OSError):
+        PullRun(spark, sf001, state, utilities=[utility]).run()
+    monkeypatch.setattr(PullRun, "write_workbooks", write)
+    run = PullRun(spark, sf001, state, utilities=[utility])
+    run.run()
+    written = run.manifest().agg(F.sum("acct_rows"), F.sum("usage_rows"), F.sum("ts_rows")).first()
+    assert tuple(written) == tuple(run.report_rows(s).count() for s in ("Acct_Data", "867 Data", "ts_data"))
+    attempts = os.listdir(f"{state}/reports/acct_data")
+    assert len(attempts) == 2 and all(len(os.listdir(f"{state}/reports/acct_data/{a}")) <= 12 for a in attempts)
+
+
 def test_single_utility_run_matches_all_utilities(spark, sf001, tmp_path):
     everything = jobs.pull_all_utilities(spark, sf001, state_dir=str(tmp_path / "all"))
     utility = everything.where(F.col("decision") == "write").select("utility").first()[0]
