@@ -2,7 +2,8 @@
 
 Spaced seeds are fixed masks over consecutive words; the hash of a window takes
 only the words that the mask selects, so a replaced word in between does not
-matter. Equal hashes in a document and an item align the two, and the aligned
+matter. An item of a few words is cut into one part more than it may have replaced
+words, so one part is always intact. Equal hashes in a document and an item align the two, and the aligned
 words around the hit are compared one by one. The benchmark is taken in blocks
 of bounded size, each held against all documents.
 """
@@ -25,6 +26,7 @@ from meterflow.llm.common import saved, ship_modules
 # Positions marked 1 are compared. Two replaced words in a window of thirteen leave a hit to at least one of the masks
 # in nearly all places, and longer passages offer many windows.
 MASKS = ("11011011", "1110010111", "11001010111", "1111111")
+SHORT_ITEM = 13
 find_words = re.compile(r"\w+").findall
 _FILTER_BITS = 22
 
@@ -63,25 +65,36 @@ def spaced(words: np.ndarray, mask: str) -> np.ndarray:
 class Seeds:
     """The windows of a block of items, by spaced hash."""
 
-    def __init__(self, item_ids: list, texts: list[str | None]):
+    def __init__(self, item_ids: list, texts: list[str | None], similarity: float):
         self.item_ids = item_ids
         self.words = [word_hashes(t) for t in texts]
+        found: dict[str, list[tuple[np.ndarray, int, np.ndarray]]] = {m: [] for m in MASKS}
+        for item, words in enumerate(self.words):
+            if len(words) >= SHORT_ITEM:
+                for mask in MASKS:
+                    hashes = spaced(words, mask)
+                    found[mask].append((hashes, item, np.arange(len(hashes))))
+            elif len(words):
+                replaced = len(words) - math.ceil(similarity * len(words) - 1e-9)
+                edges = np.linspace(0, len(words), min(replaced + 1, len(words)) + 1).astype(int).tolist()
+                for low, high in zip(edges, edges[1:], strict=False):
+                    mask = "1" * (high - low)
+                    found.setdefault(mask, []).append((spaced(words[low:high], mask), item, np.array([low])))
         self.tables = []
-        for mask in MASKS:
-            per_item = [spaced(w, mask) for w in self.words]
-            sizes = [len(h) for h in per_item]
-            hashes = np.concatenate([np.zeros(0, np.uint64), *per_item])
-            item = np.repeat(np.arange(len(sizes)), sizes)
-            at = np.concatenate([np.zeros(0, np.int64), *(np.arange(n) for n in sizes)])
+        for mask, seeds in found.items():
+            if not seeds:
+                continue
+            hashes, at = (np.concatenate([s[k] for s in seeds]) for k in (0, 2))
+            item = np.repeat([s[1] for s in seeds], [len(s[0]) for s in seeds])
             order = np.argsort(hashes, kind="stable")
             seen = np.zeros(1 << _FILTER_BITS, bool)
             seen[hashes >> np.uint64(64 - _FILTER_BITS)] = True
-            self.tables.append((hashes[order], item[order], at[order], seen))
+            self.tables.append((mask, hashes[order], item[order], at[order], seen))
 
     def hits(self, words: np.ndarray) -> np.ndarray:
         """Distinct pairs of item number and document position at which the item would begin."""
         found = [np.zeros((0, 2), np.int64)]
-        for mask, (hashes, item, at, seen) in zip(MASKS, self.tables, strict=True):
+        for mask, hashes, item, at, seen in self.tables:
             own = spaced(words, mask)
             places = np.flatnonzero(seen[own >> np.uint64(64 - _FILTER_BITS)])
             low, high = (np.searchsorted(hashes, own[places], side) for side in ("left", "right"))
@@ -117,8 +130,8 @@ def benchmark_passages(
 
     Columns ``doc_id``, ``item_id``, ``first_word``, ``n_words`` and ``similarity``. A passage is a
     stretch of words aligned with an item in which windows of ``window`` words (a shorter
-    item: all its words) agree in at least ``similarity`` of them. Items shorter than the
-    shortest mask and null texts match nothing. ``item_id`` is returned as text. The
+    item: all its words) agree in at least ``similarity`` of them. Items and documents
+    without words match nothing. ``item_id`` is returned as text. The
     blocks of the benchmark hold about ``block_characters`` each.
     """
     ship_modules(docs.sparkSession)
@@ -131,7 +144,7 @@ def benchmark_passages(
             benchmark.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
             .select(F.col("item_id").cast("string"), "text").distinct().toPandas()
         )
-        seeds = docs.sparkSession.sparkContext.broadcast(Seeds(items["item_id"].tolist(), items["text"].tolist()))
+        seeds = docs.sparkSession.sparkContext.broadcast(Seeds(items["item_id"].tolist(), items["text"].tolist(), similarity))
 
         def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for f in frames:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 
@@ -131,6 +132,21 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert sorted(r.doc_id for r in decontaminate.without_benchmark(docs, items).collect()) == [2, 3, 4]
 
 
+def test_short_items_are_found_with_every_replacement_allowed():
+    around = decontaminate.word_hashes(" ".join(f"other{i}" for i in range(30)))
+    for n in range(1, 15):
+        item = [f"word{i}" for i in range(n)]
+        seeds = decontaminate.Seeds(["x"], [" ".join(item)], 0.8)
+        for replaced in range(n + 1):
+            for chosen in itertools.islice(itertools.combinations(range(n), replaced), 100):
+                changed = decontaminate.word_hashes(" ".join("new" if i in chosen else w for i, w in enumerate(item)))
+                passages = seeds.passages(np.concatenate([around, changed, around]), 13, 0.8)
+                good = [5 * (n - replaced) >= 4 * n]
+                if n > 13:  # windows of 13 words count by themselves
+                    good = [5 * sum(i not in chosen for i in range(k, k + 13)) >= 4 * 13 for k in range(n - 12)]
+                assert bool(passages) == any(good), (n, chosen)
+
+
 def test_toxic_segments_are_maximal():
     assert toxicity.toxic_segments([(0, 3.0), (2, 3.0), (20, 2.0)], 0.5) == [(0, 2, 5.5), (20, 20, 2.0)]
 
