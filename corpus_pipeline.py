@@ -21,7 +21,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     merge join whatever their number, so no table that grows with the corpus is sent to every executor.
     """
     key = F.xxhash64("text")
-    kept = quality.rate_documents(docs).where("kept").select(F.col("doc_id").alias("_kept_id"), key.alias("_kept_key"))
+    # The hash is taken first, so texts don't travel with the verdicts.
+    rated = quality.rate_documents(docs.select("doc_id", "text", "source", key.alias("_kept_key")))
+    kept = rated.where("kept").select(F.col("doc_id").alias("_kept_id"), "_kept_key")
     match = F.col("doc_id").eqNullSafe(F.col("_kept_id")) & (key == F.col("_kept_key"))
     return docs.join(kept.hint("merge"), match, "left_semi")
 
