@@ -5,7 +5,8 @@ of text. Each line has a ratio of text to tags. The ratios are smoothed with a
 Gaussian, and content reaches from the first line above a threshold to the last. It is then
 completed to the article or main element around it, so that its short lines stay,
 while menus, notices and other parts marked as such never count, unless the mark is
-on an element that holds the article.
+on an element that holds the article or most of the page's text: then it speaks of the
+layout. Readers' comments never become the article, however long they are.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from meterflow.llm.common import ship_modules
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is not part of what a reader came for.
 ASIDE = frozenset(
-    "script style noscript template head title nav footer aside form button select option textarea dialog menu "
+    "script style noscript template head title nav footer aside button select option textarea dialog menu "
     "iframe object svg canvas audio video".split()
 )
 # Elements that flow within a block of text; all others begin a new one.
@@ -42,6 +43,12 @@ MARKED = re.compile(
     r"complementary|contentinfo|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
+# Start tags that end an open paragraph.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote details dialog div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
+    "hr main menu nav ol p pre section table ul".split()
+)
 # Start tags that end an open element of the given kinds where authors leave the end tag out.
 ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
         "th": ("td", "th"), "option": ("option",)}
@@ -49,23 +56,24 @@ HOLDERS = frozenset(("ul", "ol", "dl", "table", "select", "menu"))
 
 
 class LineReader(HTMLParser):
-    """Collects the lines of a page: text, number of tags and the number of the region around each."""
+    """Collects the lines of a page: text, number of tags, region around it, marked element around it in that region."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, int]] = []
-        # Element, whether its text is left out, region, marked element around it.
+        self.lines: list[tuple[str, int, int, int]] = []
+        # Element, whether its text is left out, region, marked element.
         self.open: list[tuple[str, bool, int, int]] = []
         self.text: list[str] = []
-        self.wrappers = [0]  # the marked element around each region, 0 for none
-        self.tags = self.marked = 0
+        # Number 0 stands for none. A region and a marked element each have the marked element around them.
+        self.wrappers, self.marks, self.comments = [0], [0], [False]
+        self.tags = 0
 
     def _state(self) -> tuple[bool, int, int]:
         return self.open[-1][1:] if self.open else (False, 0, 0)
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            self.lines.append((text, self.tags, self._state()[1]))
+            self.lines.append((text, self.tags, *self._state()[1:]))
             self.tags = 0
         self.text.clear()
 
@@ -77,30 +85,35 @@ class LineReader(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
+        if tag in ENDS_PARAGRAPH:
+            k = len(self.open) - 1
+            while k >= 0 and self.open[k][0] in INLINE:
+                k -= 1
+            if k >= 0 and self.open[k][0] == "p":
+                del self.open[k:]
         for k in range(len(self.open) - 1, -1, -1):
             if self.open[k][0] in HOLDERS:
                 break
             if self.open[k][0] in ENDS.get(tag, ()):
                 del self.open[k:]
                 break
-        hidden, region, wrapper = self._state()
+        gone, region, mark = self._state()
         given = dict(attrs)
         names = " ".join(given.get(a) or "" for a in ("class", "id", "role"))
         # Whatever is in these is left out, while a marked element may hold the article itself.
         gone = (
-            tag in ASIDE or (tag == "header" and not region) or "hidden" in given
+            gone or tag in ASIDE or (tag == "header" and not region) or "hidden" in given
             or "display:none" in (given.get("style") or "").replace(" ", "").lower()
         )
-        if gone:
-            hidden, wrapper = True, -1
-        elif wrapper >= 0 and tag in REGION:
-            hidden, region = False, len(self.wrappers)
-            wrapper = 0 if tag == "main" else wrapper
-            self.wrappers.append(wrapper)
-        elif wrapper >= 0 and tag not in ("html", "body") and MARKED.search(names):
-            self.marked += 1
-            hidden, wrapper = True, self.marked
-        self.open.append((tag, hidden, region, wrapper))
+        if not gone and tag in REGION:
+            around = mark or self.wrappers[region]
+            region, mark = len(self.wrappers), 0
+            self.wrappers.append(0 if tag == "main" else around)
+        elif not gone and tag not in ("html", "body") and (tag == "form" or MARKED.search(names)):
+            self.marks.append(mark or self.wrappers[region])
+            self.comments.append(bool(COMMENTS.search(names)) or self.comments[self.marks[-1]])
+            mark = len(self.marks) - 1
+        self.open.append((tag, gone, region, mark))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -134,22 +147,36 @@ def content_lines(ratios: np.ndarray, sigma: float = 1.0, share: float = 0.5) ->
     return (at >= found[0]) & (at <= found[-1])
 
 
-def without_asides(lines: list[tuple[str, int, int]], wrappers: list[int]) -> list[tuple[str, int, int]]:
-    """``lines`` without the regions that belong to a menu, the comments or the like.
+def without_asides(reader: LineReader) -> list[tuple[str, int, int]]:
+    """Text, tags and region of the lines outside menus, comments and the like. Tags of lines left out count for the next.
 
-    Those are the regions in marked elements, except in the one that holds the longest
-    region of the page: its mark speaks of the layout. Tags of lines left out count for the next.
+    The marked element around the longest region of the page counts, as does one that holds most of the text of a
+    page without regions. Comments count only where there is nothing else.
     """
-    sizes = [0] * len(wrappers)
-    for text, _, region in lines:
-        sizes[region] += len(text) if region else 0
-    allowed = (0, wrappers[max(range(len(sizes)), key=sizes.__getitem__)])
-    out, before = [], 0
-    for text, tags, region in lines:
-        if wrappers[region] in allowed:
-            out.append((text, tags + before, region))
-        before = 0 if wrappers[region] in allowed else before + tags
-    return out
+    lines, wrappers, marks = reader.lines, reader.wrappers, reader.marks
+    regions, held = [0] * len(wrappers), [0] * len(marks)
+    for text, _, region, mark in lines:
+        regions[region] += len(text) if region else 0
+        while mark:
+            held[mark] += len(text)
+            mark = marks[mark]
+    for comments in (False, True):
+        layout = {0}
+        around = [r for r in range(1, len(wrappers)) if regions[r] and (comments or not reader.comments[wrappers[r]])]
+        if around:
+            layout.add(wrappers[max(around, key=regions.__getitem__)])
+        elif len(wrappers) == 1:
+            total = sum(len(text) for text, _, _, mark in lines if comments or not reader.comments[mark])
+            layout |= {m for m in range(1, len(marks)) if 2 * held[m] > total and (comments or not reader.comments[m])}
+        out, before = [], 0
+        for text, tags, region, mark in lines:
+            kept = wrappers[region] in layout and mark in layout
+            if kept:
+                out.append((text, tags + before, region))
+            before = 0 if kept else before + tags
+        if out:
+            return out
+    return []
 
 
 def main_text(html: str | None) -> str:
@@ -158,7 +185,7 @@ def main_text(html: str | None) -> str:
     reader.feed(html or "")
     reader.close()
     reader.end_line()
-    lines = without_asides(reader.lines, reader.wrappers)
+    lines = without_asides(reader)
     if not lines:
         return ""
     region = np.array([r for _, _, r in lines])

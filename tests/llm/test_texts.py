@@ -198,6 +198,21 @@ def test_articles_in_marked_wrappers_count():
         assert html_text.main_text(page) == expected
 
 
+def test_articles_in_forms_marked_pages_and_beside_long_comments():
+    story, expected = "<p>" + "Long text. " * 30 + "</p><p>End.</p>", ("Long text. " * 30).strip() + "\nEnd."
+    comment = "<div class='comments'><article><p>" + "I disagree. " * 90 + "</p></article></div>"
+    for page in (
+        f"<form><article>{story}</article></form>",
+        f"<form><input><div>{story}</div></form>",
+        f"<div class='page nav-open'><div class='menu'><p>Menu</p></div>{story}</div>",
+        f"<article><p class='notice'>Moved<div>{story}</div></article>",
+        f"<article>{story}</article>{comment}",
+        f"{story}<div id='comments'><p>{'I disagree. ' * 90}</p></div>",
+    ):
+        assert html_text.main_text(page) == expected
+    assert html_text.main_text("<div id='comments'><p>Nothing else.</p></div>") == "Nothing else."
+
+
 def test_short_paragraphs_beside_a_very_long_one_stay():
     long, short = "Long text. " * 900, [f"Paragraph {i} of some words. " * 7 for i in range(15)]
     expected = "\n".join(x.strip() for x in (long, *short))
