@@ -56,10 +56,11 @@ def repeated_lines(
     short, when an earlier document consists of it.
     Documents without such lines have no row.
     """
-    windows = saved(_windows(docs, text, doc_id, min_lines, min_chars), "line-windows")
+    windows = _windows(docs, text, doc_id, min_lines, min_chars)
     shared = windows.groupBy("fingerprint").agg(F.count("*").alias("n")).where("n > 1").select("fingerprint")
     place = F.struct("_id", "_h", "at")
-    candidates = windows.join(shared, "fingerprint", "left_semi")
+    # Only windows that may be repeated are stored; most lines of a corpus occur once.
+    candidates = saved(windows.join(shared, "fingerprint", "left_semi").drop("fingerprint"), "line-windows")
     first = candidates.groupBy("window").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     return (
         candidates.join(first, "window")
@@ -76,15 +77,18 @@ def dedup_lines(
 
     Every row stays, with an empty text when all its lines go. Null and empty texts
     stay as they are. Exact repeats of a row are one document and lose the same lines.
+    Other columns may have any name; one called ``n_removed`` is replaced.
     """
     found = saved(repeated_lines(docs, text, doc_id, min_lines, min_chars), "repeated-lines")
-    match = F.col(doc_id).eqNullSafe(F.col("_id")) & (F.xxhash64(F.col(text)) == F.col("_h"))
-    parts = F.when(F.col("lines").isNotNull(), F.split(F.col(text), "\n"))
-    joined = settled(docs.join(found, match, "left").withColumn("_parts", parts))
-    left = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), F.col("lines"))
-    return (
-        joined.withColumn(text, F.when(F.col("lines").isNull(), F.col(text)).otherwise(
-            F.array_join(F.transform(left, lambda i: F.get("_parts", i)), "\n")))
-        .withColumn("n_removed", F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")))
-        .drop("_id", "_h", "_parts", "lines")
+    # The given columns travel inside one struct, where their names can't meet those used here.
+    row = F.col("row")
+    match = row[doc_id].eqNullSafe(F.col("_id")) & (F.xxhash64(row[text]) == F.col("_h"))
+    parts = F.when(F.col("lines").isNotNull(), F.split(row[text], "\n"))
+    joined = settled(docs.select(F.struct(*docs.columns).alias("row")).join(found, match, "left").withColumn("parts", parts))
+    left = F.array_except(F.sequence(F.lit(0), F.size("parts") - 1), F.col("lines"))
+    cleaned = F.when(F.col("lines").isNull(), row[text]).otherwise(
+        F.array_join(F.transform(left, lambda i: F.get("parts", i)), "\n"))
+    return joined.select(
+        *[(cleaned if c == text else row[c]).alias(c) for c in docs.columns if c != "n_removed"],
+        F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).alias("n_removed"),
     )

@@ -2,17 +2,19 @@
 
 Fingerprints are joined with themselves along a binary trie. A pair of trie nodes
 carries the number of bits in which their paths differ; each step goes down to
-the pairs of their children and drops those over the budget. Two fingerprints
-within ``max_bits`` agree on at least one of ``max_bits + 1`` blocks of bits, so the trie
-is laid once for each block, that block first: its subtrees below equal blocks are
-independent tasks, and their budget starts unspent. Subtrees with many
-fingerprints are cut into pieces, and pairs of pieces are the tasks. A task returns
+the pairs of their children and drops those over the budget. Of ``max_bits + k`` blocks of
+bits, two fingerprints within ``max_bits`` agree on at least ``k``, so the trie is laid once for
+each choice of ``k`` blocks, those first: its subtrees below equal blocks are
+independent tasks, and their budget starts unspent. ``k`` follows from the number of
+fingerprints and keeps subtrees small in a corpus of any size. Subtrees that are large
+all the same are cut into pieces, and pairs of pieces are the tasks. A task returns
 only enough links to connect what it found connected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations, count
 
 import numpy as np
 import pandas as pd
@@ -107,13 +109,26 @@ def forest(n: int, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return root
 
 
-def near_links(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """Links ``a``-``b`` that connect all fingerprints of ``distinct`` (column ``fp``) within ``max_bits`` of each other."""
-    edges = np.linspace(0, BITS, max_bits + 2).astype(int)
-    blocks = [
-        F.struct(F.lit(k).alias("block"), F.shiftrightunsigned("fp", int(lo)).bitwiseAND((1 << int(hi - lo)) - 1).alias("value"))
-        for k, (lo, hi) in enumerate(zip(edges, edges[1:], strict=False))
-    ]
+def blocks_in_key(fingerprints: int, max_bits: int) -> int:
+    """How many equal blocks a subtree needs to hold at most ``PIECE`` of so many evenly spread fingerprints."""
+    return next(k for k in count(1) if fingerprints >> (BITS * k // (max_bits + k)) <= PIECE)
+
+
+def block_masks(max_bits: int, chosen: int) -> list[int]:
+    """The bits of every choice of ``chosen`` out of ``max_bits + chosen`` blocks, as signed numbers."""
+    edges = np.linspace(0, BITS, max_bits + chosen + 1).astype(int).tolist()
+    blocks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:], strict=False)]
+    masks = [sum(some) for some in combinations(blocks, chosen)]
+    return [m - (1 << BITS) if m >> (BITS - 1) else m for m in masks]
+
+
+def near_links(distinct: DataFrame, max_bits: int, chosen: int | None = None) -> DataFrame:
+    """Links ``a``-``b`` that connect all fingerprints of ``distinct`` (column ``fp``) within ``max_bits`` of each other.
+
+    ``chosen`` blocks make a key; their number changes the work, never the result.
+    """
+    masks = block_masks(max_bits, chosen or blocks_in_key(distinct.count(), max_bits))
+    blocks = [F.struct(F.lit(k).alias("block"), F.col("fp").bitwiseAND(F.lit(m).cast("long")).alias("value")) for k, m in enumerate(masks)]
     keyed = distinct.select("fp", F.explode(F.array(*blocks)).alias("k")).select("fp", "k.*")
     sizes = keyed.groupBy("block", "value").agg(F.count("*").alias("n")).where("n > 1")
     pieces = F.ceil(F.col("n") / PIECE).cast("int")

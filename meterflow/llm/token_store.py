@@ -12,7 +12,9 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import accumulate
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -115,3 +117,33 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 
     kind = shards.schema["doc_id"].dataType.elementType.simpleString()
     return shards.mapInPandas(documents, f"doc_id {kind}, start long, n_tokens long, ids binary")
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list) -> DataFrame:
+    """``doc_id``, ``n_tokens`` and ``ids`` (packed, four bytes each) of a few documents of a store.
+
+    The ids of all shards are searched first; then only the shards that hold a wanted
+    document are read, and only its own bytes are decompressed. Documents that share an id
+    each get a row; ids that the store doesn't have get none.
+    """
+    shards = spark.read.parquet(f"{path}/shards")
+    kind = shards.schema["doc_id"].dataType.elementType.simpleString()
+    wanted = F.array(*map(F.lit, doc_ids)).cast(f"array<{kind}>")
+    places = shards.where(F.arrays_overlap("doc_id", wanted)).select("part", "shard").collect()
+    here = reduce(or_, [(F.col("part") == r.part) & (F.col("shard") == r.shard) for r in places], F.lit(False))
+    ends = F.concat(F.slice("offset", 2, F.size("offset")), F.array(F.octet_length("data").cast("long")))
+    index = F.arrays_zip("doc_id", "n_tokens", "offset", ends.alias("end"))
+    found = shards.where(here).select(
+        "dictionary", "width", "data", F.explode(F.filter(index, lambda x: F.array_contains(wanted, x["doc_id"]))).alias("x"))
+    piece = F.substring("data", (F.col("x.offset") + 1).cast("int"), (F.col("x.end") - F.col("x.offset")).cast("int"))
+    dictionaries = {r.dictionary: bytes(r.bytes) for r in spark.read.parquet(f"{path}/dictionary").collect()}
+
+    @F.pandas_udf("binary")
+    def unpack(dictionary: pd.Series, width: pd.Series, data: pd.Series) -> pd.Series:
+        packers = {k: zstandard.ZstdDecompressor(dict_data=zstandard.ZstdCompressionDict(dictionaries[k])) for k in dictionary.unique()}
+        return pd.Series([
+            np.frombuffer(packers[k].decompress(d), f"<u{w}").astype("<u4").tobytes()
+            for k, w, d in zip(dictionary, width, data, strict=True)
+        ])
+
+    return found.select("x.doc_id", "x.n_tokens", unpack("dictionary", "width", piece).alias("ids"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from meterflow.llm import simhash
@@ -26,7 +27,13 @@ def test_fingerprint_counts_bits_of_all_shingles():
     assert [simhash.fingerprint(t, 4) for t in texts] == [plain_fingerprint(t) for t in texts]
 
 
-def test_groups_equal_brute_force(spark):
+def test_keys_grow_with_the_corpus():
+    assert [simhash.blocks_in_key(n, 4) for n in (0, 10**5, 10**9, 10**11)] == [1, 1, 2, 4]
+    assert [len(simhash.block_masks(4, k)) for k in (1, 2, 3)] == [5, 15, 35]
+
+
+@pytest.mark.parametrize("chosen", [None, 3])
+def test_groups_equal_brute_force(spark, chosen):
     rng = random.Random(2)
     centres = [rng.getrandbits(64) for _ in range(60)]
     values = {c ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 5))) for c in centres for _ in range(12)}
@@ -34,7 +41,7 @@ def test_groups_equal_brute_force(spark):
     values |= {centres[0] ^ (1 << a) ^ (1 << b) for a in range(40) for b in range(a)}
     values = sorted(values)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fp long"), 4)
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in signed], "fp long"), 4, chosen)
     root = {r.node: r.root for r in connected_components(links).collect()}
     expected = list(range(len(values)))
 

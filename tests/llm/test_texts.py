@@ -45,6 +45,9 @@ def test_token_store_returns_what_was_written(spark, docs):
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in got] == ids
     assert [r.doc_id for r in got] == [None, 0, 1, 2, 3, 4, 5, 6, 6]
     assert [r.start for r in got] == [sum(map(len, ids[:i])) for i in range(len(ids))]
+    some = {(r.doc_id, r.n_tokens, bytes(r.ids)) for r in token_store.read_documents(spark, path, [3, 6, 77]).collect()}
+    assert some == {(r.doc_id, r.n_tokens, bytes(r.ids)) for r in got if r.doc_id in (3, 6)}
+    assert token_store.read_documents(spark, path, [77]).count() == 0
 
 
 def test_repeated_bytes_equal_brute_force(spark):
@@ -112,6 +115,30 @@ def test_later_runs_of_lines_go(spark):
     assert got == {1: "a\nb\nc", 2: "x\ny", 3: "b\nz", 5: None, 6: "", 7: "q"}
 
 
+def test_deleted_lines_equal_brute_force(spark):
+    kinds = ["a", "b", "c", "d e", "", " ", "long " * 12]
+    texts = ["\n".join(RNG.choices(kinds, k=RNG.randint(1, 9))) for _ in range(60)]
+    seen, expected = set(), []
+    for text in texts:
+        parts = text.split("\n")
+        full = [(i, x.strip()) for i, x in enumerate(parts) if x.strip()]
+        windows = [full[k:k + 2] for k in range(len(full) - 1)]
+        windows += [[line] for line in full if len(line[1]) >= 50 or len(full) == 1]
+        gone = set()
+        for window in windows:
+            key = tuple(x for _, x in window)
+            if key in seen:
+                gone |= set(range(window[0][0], window[-1][0] + 1))
+            seen.add(key)
+        expected.append(("\n".join(x for i, x in enumerate(parts) if i not in gone), len(gone)))
+    rows = [(i, text, "x", i, "y") for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lines string, _id int, _h string")
+    got = lines.dedup_lines(docs).orderBy("doc_id").collect()
+    assert [(r.text, r.n_removed) for r in got] == expected
+    assert [(r.lines, r._id, r._h) for r in got] == [(r[2], r[3], r[4]) for r in rows]
+    assert lines.dedup_lines(docs.limit(0)).count() == 0
+
+
 def test_single_long_lines_and_documents_of_one_line_go(spark):
     long = "a paragraph that is long enough to be a run of its own, whatever is around it"
     rows = [(1, f"a\n{long}\nb"), (2, f"c\n{long}\nd\na"), (3, long), (4, "brief"), (5, "brief"), (6, "brief\nnew"), (7, "文" * 60), (8, "文" * 60)]
