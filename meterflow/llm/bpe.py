@@ -26,6 +26,8 @@ from meterflow.llm.common import ship_modules
 from meterflow.llm.recent import Recent, no_cycles
 
 NONE = np.iinfo(np.int64).max
+# Pieces of text that a worker keeps the ids of, at about 200 bytes each; twice as many just before it forgets some.
+REMEMBERED = 250_000
 
 
 def byte_letters() -> list[str]:
@@ -60,8 +62,7 @@ class WordPieces:
         # The library's own steps, as Unicode versions differ.
         self.normal = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()]).normalize_str
         self.cut = pre_tokenizers.Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
-        self.known = Recent(self._learn)
-        self.merged_words = Recent(lambda words: self.merge([w.encode() for w in words]))
+        self.known = Recent(self._learn, REMEMBERED)
 
     def _leaf(self, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Rank and place, as one number, of the pairs ``left``-``right``; NONE where they don't merge."""
@@ -141,8 +142,11 @@ class WordPieces:
     def _learn(self, chunks: list[str]) -> list[bytes]:
         """The ids of chunks of text that hold no space."""
         words = [*map(self._words, chunks)]
-        ids = iter(self.merged_words.look_up([w for found in words for w in found]))
-        return [b"".join(islice(ids, len(found))) for found in words]
+        # A plain word often stood alone before, so its ids are known; the others are merged together.
+        ids = {w: self.known.recall(w) if w.isalpha() and max(w) < "\u0250" else None for found in words for w in found}
+        new = [w for w, x in ids.items() if x is None]
+        ids.update(zip(new, self.merge([w.encode() for w in new]), strict=True))
+        return [b"".join([ids[w] for w in found]) for found in words]
 
     @no_cycles()
     def encode(self, texts: list[str | None]) -> list[bytes]:

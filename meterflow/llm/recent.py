@@ -29,10 +29,16 @@ class Recent(dict):
         super().__init__()
         self.compute, self.size, self.older = compute, size, {}
 
+    def recall(self, key: object) -> object | None:
+        """The result of ``key`` if it is still known."""
+        found = self.get(key)
+        return self.older.get(key) if found is None else found
+
     def look_up(self, keys: list) -> list:
         """The result of every key; new keys are computed together."""
         if len(self) > self.size:
-            self.older = dict(self)
+            self.older.clear()
+            self.older.update(self)
             self.clear()
         found = [*map(self.get, keys)]
         missing = [i for i, x in enumerate(found) if x is None]
