@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import dates as fd
 from meterflow.functions import text as ft
-from meterflow.operators import followup
+from meterflow.operators import followup, history
 from meterflow.operators import prepare as prep
 from meterflow.operators import quality as qa
 from meterflow.operators import sheets
@@ -457,6 +457,18 @@ def cap_tags_for_submissions(spark: SparkSession, root: str, lookback_days: int
     return st.cap_tags_for_submissions(ctx.status, snap, ctx.profiles)
 
 
+def cap_tag_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every account's capacity and transmission tags over time, to price or check a deal with the tags of any day."""
+    inp = Inputs(spark, root)
+    return history.cap_tag_history(inp.snapshots, inp.profiles)
+
+
+def meter_history(spark: SparkSession, root: str) -> DataFrame:
+    """Each meter's usage with every day counted once, whatever was corrected, redelivered or overlaps."""
+    inp = Inputs(spark, root)
+    return history.meter_history(inp.usage, inp.files, inp.profiles)
+
+
 # --- feed quality -----------------------------------------------------------------------------
 
 

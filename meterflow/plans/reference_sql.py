@@ -641,6 +641,42 @@ SELECT utility, rfp_name, month_end, accounts, metered_accounts, energy, peak_kw
 FROM dm"""
 
 
+CAP_TAG_HISTORY_SQL = f"""
+WITH files AS (
+  SELECT utility, modification_time, min(file_name) AS file_name FROM cap_snapshots GROUP BY ALL),
+numbered AS (
+  SELECT *, row_number() OVER w AS seq, lead(modification_time) OVER w AS next_time
+  FROM files WINDOW w AS (PARTITION BY utility ORDER BY modification_time)),
+listed AS (
+  SELECT c.utility, {_pad('c.account_raw')} AS account, n.seq, n.modification_time, n.next_time, c.cap_tag, c.trans_tag
+  FROM cap_snapshots c JOIN numbered n USING (utility, modification_time, file_name) LEFT JOIN utility_profiles p USING (utility)
+  WHERE c.account_raw IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY c.utility, account, n.seq ORDER BY c.row_idx) = 1),
+islands AS (
+  SELECT *, seq - row_number() OVER (PARTITION BY utility, account, cap_tag, trans_tag ORDER BY seq) AS island FROM listed)
+SELECT utility, account, min(modification_time), arg_max(struct_pack(t := next_time), seq).t, cap_tag, trans_tag
+FROM islands GROUP BY utility, account, cap_tag, trans_tag, island"""
+
+METER_HISTORY_SQL = f"""
+WITH typed AS (
+  SELECT u.utility, {_pad('u.account_raw')} AS account, u.meter_no, {_parse('u.from_raw')} AS from_date,
+         {_parse('u.to_raw')} - p.end_offset AS end_date, coalesce(u.projected_usage, u.total_usage) AS qty, f.modification_time
+  FROM usage_raw u LEFT JOIN utility_profiles p USING (utility) LEFT JOIN feed_files f USING (file_id)),
+readings AS (
+  SELECT utility, account, meter_no, from_date, end_date, qty, min(modification_time) AS delivered_at
+  FROM typed WHERE account IS NOT NULL AND meter_no IS NOT NULL AND qty IS NOT NULL AND end_date >= from_date GROUP BY ALL),
+days AS (
+  SELECT *, unnest(generate_series(from_date, end_date, INTERVAL 1 DAY))::DATE AS day FROM readings),
+owned AS (
+  SELECT * FROM days QUALIFY row_number() OVER (PARTITION BY utility, account, meter_no, day
+    ORDER BY delivered_at DESC NULLS LAST, from_date DESC, end_date DESC, qty DESC) = 1),
+marked AS (
+  SELECT *, day - (row_number() OVER (PARTITION BY utility, account, meter_no, from_date, end_date, qty ORDER BY day))::INTEGER AS island
+  FROM owned)
+SELECT utility, account, meter_no, min(day), max(day), delivered_at, qty / (end_date - from_date + 1) * count(*)
+FROM marked GROUP BY utility, account, meter_no, from_date, end_date, qty, delivered_at, island"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
     return {
@@ -713,4 +749,6 @@ def reference_sql() -> dict[str, str]:
         "forward_fill_dates": FORWARD_FILL_DATES_SQL,
         "cap_tags_for_submissions": CAP_TAGS_FOR_SUBMISSIONS_SQL,
         "deal_load_factor": DEAL_LOAD_FACTOR_SQL,
+        "cap_tag_history": CAP_TAG_HISTORY_SQL,
+        "meter_history": METER_HISTORY_SQL,
     }
