@@ -173,11 +173,12 @@ class WordPieces:
 _loaded: dict[str, WordPieces] = {}
 
 
-def pieces_of(name: str) -> WordPieces:
+def pieces_of(name: str, remembered: int = REMEMBERED) -> WordPieces:
     """This worker's ``WordPieces`` for a tokenizer file sent along with the application."""
     if name not in _loaded:
         with open(SparkFiles.get(name), encoding="utf-8") as f:
             _loaded[name] = WordPieces(f.read())
+    _loaded[name].known.size = remembered
     return _loaded[name]
 
 

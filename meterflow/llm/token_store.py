@@ -43,12 +43,13 @@ def train_dictionary(docs: DataFrame, tokenizer: str, width: int, text: str, row
 
 def write_tokens(
     docs: DataFrame, tokenizer: str, path: str, end_id: int, text: str = "text", doc_id: str = "doc_id",
-    shard_bytes: int = 8_000_000, sample_rows: int = 1000, dictionary_bytes: int = 65_536,
+    shard_bytes: int = 8_000_000, sample_rows: int = 1000, dictionary_bytes: int = 65_536, remembered: int = 500_000,
 ) -> None:
     """Write the ids of every text, each followed by ``end_id``, to a new store at ``path``.
 
     Documents come in ascending order of id, those without one first; equal ids in order
-    of their text's hash. Null and empty texts have only the end id.
+    of their text's hash. Null and empty texts have only the end id. Workers keep the ids of
+    about ``remembered`` pieces of text.
     """
     spark = docs.sparkSession
     name = send_tokenizer(docs, tokenizer)
@@ -76,7 +77,7 @@ def write_tokens(
         for f in frames:
             each = iter(f["doc_id"].astype(object).where(f["doc_id"].notna(), None))
             for batch in batches(f["text"]):
-                for ids in pieces_of(name).encode(batch):
+                for ids in pieces_of(name, remembered).encode(batch):
                     values = np.frombuffer(ids + end, "<u4")
                     doc_ids.append(next(each))
                     counts.append(len(values))
