@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterflow.functions import dates as fd
 from meterflow.functions import text as ft
-from meterflow.operators import followup, history
+from meterflow.operators import followup, history, pricing
 from meterflow.operators import prepare as prep
 from meterflow.operators import quality as qa
 from meterflow.operators import sheets
@@ -632,3 +632,19 @@ def forecast_usage(
         cutoff = ctx.complete.agg(F.last_day(F.add_months(F.max("month_end"), -12))).first()[0]
     known = _valid(ctx.deal_readings, ctx.profiles).where(F.col("end_date") <= F.lit(cutoff).cast("date"))
     return followup.forecast_usage(known, ctx.complete, cutoff)
+
+
+# --- pricing ----------------------------------------------------------------------------------
+
+ALL_DAYS = 100_000
+
+
+def linked_deals(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of deals that share accounts, so that one customer's load isn't priced twice."""
+    return pricing.linked_deals(_ctx(spark, root).cleaned_subs)
+
+
+def estimate_missing_accounts(spark: SparkSession, root: str, lookback_days: int = LB) -> DataFrame:
+    """Expected yearly usage of submitted accounts, so that a deal can be priced before the last utility answers."""
+    known = pricing.yearly_use(_ctx(spark, root, ALL_DAYS).profile).checkpoint()
+    return pricing.estimate_missing_accounts(_ctx(spark, root, lookback_days).status, known)

@@ -17,6 +17,7 @@ from meterflow.operators import prepare as prep
 from meterflow.plans import core
 from meterflow.plans.backfill import backfill
 from meterflow.plans.context import DEFAULT_LOOKBACK_DAYS
+from meterflow.plans.late import issue_late_reports
 from meterflow.plans.run import LEDGER_KEY, PullRun, pull_decisions
 from meterflow.session import work_dir
 from meterflow.sources import store
@@ -226,3 +227,10 @@ def backfill_runs(
 ) -> DataFrame:
     """Catch up on missed days: issue what the daily pulls of a period would have issued, one row per report."""
     return backfill(spark, root, _out(spark, state_dir, "backfill_runs"), lookback_days, first_day, last_day)
+
+
+def late_reports(
+    spark: SparkSession, root: str, lookback_days: int = LB, as_of=None, state_dir: str | None = None
+) -> DataFrame:
+    """Issue the reports of deals that left the lookback before their usage was back, one row per report."""
+    return issue_late_reports(spark, root, _out(spark, state_dir, "late_reports"), lookback_days, as_of)

@@ -676,6 +676,25 @@ marked AS (
 SELECT utility, account, meter_no, min(day), max(day), delivered_at, qty / (end_date - from_date + 1) * count(*)
 FROM marked GROUP BY utility, account, meter_no, from_date, end_date, qty, delivered_at, island"""
 
+LINKED_DEALS_SQL = _with(SUBMISSION_CTES).replace("WITH", "WITH RECURSIVE", 1) + """,
+named AS (SELECT * FROM subs_all WHERE rfp_name <> ''),
+listed AS (SELECT DISTINCT utility, rfp_name, account FROM named),
+links AS (
+  SELECT DISTINCT a.utility, a.rfp_name AS x, b.rfp_name AS y
+  FROM listed a JOIN listed b USING (utility, account) WHERE a.rfp_name <> b.rfp_name),
+reach AS (
+  SELECT utility, x, y FROM links UNION SELECT r.utility, r.x, l.y FROM reach r JOIN links l ON l.utility = r.utility AND l.x = r.y),
+grouped AS (SELECT utility, x AS rfp_name, min(y) AS group_name FROM reach GROUP BY utility, x),
+sizes AS (
+  SELECT utility, group_name, count(DISTINCT rfp_name) AS deals, count(DISTINCT account) AS accounts,
+         count(DISTINCT nullif(broker, '')) AS brokers
+  FROM named JOIN grouped USING (utility, rfp_name) GROUP BY utility, group_name),
+shared AS (
+  SELECT utility, rfp_name, count(*) AS shared_accounts FROM (
+    SELECT *, count(*) OVER (PARTITION BY utility, account) AS n FROM listed) WHERE n > 1 GROUP BY utility, rfp_name)
+SELECT utility, rfp_name, group_name, deals, accounts, brokers, shared_accounts
+FROM grouped JOIN sizes USING (utility, group_name) JOIN shared USING (utility, rfp_name)"""
+
 
 def reference_sql() -> dict[str, str]:
     """Reference SQL by job name."""
@@ -751,4 +770,5 @@ def reference_sql() -> dict[str, str]:
         "deal_load_factor": DEAL_LOAD_FACTOR_SQL,
         "cap_tag_history": CAP_TAG_HISTORY_SQL,
         "meter_history": METER_HISTORY_SQL,
+        "linked_deals": LINKED_DEALS_SQL,
     }
