@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+import uuid
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -60,6 +61,12 @@ def settled(df: DataFrame) -> DataFrame:
     return df.withColumn("_part", F.spark_partition_id()).where("_part >= 0").drop("_part")
 
 
+def set_aside(docs: DataFrame, *names: str) -> tuple[DataFrame, dict[str, str]]:
+    """``docs`` with columns called like one of ``names`` renamed, and the mapping that names them back."""
+    aside = {c: f"{c}_{uuid.uuid4().hex}" for c in docs.columns if c.lower() in names}
+    return docs.withColumnsRenamed(aside), {new: old for old, new in aside.items()}
+
+
 def words(text: Column) -> Column:
     """The runs of characters between white space, in order; none for null or blank text."""
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import WHITE_RUN, WHITE_SPACE, saved, settled, words
+from meterflow.llm.common import WHITE_RUN, WHITE_SPACE, saved, set_aside, settled, words
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 3
@@ -112,8 +112,10 @@ def rate_documents(docs: DataFrame, max_removed: float = 0.5, min_words: int = 5
     repeated windows. ``kept``: passes that and keeps at least ``1 - max_removed`` of
     its words once the lines frequent on its host are taken out. Null or empty text
     fails. Rows with the same id are rated each by its own text; exact repeats alike.
+    Other columns may have any name; those called like a result are replaced.
     """
     text, doc_id = options.get("text", "text"), options.get("doc_id", "doc_id")
+    docs, names = set_aside(docs, "_key", "_id", "_h", "_w", "_l", "_s", "_p", "_part", "removed_words")
     # The text's hash goes into the join, so that the text itself needn't where it isn't asked for.
     rated = text_statistics(docs.withColumn("_key", F.xxhash64(F.col(text))), text).withColumn(
         "base_failed", (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -125,4 +127,5 @@ def rate_documents(docs: DataFrame, max_removed: float = 0.5, min_words: int = 5
         .withColumn("kept", ~F.col("base_failed") & (
             F.coalesce(F.col("removed_words"), F.lit(0)) <= max_removed * F.col("n_words")))
         .drop("_key", "_id", "_h", "removed_words")
+        .withColumnsRenamed(names)
     )

@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.common import ship_modules
+from meterflow.llm.common import set_aside, ship_modules
 
 find_words = re.compile(r"\w+").findall
 # Lengths of the word beginnings that count like words, so that inflected and altered forms are known by their stem.
@@ -190,4 +190,6 @@ def with_evidence(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
     """``docs`` with ``score``, the probability from 0 to 1 that a document is toxic. Null and empty texts get the lowest."""
     logit = F.col("evidence") * model.slope + model.offset
-    return with_evidence(docs, model, text).withColumn("score", 1 / (1 + F.exp(-logit))).drop("evidence")
+    docs, names = set_aside(docs, "evidence")
+    scored = with_evidence(docs, model, text).withColumn("score", 1 / (1 + F.exp(-logit)))
+    return scored.drop("evidence").withColumnsRenamed(names)

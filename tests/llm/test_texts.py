@@ -154,24 +154,55 @@ def test_benchmark_passages_with_replaced_words(spark):
     items = spark.createDataFrame([(1, " ".join(words)), (2, None), (3, "too short")], "item_id long, text string")
     rows = [(1, " ".join(other[:90] + changed + other[90:])), (2, " ".join(other)), (3, None), (4, " ".join(words[:8] + other)), (5, " ".join(words))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r.doc_id: r for r in decontaminate.benchmark_passages(docs, items, block_characters=100).collect()}
+    found = {r.doc_id: r for r in decontaminate.benchmark_passages(docs, items).collect()}
     assert sorted(found) == [1, 5] and found[5].n_words == 40 and found[1].similarity >= 0.8
     assert sorted(r.doc_id for r in decontaminate.without_benchmark(docs, items).collect()) == [2, 3, 4]
 
 
-def test_short_items_are_found_with_every_replacement_allowed():
-    around = decontaminate.word_hashes(" ".join(f"other{i}" for i in range(30)))
+def test_short_items_are_found_with_every_replacement_allowed(spark):
+    around = " ".join(f"other{i}" for i in range(30))
+    items, texts, expected = [], [], set()
     for n in range(1, 15):
-        item = [f"word{i}" for i in range(n)]
-        seeds = decontaminate.Seeds(["x"], [" ".join(item)], 0.8)
+        item = [f"word{n}x{i}" for i in range(n)]
+        items.append((n, " ".join(item)))
         for replaced in range(n + 1):
             for chosen in itertools.islice(itertools.combinations(range(n), replaced), 100):
-                changed = decontaminate.word_hashes(" ".join("new" if i in chosen else w for i, w in enumerate(item)))
-                passages = seeds.passages(np.concatenate([around, changed, around]), 13, 0.8)
-                good = [5 * (n - replaced) >= 4 * n]
-                if n > 13:  # windows of 13 words count by themselves
-                    good = [5 * sum(i not in chosen for i in range(k, k + 13)) >= 4 * 13 for k in range(n - 12)]
-                assert bool(passages) == any(good), (n, chosen)
+                changed = " ".join("new" if i in chosen else w for i, w in enumerate(item))
+                # Windows of 13 words count by themselves.
+                size = min(n, 13)
+                if any(5 * sum(i not in chosen for i in range(k, k + size)) >= 4 * size for k in range(n - size + 1)):
+                    expected.add((len(texts), str(n)))
+                texts.append((len(texts), f"{around} {changed} {around}"))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = decontaminate.benchmark_passages(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
+def test_passages_equal_a_comparison_of_all_places(spark):
+    vocabulary = list("abcde")
+    items = [(i, " ".join(RNG.choices(vocabulary, k=RNG.randint(14, 18)))) for i in range(6)]
+    texts = [(i, " ".join(RNG.choices(vocabulary, k=40) + items[i % 6][1].split()[:RNG.randint(10, 18)])) for i in range(60)]
+    texts += [texts[0], (None, items[0][1]), (0, items[1][1]), (99, "a " * 30_000)]
+    found = decontaminate.benchmark_passages(
+        spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([*items, items[0]], "item_id long, text string"), similarity=1.0)
+    expected = []
+    for doc, text in texts:
+        for item, passage in items:
+            a, b = text.split(), passage.split()
+            for start in range(-len(b), len(a)):
+                same = [0 <= start + k < len(a) and a[start + k] == w for k, w in enumerate(b)]
+                good = [k for k in range(len(b) - 12) if all(same[k:k + 13])]
+                if good:
+                    expected.append((doc, str(item), start + good[0], good[-1] + 13 - good[0]))
+    assert sorted(map(repr, expected)) == sorted(repr(tuple(r)[:4]) for r in found.collect())
+
+
+def test_columns_called_like_internal_ones_stay(spark):
+    extra = {name: F.lit(i) for i, name in enumerate(["_id", "_h", "_key", "_w", "removed_words", "evidence"])}
+    docs = spark.createDataFrame([(1, "some words", "h"), (2, None, None)], "doc_id long, text string, source string").withColumns(extra)
+    model = toxicity.ToxicityModel({"rude": 2.0}, 0.1, 1.0, 0.1)
+    for rated in (quality.rate_documents(docs), toxicity.score_toxicity(docs, model)):
+        assert {tuple(r) for r in rated.select(*extra).collect()} == {tuple(range(len(extra)))}
 
 
 def test_toxic_segments_are_maximal():
