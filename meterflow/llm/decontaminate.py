@@ -106,7 +106,7 @@ def _benchmark_seeds(items: DataFrame, similarity: float) -> DataFrame:
 
 def _filter_of(seeds: DataFrame) -> np.ndarray:
     """Which upper bits occur among the seeds, as a packed bit map of at most 16 MB however many there are."""
-    bits = min(MOST_FILTER_BITS, max(16, seeds.count().bit_length() + 4))
+    bits = min(MOST_FILTER_BITS, max(16, seeds.count().bit_length() + 7))
     slot = F.shiftrightunsigned("seed", 64 - bits)
     octets = seeds.groupBy(F.shiftright(slot, 3).alias("octet")).agg(
         F.bit_or(F.expr(f"shiftleft(1, cast(shiftrightunsigned(seed, {64 - bits}) & 7 as int))")).alias("bits")).toPandas()
