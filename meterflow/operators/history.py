@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.functions.dates import parse_date
+from meterflow.functions.dates import month_start, parse_date
 from meterflow.functions.text import normalize_account
 from meterflow.operators.prepare import UTILITY, profile_columns, usage_qty
-from meterflow.operators.proration import valid_periods
+from meterflow.operators.proration import expand_months, valid_periods
 
 METER = [UTILITY, "account", "meter_no"]
+# Feed rows per task of the meter history: about 500 MB of sorted pieces.
+ROWS_PER_TASK = 250_000
 
 
 def snapshot_sequence(snapshots: DataFrame) -> DataFrame:
@@ -50,12 +52,43 @@ def cap_tag_history(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def month_pieces(readings: DataFrame) -> DataFrame:
+    """The part of each reading's period in every calendar month it touches, as ``first_day`` and ``last_day``."""
+    return (
+        expand_months(readings)
+        .withColumn("first_day", F.greatest("from_date", month_start(F.col("month_end"))))
+        .withColumn("last_day", F.least("end_date", "month_end"))
+    )
+
+
+def settled_days(pieces: Column) -> Column:
+    """Stretches of days, each with the greatest ``reading`` among the ``pieces`` that cover it.
+
+    Whose day it is can change only where a piece begins or after one ends, so only those days are looked at.
+    """
+    begins = F.transform(pieces, lambda p: p["first_day"])
+    after = F.transform(pieces, lambda p: F.date_add(p["last_day"], 1))
+    bounds = F.array_sort(F.array_distinct(F.concat(begins, after)))
+
+    def stretch(day: Column, i: Column) -> Column:
+        covering = F.filter(pieces, lambda p: (p["first_day"] <= day) & (p["last_day"] >= day))
+        return F.struct(
+            day.alias("first_day"),
+            F.date_sub(F.get(bounds, i + 1), 1).alias("last_day"),
+            F.array_max(F.transform(covering, lambda p: p["reading"])).alias("reading"),
+        )
+
+    return F.when(F.size(pieces) == 1, pieces).otherwise(
+        F.filter(F.transform(bounds, stretch), lambda s: s["reading"].isNotNull())
+    )
+
+
 def meter_history(usage: DataFrame, files: DataFrame, profiles: DataFrame) -> DataFrame:
     """Per meter, stretches of days that belong to one reading, each day to the reading delivered last.
 
-    A reading delivered again keeps its first arrival, so redelivery changes nothing. Days
-    are settled by an aggregation with map-side combine, and stretches are found
-    among the days of one reading, so no task holds a whole meter.
+    A reading delivered again keeps its first arrival, so redelivery changes nothing. Rows are
+    shuffled by meter once. Days are then settled within a meter's calendar month, from at most one piece per
+    first and last day, and stretches are put together among those of one reading, so memory never holds a whole meter.
     """
     arrived = files.select("file_id", F.col("modification_time").alias("arrived_at"))
     typed = usage.join(profile_columns(profiles, "width"), UTILITY, "left").select(
@@ -68,24 +101,35 @@ def meter_history(usage: DataFrame, files: DataFrame, profiles: DataFrame) -> Da
         "file_id",
     )
     period = ["from_date", "end_date", "qty"]
+    # Compressed rows of a meter are small, so tasks are sized by rows, not by shuffled bytes.
+    tasks = max(usage.sparkSession.sparkContext.defaultParallelism, 1 + usage.count() // ROWS_PER_TASK)
     readings = (
         valid_periods(typed, profiles)
         .dropna(subset=["account", "meter_no", "qty"])
         .join(arrived, "file_id", "left")
+        .select(*METER, *period, "arrived_at")
+        .repartition(tasks, *METER)
         .groupBy(*METER, *period)
         .agg(F.min("arrived_at").alias("delivered_at"))
     )
+    month = [*METER, "month_end"]
     owned = (
-        readings.withColumn("day", F.explode(F.sequence("from_date", "end_date")))
-        .groupBy(*METER, "day")
+        month_pieces(readings)
+        .groupBy(*month, "first_day", "last_day")
         .agg(F.max(F.struct("delivered_at", *period)).alias("reading"))
+        .groupBy(*month)
+        .agg(F.collect_list(F.struct("first_day", "last_day", "reading")).alias("pieces"))
+        .select(*METER, F.inline(settled_days(F.col("pieces"))))
+        .withColumn("days", F.datediff("last_day", "first_day") + 1)
     )
-    place = F.row_number().over(Window.partitionBy(*METER, "reading").orderBy("day"))
+    earlier = Window.partitionBy(*METER, "reading").orderBy("first_day").rowsBetween(Window.unboundedPreceding, -1)
+    # Without a gap, the first day moves on by just the days before it.
+    before = F.coalesce(F.sum("days").over(earlier), F.lit(0)).cast("int")
     length = F.datediff("reading.end_date", "reading.from_date") + 1
     return (
-        owned.withColumn("stretch", F.date_sub("day", place))
+        owned.withColumn("stretch", F.date_sub("first_day", before))
         .groupBy(*METER, "reading", "stretch")
-        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days"))
+        .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day"), F.sum("days").alias("days"))
         .select(
             *METER, "first_day", "last_day", "reading.delivered_at",
             (F.col("reading.qty") / length * F.col("days")).alias("period_use"),
