@@ -89,9 +89,10 @@ def merge_usage_batch(batch: DataFrame, inputs: Inputs, curated_path: str) -> Da
     """
     order = prep.feed_file_order(inputs.files, inputs.routes, "867")
     first = prep.dedupe_usage(batch, order, payload=["ldc", "meter_no"])
-    typed = prep.type_readings(first, inputs.profiles)
-    rows = first.select(*ROW_KEY, *prep.READING_KEY).join(typed.drop("qty"), ROW_KEY)
-    return store.append_new(rows, curated_path, CURATED_KEY)
+    # The raw texts go along, as they tell readings apart.
+    raw = {f"{c}_text": F.col(c) for c in prep.READING_PERIOD}
+    typed = prep.type_readings(first.withColumns(raw), inputs.profiles)
+    return store.merge_by_digest(typed.withColumnsRenamed({f"{c}_text": c for c in prep.READING_PERIOD}), curated_path, CURATED_KEY)
 
 
 def curated_readings(spark: SparkSession, curated_path: str) -> DataFrame:
