@@ -40,6 +40,20 @@ def tasks_with_rows(df) -> int:
     return df.select(F.spark_partition_id()).distinct().count()
 
 
+def test_copies_are_found_in_as_many_tasks_as_asked_for(spark):
+    order = spark.createDataFrame([], "utility string, file_id long, folder_rank int, name_date date, file_name string")
+    first = dedupe_usage(feed(spark, 200), order, tasks=50)
+    assert first.where("copies = 2").count() == 200
+    assert tasks_with_rows(first) > 30
+
+
+def test_rows_of_one_large_account_are_looked_up_in_several_tasks(spark):
+    accounts = spark.createDataFrame([("u", "E007"), ("u", None)], "utility string, account string")
+    found = rows_of_accounts(feed(spark, 200), profiles(spark), accounts, tasks=40)
+    assert found.count() == 400
+    assert tasks_with_rows(found) > 3
+
+
 def test_a_merge_leaves_stored_rows_where_they_are(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1.0), ("a", None), (None, None)], "account string, qty double")
     path = str(tmp_path / "it's curated")
