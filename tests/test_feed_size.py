@@ -54,6 +54,17 @@ def test_rows_of_one_large_account_are_looked_up_in_several_tasks(spark):
     assert tasks_with_rows(found) > 3
 
 
+def test_months_of_one_large_account_are_summed_in_several_tasks(spark):
+    readings = spark.sql("""
+        select 'u' as utility, 'E007' as account, date_add(date'2024-01-01', cast(id as int)) as from_date,
+        date_add(date'2024-01-01', cast(id as int)) as to_date, 2.0D as qty from range(366)""").localCheckpoint()
+    subs = spark.createDataFrame([("u", "E007", "a"), ("u", "E007", "b")], "utility string, account string, rfp_name string")
+    months = deal_monthly_usage(readings, subs, profiles(spark), tasks=40)
+    assert "40)" in plan(months)
+    assert {(r.rfp_name, r.attr_days_sum / 2, r.prorated_use / 4) for r in months.where("month(month_end) < 3").collect()} == {
+        ("a", 31.0, 31.0), ("a", 29.0, 29.0)}
+
+
 def test_a_merge_leaves_stored_rows_where_they_are(spark, tmp_path):
     rows = spark.createDataFrame([("a", 1.0), ("a", None), (None, None)], "account string, qty double")
     path = str(tmp_path / "it's curated")
