@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from meterflow.functions.dates import parse_date
 from meterflow.functions.text import normalize_account, strip_text
-from meterflow.operators.prepare import READING_KEY, UTILITY, profile_columns, usage_qty
+from meterflow.operators.prepare import READING_KEY, READING_PERIOD, UTILITY, profile_columns, usage_qty
+from meterflow.operators.skew import tasks_for
 
 NO_ACCOUNT, BAD_DATE, EMPTY_PERIOD = "no_account", "bad_date", "empty_period"
 PROBLEMS = (NO_ACCOUNT, BAD_DATE, EMPTY_PERIOD)
@@ -75,9 +76,8 @@ def response_reason_counts(loaded: DataFrame) -> DataFrame:
 
 def redelivery_summary(usage: DataFrame) -> DataFrame:
     """Per utility: raw rows, distinct readings, repeated rows and readings present more than once."""
-    per_reading = usage.withColumn("qty", usage_qty(usage)).groupBy(UTILITY, *READING_KEY).agg(
-        F.count(F.lit(1)).alias("n")
-    )
+    rows = usage.withColumn("qty", usage_qty(usage)).repartition(tasks_for(usage), UTILITY, *READING_PERIOD)
+    per_reading = rows.groupBy(UTILITY, *READING_KEY).agg(F.count(F.lit(1)).alias("n"))
     return per_reading.groupBy(UTILITY).agg(
         F.sum("n").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_readings"),

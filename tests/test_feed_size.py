@@ -47,6 +47,15 @@ def test_copies_are_found_in_as_many_tasks_as_asked_for(spark):
     assert tasks_with_rows(first) > 30
 
 
+def test_redelivery_is_counted_in_tasks_sized_by_rows(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 10)
+    summary = redelivery_summary(feed(spark, 200))
+    assert summary.first().asDict() == {
+        "utility": "u", "raw_rows": 400, "distinct_readings": 200, "repeated_rows": 200, "repeated_groups": 200,
+    }
+    assert ", 41)" in plan(summary)
+
+
 def test_rows_of_one_large_account_are_looked_up_in_several_tasks(spark):
     accounts = spark.createDataFrame([("u", "E007"), ("u", None)], "utility string, account string")
     found = rows_of_accounts(feed(spark, 200), profiles(spark), accounts, tasks=40)
