@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Iterator
 from urllib.parse import quote, unquote, urlparse
 
 import pandas as pd
@@ -302,6 +303,8 @@ class PullRun:
             rows.select("report_id", "sheet", "row_order", part.alias("part"), "payload")
             .join(reports.select("report_id", "folder"), "report_id")
             .join(months, "report_id", "left")
+            # Once per sheet of a file is enough; on every row the list would outweigh the rows.
+            .withColumn("months", F.when((F.col("row_order") - 1) % self.part_rows == 0, F.col("months")))
         )
         root = local_path(self.path("workbooks")) or self.path("workbooks")
 
@@ -346,19 +349,22 @@ class PullRun:
         return self.plan()
 
 
+def _sheet_rows(payloads: pd.Series, cols: list[str], months: list[str]) -> Iterator[list]:
+    """The cells of each row, read one row at a time."""
+    for payload in payloads:
+        record = json.loads(payload)
+        yield [*map(record.get, cols), *(record["use"].get(m) for m in months)]
+
+
 def _encode_part(pdf: pd.DataFrame, root: str) -> pd.DataFrame:
     """Build and write one workbook file of a deal from its JSON rows."""
     deal = pdf.iloc[0]
-    months = list(deal["months"]) if deal["months"] is not None else []
-    pdf = pdf.sort_values("row_order")
+    months = list(next((m for m in pdf["months"] if m is not None), []))
+    pdf = pdf[["sheet", "row_order", "payload"]].sort_values("row_order")
     sheets = []
     for sheet, cols in SHEETS.items():
-        records = [json.loads(p) for p in pdf.loc[pdf["sheet"] == sheet, "payload"]]
-        rows = [[r.get(c) for c in cols] for r in records]
-        if sheet == "tab_summary":
-            rows = [[*row, *map(r["use"].get, months)] for row, r in zip(rows, records, strict=True)]
-            cols = [*cols, *months]
-        sheets.append((sheet, cols, rows))
+        shown = months if sheet == "tab_summary" else []
+        sheets.append((sheet, [*cols, *shown], _sheet_rows(pdf.loc[pdf["sheet"] == sheet, "payload"], cols, shown)))
     path = "/".join([root, deal["folder"].strip("/"), f"{deal['report_id']}-{deal['part'] + 1:05d}.xlsx"])
     write_atomically(path, workbook_bytes(sheets))
     return pd.DataFrame({"report_id": [deal["report_id"]], "workbook_path": [path]})

@@ -82,3 +82,8 @@ def test_a_merge_leaves_stored_rows_where_they_are(spark, tmp_path):
     added = merge_by_digest(more, path, ["account", "qty"])
     assert spark.read.parquet(path).count() == 4
     assert plan(added).count("Exchange") == 1
+
+
+def test_a_sheet_is_written_without_holding_its_rows():
+    pieces = sheet_xml(["n"], ([i] for i in count()))
+    assert [next(pieces)[:6] for _ in range(4)][1:] == ["<row r"] * 3
