@@ -41,7 +41,8 @@ def load_usage_feed(spark: SparkSession, root: str, out_dir: str | None = None)
     Returns every loaded row with its problem flag.
     """
     out = _out(spark, out_dir, "load_usage_feed")
-    rows = core.load_usage_feed_rows(spark, root)
+    # Typed and freed of repeats once, for both tables and the result.
+    rows = core.load_usage_feed_rows(spark, root).checkpoint()
     store.append_new(rows.where(F.col("problem").isNull()), f"{out}/usage", ROW_KEY, partition_by=[U])
     store.append_new(rows.where(F.col("problem").isNotNull()), f"{out}/quarantine", ROW_KEY)
     return rows

@@ -84,6 +84,14 @@ def test_a_merge_leaves_stored_rows_where_they_are(spark, tmp_path):
     assert plan(added).count("Exchange") == 1
 
 
+def test_a_loaded_feed_is_typed_once(spark, tmp_path):
+    feed(spark, 20).write.parquet(str(tmp_path / "usage_raw.parquet"))
+    profiles(spark).write.parquet(str(tmp_path / "utility_profiles.parquet"))
+    loaded = load_usage_feed(spark, str(tmp_path), str(tmp_path / "out"))
+    assert loaded.count() == 40
+    assert "Exchange" not in plan(loaded)
+
+
 def test_a_sheet_is_written_without_holding_its_rows():
     pieces = sheet_xml(["n"], ([i] for i in count()))
     assert [next(pieces)[:6] for _ in range(4)][1:] == ["<row r"] * 3
