@@ -25,6 +25,8 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote, unquote, urlparse
 
 import pandas as pd
@@ -34,7 +36,7 @@ from pyspark.sql import types as T
 
 from meterflow.operators import status as st
 from meterflow.operators.prepare import UTILITY
-from meterflow.operators.sheets import in_file_order, numbered_sheet_rows
+from meterflow.operators.sheets import SHEET_ORDER, in_file_order, numbered_sheet_rows, stacked_sheet_rows
 from meterflow.operators.skew import key_counts
 from meterflow.plans.context import DEFAULT_LOOKBACK_DAYS, RunContext
 from meterflow.session import ship_package
@@ -277,7 +279,8 @@ class PullRun:
         for sheet, column in zip(SHEETS, COUNT_COLUMNS, strict=True):
             rows = F.count_distinct("account") if sheet == "tab_summary" else F.count(F.lit(1))
             counts = counts.join(stored[sheet].groupBy("report_id").agg(rows.alias(column)), "report_id", "left")
-        manifest = counts.na.fill(0, COUNT_COLUMNS).join(self.write_workbooks(stored, counts), "report_id", "left")
+        counts = counts.na.fill(0, COUNT_COLUMNS).checkpoint()
+        manifest = counts.join(self.write_workbooks(stored, counts), "report_id", "left")
         # One file, so that all reports of the attempt are there at once.
         committed = manifest.withColumn("attempt", F.lit(attempt)).select(*MANIFEST_SCHEMA.fieldNames())
         committed.coalesce(1).write.mode("append").parquet(self.path("reports", "manifest"))
@@ -286,33 +289,42 @@ class PullRun:
     def write_workbooks(self, stored: dict[str, DataFrame], reports: DataFrame) -> DataFrame:
         """Write every report's workbook files; returns the paths per ``report_id``.
 
-        Each file holds the five sheets, with at most ``part_rows`` rows of each. Rows
-        are numbered over range partitions and encoded per file, so the largest
-        deal is spread over many tasks like any other rows.
+        Each file holds the five sheets, with at most ``part_rows`` rows of each. Rows are
+        sorted by file, sheet and place, and encoded as they come, so a task never holds a whole file's rows.
+        Only the rows of reports that take several files are numbered, over range partitions.
         """
         tab = stored["tab_summary"].withColumn("month_end", F.col("month_end").cast("string"))
         months = tab.groupBy("report_id").agg(F.array_sort(F.collect_set("month_end")).alias("months"))
         use = F.map_from_entries(F.collect_list(F.struct("month_end", "prorated_use"))).alias("use")
-        sheets = stored | {"tab_summary": tab.groupBy("report_id", "rfp_name", "account").agg(use)}
-        rows = numbered_sheet_rows({
+        sheets = {
             sheet: df.withColumn("payload", F.to_json(F.struct(*SHEETS[sheet], *(["use"] if sheet == "tab_summary" else []))))
-            for sheet, df in sheets.items()
-        }, ["report_id"])
-        part = F.floor((F.col("row_order") - 1) / self.part_rows).cast("int")
-        tagged = (
-            rows.select("report_id", "sheet", "row_order", part.alias("part"), "payload")
-            .join(reports.select("report_id", "folder"), "report_id")
-            .join(months, "report_id", "left")
-            # Once per sheet of a file is enough; on every row the list would outweigh the rows.
-            .withColumn("months", F.when((F.col("row_order") - 1) % self.part_rows == 0, F.col("months")))
+            for sheet, df in (stored | {"tab_summary": tab.groupBy("report_id", "rfp_name", "account").agg(use)}).items()
+        }
+        longest = F.greatest(*COUNT_COLUMNS)
+        last_part = (F.ceil(longest / self.part_rows) - 1).cast("int")
+        # Every file begins with a row of its own that says what all of its rows share.
+        heads = reports.where(longest > 0).join(months, "report_id", "left").select(
+            "report_id", F.explode(F.sequence(F.lit(0), last_part)).alias("part"), F.to_json(F.struct("folder", "months")).alias("payload"),
         )
+        # Few, as each has more than ``part_rows`` rows.
+        several = reports.where(longest > self.part_rows).select("report_id")
+        if several.isEmpty():
+            rows = stacked_sheet_rows(sheets, ["report_id"]).withColumn("part", F.lit(0))
+        else:
+            one, more = ({s: df.join(F.broadcast(several), "report_id", how) for s, df in sheets.items()} for how in ("left_anti", "left_semi"))
+            part = F.floor((F.col("row_order") - 1) / self.part_rows).cast("int")
+            numbered = numbered_sheet_rows(more, ["report_id"]).withColumn("part", part).drop("row_order")
+            rows = stacked_sheet_rows(one, ["report_id"]).withColumn("part", F.lit(0)).unionByName(numbered)
+        number = F.coalesce(F.array_position(F.array(*map(F.lit, SHEETS)), F.col("sheet")), F.lit(0)).cast("int")
+        placed = rows.unionByName(heads, allowMissingColumns=True).withColumn("sheet", number)
+        files = placed.repartition("report_id", "part").sortWithinPartitions("report_id", "part", "sheet", *SHEET_ORDER)
         root = local_path(self.path("workbooks")) or self.path("workbooks")
 
-        def encode(pdf: pd.DataFrame) -> pd.DataFrame:
-            return _encode_part(pdf, root)
+        def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            return _encode_files(frames, root)
 
         ship_package()
-        written = tagged.groupBy("report_id", "part").applyInPandas(encode, "report_id long, workbook_path string")
+        written = files.select("report_id", "part", "sheet", "payload").mapInPandas(encode, "report_id long, workbook_path string")
         return written.groupBy("report_id").agg(F.array_sort(F.collect_list("workbook_path")).alias("workbook_paths"))
 
     def ledger(self) -> DataFrame:
@@ -349,25 +361,32 @@ class PullRun:
         return self.plan()
 
 
-def _sheet_rows(payloads: pd.Series, cols: list[str], months: list[str]) -> Iterator[list]:
-    """The cells of each row, read one row at a time."""
-    for payload in payloads:
-        record = json.loads(payload)
-        yield [*map(record.get, cols), *(record["use"].get(m) for m in months)]
+def _file_sheets(rows: Iterator[tuple], months: list[str]) -> Iterator[tuple[str, list[str], Iterator[list]]]:
+    """The sheets of one file, from its rows in order; the cells of a row are read when it is written."""
+    waiting = next(rows, None)
 
+    def cells(number: int, cols: list[str], shown: list[str]) -> Iterator[list]:
+        nonlocal waiting
+        while waiting is not None and waiting[2] == number:
+            record = json.loads(waiting[3])
+            yield [*map(record.get, cols), *(record["use"].get(m) for m in shown)]
+            waiting = next(rows, None)
 
-def _encode_part(pdf: pd.DataFrame, root: str) -> pd.DataFrame:
-    """Build and write one workbook file of a deal from its JSON rows."""
-    deal = pdf.iloc[0]
-    months = list(next((m for m in pdf["months"] if m is not None), []))
-    pdf = pdf[["sheet", "row_order", "payload"]].sort_values("row_order")
-    sheets = []
-    for sheet, cols in SHEETS.items():
+    for number, (sheet, cols) in enumerate(SHEETS.items(), 1):
         shown = months if sheet == "tab_summary" else []
-        sheets.append((sheet, [*cols, *shown], _sheet_rows(pdf.loc[pdf["sheet"] == sheet, "payload"], cols, shown)))
-    path = "/".join([root, deal["folder"].strip("/"), f"{deal['report_id']}-{deal['part'] + 1:05d}.xlsx"])
-    write_atomically(path, workbook_bytes(sheets))
-    return pd.DataFrame({"report_id": [deal["report_id"]], "workbook_path": [path]})
+        yield sheet, [*cols, *shown], cells(number, cols, shown)
+
+
+def _encode_files(frames: Iterator[pd.DataFrame], root: str) -> Iterator[pd.DataFrame]:
+    """Build and write workbook files from JSON rows sorted by file and sheet, each file's common values first."""
+    rows = (row for f in frames for row in zip(f["report_id"], f["part"], f["sheet"], f["payload"], strict=True))
+    written = []
+    for (report, part), of_file in groupby(rows, itemgetter(0, 1)):
+        head = json.loads(next(of_file)[3])
+        path = "/".join([root, head["folder"].strip("/"), f"{report}-{part + 1:05d}.xlsx"])
+        write_atomically(path, workbook_bytes([*_file_sheets(of_file, head.get("months") or [])]))
+        written.append((report, path))
+    yield pd.DataFrame(written, columns=["report_id", "workbook_path"])
 
 
 def pull_decisions(run: PullRun) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import weakref
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from meterflow.operators import skew
@@ -11,9 +13,10 @@ from meterflow.operators.prepare import dedupe_usage, rows_of_accounts
 from meterflow.operators.quality import redelivery_summary
 from meterflow.operators.summaries import deal_monthly_usage
 from meterflow.plans.jobs import load_usage_feed
+from meterflow.plans.run import _encode_files
 from meterflow.sources.store import merge_by_digest
 from meterflow.sources.tables import SCHEMAS
-from meterflow.sources.workbook import sheet_xml
+from meterflow.sources.workbook import read_sheet_rows, sheet_xml
 
 
 def feed(spark, n: int):
@@ -95,3 +98,25 @@ def test_a_loaded_feed_is_typed_once(spark, tmp_path):
 def test_a_sheet_is_written_without_holding_its_rows():
     pieces = sheet_xml(["n"], ([i] for i in count()))
     assert [next(pieces)[:6] for _ in range(4)][1:] == ["<row r"] * 3
+
+
+def test_workbook_files_are_written_without_holding_their_rows(tmp_path):
+    seen = []
+
+    def frame(rows):
+        return pd.DataFrame(rows, columns=["report_id", "part", "sheet", "payload"])
+
+    def frames():
+        yield frame([(7, 0, 0, '{"folder": "/f", "months": ["2024-01-31"]}'), (7, 0, 1, '{"account": "E1"}')])
+        for i in range(20):
+            rows = frame([(7, 0, 2, f'{{"account": "E1", "qty": {i}.5}}')] * 50)
+            seen.append(weakref.ref(rows))
+            yield rows
+            del rows
+            assert sum(r() is not None for r in seen) <= 1
+        yield frame([(7, 0, 4, '{"account": "E1", "use": {"2024-01-31": 2.0}}'), (7, 1, 0, '{"folder": "/f"}'), (7, 1, 2, '{"qty": 1.0}')])
+
+    written = pd.concat(_encode_files(frames(), str(tmp_path)))
+    assert written.report_id.tolist() == [7, 7]
+    rows = [[read_sheet_rows(p, i) - 1 for i in range(1, 6)] for p in written.workbook_path]
+    assert rows == [[1, 1000, 0, 1, 0], [0, 1, 0, 0, 0]]
