@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from meterflow.operators import skew
-from meterflow.operators.prepare import dedupe_usage, rows_of_accounts
+from meterflow.operators.prepare import dedupe_usage, readings_by_account, rows_of_accounts
 from meterflow.operators.quality import redelivery_summary
 from meterflow.operators.summaries import deal_monthly_usage
 from meterflow.plans.jobs import load_usage_feed
@@ -66,6 +66,19 @@ def test_rows_of_one_large_account_are_looked_up_in_several_tasks(spark):
     assert tasks_with_rows(found) > 3
 
 
+def test_readings_of_submitted_accounts_are_shuffled_once(spark):
+    accounts = spark.createDataFrame([("u", "E007"), ("u", "E007"), ("u", None)], "utility string, account string")
+    order = spark.createDataFrame([], "utility string, file_id long, folder_rank int, name_date date, file_name string")
+    large = spark.createDataFrame([("u", "E007", 40)], "utility string, account string, buckets int")
+    rows = readings_by_account(feed(spark, 200), profiles(spark), accounts, 40, large)
+    first = dedupe_usage(rows, F.broadcast(order), ["meter_no"])
+    assert first.where("copies = 2").count() == 200
+    assert first.count() == 200
+    assert tasks_with_rows(first) > 20
+    # The feed once, and the accounts twice: to list each once and to meet the feed.
+    assert plan(first).count("Exchange hashpartitioning") == 3
+
+
 def test_months_of_one_large_account_are_summed_in_several_tasks(spark):
     readings = spark.sql("""
         select 'u' as utility, 'E007' as account, date_add(date'2024-01-01', cast(id as int)) as from_date,
