@@ -13,10 +13,11 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
-from itertools import islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -143,7 +144,7 @@ class WordPieces:
         """The ids of chunks of text that hold no space."""
         words = [*map(self._words, chunks)]
         # A plain word often stood alone before, so its ids are known; the others are merged together.
-        ids = {w: self.known.recall(w) if w.isalpha() and max(w) < "\u0250" else None for found in words for w in found}
+        ids = {w: self.known.recall(w) if w.isalpha() and (w.isascii() or max(w) < "\u0250") else None for found in words for w in found}
         new = [w for w, x in ids.items() if x is None]
         ids.update(zip(new, self.merge([w.encode() for w in new]), strict=True))
         return [b"".join([ids[w] for w in found]) for found in words]
@@ -153,16 +154,20 @@ class WordPieces:
         """The ids of every text. Null gives none; special tokens' strings give their ids."""
         parts = [self.split(t) if t and "<|" in t else [t or ""] for t in texts]
         plain = [p for part in parts for p in part[::2]]
-        # Words never span a space or a line end, so what stands between them is encoded once.
-        ids = iter(self.known.look_up(" ".join(plain).replace("\n", " ").split(" ")) if plain else ())
-        out = []
-        for part in parts:
-            found = [
-                self.special[p].to_bytes(4, "little") if k % 2 else b"".join(islice(ids, p.count(" ") + p.count("\n") + 1))
-                for k, p in enumerate(part)
-            ]
-            out.append(b"".join(found))
-        return out
+        if not plain:
+            return []
+        # Words never span a space or a line end. What stands between them is looked up once per batch.
+        chunks = pc.split_pattern(pa.array([" ".join(plain).replace("\n", " ")], pa.large_string()), " ").flatten().dictionary_encode()
+        known = self.known.look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
+        places = np.cumsum([0, *map(len, known)], dtype=np.int64)
+        packed = pa.Array.from_buffers(pa.large_binary(), len(known), [None, pa.py_buffer(places), pa.py_buffer(b"".join(known))])
+        _, offsets, data = packed.take(chunks.indices).buffers()
+        last = np.cumsum([p.count(" ") + p.count("\n") + 1 for p in plain])
+        ends = np.frombuffer(offsets, np.int64)[last].tolist()
+        ids = iter([data[a:b].to_pybytes() for a, b in zip([0, *ends], ends, strict=False)])
+        return [
+            b"".join([self.special[p].to_bytes(4, "little") if k % 2 else next(ids) for k, p in enumerate(part)]) for part in parts
+        ]
 
     def decode(self, ids: bytes) -> str:
         """The tokens of ``ids`` with a space between; word ends stay visible, as this kind of file has no decoder."""
@@ -182,7 +187,7 @@ def pieces_of(name: str, remembered: int = REMEMBERED) -> WordPieces:
     return _loaded[name]
 
 
-def batches(texts: pd.Series, characters: int = 1_000_000) -> Iterator[list[str | None]]:
+def batches(texts: pd.Series, characters: int = 4_000_000) -> Iterator[list[str | None]]:
     """The texts in lists of about so many characters; a longer text is alone."""
     batch, size = [], 0
     for t in texts:

@@ -283,3 +283,15 @@ def test_short_paragraphs_beside_a_very_long_one_stay():
 def test_ids_digest_is_over_packed_integers(docs):
     row = bpe.encoding_digests(docs.select("doc_id", "text").where("doc_id = 0"), os.path.abspath(tokenizer_file())).first()
     assert (row.n_tokens, row.ids_sha256) == (0, hashlib.sha256(b"").hexdigest())
+
+
+def test_every_word_of_a_batch_is_looked_up_once(monkeypatch):
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        pieces = bpe.WordPieces(f.read())
+    asked, look_up = [], pieces.known.look_up
+    monkeypatch.setattr(pieces.known, "look_up", lambda keys: asked.extend(keys) or look_up(keys))
+    one, none, both = pieces.encode(["the meter", None, "the meter\nthe<|endoftext|>meter the"])
+    the = pieces.encode(["the"])[0]
+    end = pieces.special["<|endoftext|>"].to_bytes(4, "little")
+    assert (none, both) == (b"", one + the + end + one[len(the):] + the)
+    assert sorted(asked[:-1]) == ["", "meter", "the"]
