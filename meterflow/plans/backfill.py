@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.dates import quarter_label
 from meterflow.operators import prepare as prep
 from meterflow.operators import status as st
+from meterflow.operators import summaries as sm
 from meterflow.operators.prepare import UTILITY
 from meterflow.plans.context import DEFAULT_LOOKBACK_DAYS, RunContext
 from meterflow.plans.run import DEAL, LEDGER_KEY, PLAN_COLUMNS, PullRun
@@ -197,6 +198,8 @@ class BackfillRun(PullRun):
         ctx.prepared_subs = self.submissions.join(accounts, [UTILITY, "account"], "left_semi")
         ctx.status = self.status
         ctx.usage_rows, ctx.response_rows = by_run(self.ctx.inputs.usage, "867"), by_run(self.ctx.inputs.responses, "814")
+        # A run has no more readings of an account than the whole feed.
+        ctx.account_counts = each_run(sm.raw_account_counts(self.ctx.inputs.usage, self.ctx.inputs.profiles))
         ctx.usage_order, ctx.response_order = each_run(self.ctx.usage_order), each_run(self.ctx.response_order)
         ctx.deal_readings = ctx.deal_readings.checkpoint()
         ctx.monthly = ctx.monthly.checkpoint()
